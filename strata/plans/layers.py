@@ -15,7 +15,9 @@ from strata.sources.tables import read_raw_tables
 class Layers:
     """Raw, cleansed and star tables of one folder, each built once per object.
 
-    Nothing runs until an action: the attributes are DataFrame plans.
+    Nothing runs until an action: the attributes are DataFrame plans. Stored
+    cleansed or star tables may be passed in to be used instead of building
+    them.
     """
 
     def __init__(
@@ -24,6 +26,9 @@ class Layers:
         tables_dir: str | None = None,
         *,
         raw: dict[str, DataFrame] | None = None,
+        cleansed: dict[str, DataFrame] | None = None,
+        star: dict[str, DataFrame] | None = None,
+        star_mode: str = "repaired",
         load_time: dt.datetime | None = None,
     ) -> None:
         if raw is None and tables_dir is None:
@@ -31,6 +36,8 @@ class Layers:
         self.spark = spark
         self.tables_dir = tables_dir
         self._raw = raw
+        self._cleansed = cleansed
+        self._star = {star_mode: star} if star is not None else {}
         self.load_time = load_time
 
     @cached_property
@@ -39,15 +46,17 @@ class Layers:
 
     @cached_property
     def cleansed(self) -> dict[str, DataFrame]:
+        if self._cleansed is not None:
+            return self._cleansed
         return cleanse_all(self.raw, self.load_time)
 
     @cached_property
     def star(self) -> dict[str, DataFrame]:
-        return build_star(self.cleansed, "repaired")
+        return self._star.get("repaired") or build_star(self.cleansed, "repaired")
 
     @cached_property
     def star_as_written(self) -> dict[str, DataFrame]:
-        return build_star(self.cleansed, "as_written")
+        return self._star.get("as_written") or build_star(self.cleansed, "as_written")
 
     def star_for(self, mode: str) -> dict[str, DataFrame]:
         return self.star if mode == "repaired" else self.star_as_written

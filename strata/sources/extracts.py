@@ -92,16 +92,21 @@ def reject_reason_by_extract(extract: Column, fields: Column) -> Column:
     return out
 
 
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add ``_fields``: the line split into its fields, computed once per line."""
+    return lines.withColumn("_fields", _fields(F.col("line")))
+
+
 def parse_lines(lines: DataFrame, spec: ExtractSpec) -> DataFrame:
     """Data lines of one extract with their reject reason and typed fields.
 
     Columns: file_name, delivered_at, line_no, line, reason, then the
     extract's columns (meaningful only where reason is NULL).
     """
-    fields = _fields(F.col("line"))
+    fields = F.col("_fields")
     typed = [_typed(_field(fields, i), f).alias(f.name) for i, f in enumerate(spec.fields)]
     return (
-        lines.filter(F.col("line_no") != 1)
+        with_fields(lines.filter(F.col("line_no") != 1))
         .select(
             "file_name",
             "delivered_at",
@@ -202,6 +207,38 @@ def accepted_rows(parsed: DataFrame, extract: str) -> DataFrame:
     return parsed.filter(F.col("reason").isNull()).select(*EXTRACTS[extract].columns)
 
 
+def parse_all(
+    lines: DataFrame, delivery_date: object | None = None, extracts: list[str] | None = None
+) -> DataFrame:
+    """Data lines of the chosen deliveries of several extracts, in one pass.
+
+    Columns: extract, delivery_date, file_name, line_no, line, reason and
+    ``_fields`` (the split line), from which :func:`typed_rows` reads the
+    typed values of one extract.
+    """
+    names = list(EXTRACTS) if extracts is None else extracts
+    chosen = chosen_delivery_lines(lines, names, delivery_date)
+    fields = F.col("_fields")
+    return with_fields(chosen.filter(F.col("line_no") != 1)).select(
+        "extract",
+        "delivery_date",
+        "file_name",
+        "line_no",
+        "line",
+        reject_reason_by_extract(F.col("extract"), fields).alias("reason"),
+        "_fields",
+    )
+
+
+def typed_rows(parsed: DataFrame, extract: str) -> DataFrame:
+    """Accepted rows of one extract from :func:`parse_all` output, typed by position."""
+    spec = EXTRACTS[extract]
+    fields = F.col("_fields")
+    return parsed.filter((F.col("extract") == extract) & F.col("reason").isNull()).select(
+        *[_typed(_field(fields, i), f).alias(f.name) for i, f in enumerate(spec.fields)]
+    )
+
+
 def rejected_lines(
     lines: DataFrame, delivery_date: object | None = None, extracts: list[str] | None = None
 ) -> DataFrame:
@@ -212,9 +249,9 @@ def rejected_lines(
     """
     names = list(EXTRACTS) if extracts is None else extracts
     chosen = chosen_delivery_lines(lines, names, delivery_date)
-    fields = _fields(F.col("line"))
+    fields = F.col("_fields")
     return (
-        chosen.filter(F.col("line_no") != 1)
+        with_fields(chosen.filter(F.col("line_no") != 1))
         .select(
             F.col("extract"),
             "file_name",
@@ -236,10 +273,10 @@ def delivery_manifest(lines: DataFrame) -> DataFrame:
     combined; the flags are windows over the small per-file table.
     """
     extract = extract_of(F.col("file_name"))
-    fields = _fields(F.col("line"))
+    fields = F.col("_fields")
     data = F.col("line_no") != 1
     per_file = (
-        lines.select(
+        with_fields(lines).select(
             "file_name",
             "delivered_at",
             data.alias("_data"),
