@@ -1,7 +1,7 @@
 """Incremental ingest of delivered sales extract files.
 
-Delivered lines stream in; each micro-batch keeps the lines of sales files
-not ingested before (a file delivered again adds nothing), parses them by
+Delivered lines stream in; each micro-batch keeps the lines of the first
+copy of each sales file (a file delivered again adds nothing), parses them by
 position, appends accepted rows to the raw sales history and rejected lines
 to the quarantine, and records the files. Every batch writes into its own
 ``batch_id=<n>`` partition with dynamic overwrite, so a batch replayed after
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.joins import broadcast_if_small
 from strata.plans.storage import TableStore
 from strata.sources.extracts import delivery_date_of, parse_lines
 from strata.sources.schemas import EXTRACTS
@@ -48,24 +49,32 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def ingest_batch(store: TableStore, lines: DataFrame, batch_id: int) -> None:
-    """Ingest one micro-batch of delivered lines (idempotent per batch id)."""
+    """Ingest one micro-batch of delivered lines (idempotent per batch id).
+
+    The first copy of a file to arrive (smallest delivered_at within its
+    batch) is adopted and recorded; its lines are kept in this and any later
+    batch, while lines of other copies of the same file are dropped.
+    """
     spark = store.spark
-    ingested_path = _batch_path(store, "state", INGESTED)
-    earlier = _read_batches(spark, ingested_path, "file_name string").filter(F.col("batch_id") < batch_id)
+    registry_path = _batch_path(store, "state", INGESTED)
+    adopted_before = (
+        _read_batches(spark, registry_path, "file_name string, delivered_at timestamp_ntz")
+        .filter(F.col("batch_id") < batch_id)
+        .select("file_name", "delivered_at")
+    )
     sales = lines.filter(F.col("file_name").startswith(f"{SALES}/"))
     first = sales.groupBy("file_name").agg(F.min("delivered_at").alias("delivered_at"))
-    new_files = first.join(earlier.select("file_name"), "file_name", "left_anti")
-    new_lines = sales.join(F.broadcast(new_files), ["file_name", "delivered_at"], "left_semi")
-    parsed = parse_lines(new_lines, EXTRACTS[SALES]).withColumn(
-        "delivery_date", delivery_date_of(F.col("file_name"))
-    )
+    new_files = first.join(adopted_before.select("file_name"), "file_name", "left_anti")
+    adopted = broadcast_if_small(adopted_before.unionByName(new_files))
+    kept = sales.join(adopted, ["file_name", "delivered_at"], "left_semi")
+    parsed = parse_lines(kept, EXTRACTS[SALES]).withColumn("delivery_date", delivery_date_of(F.col("file_name")))
     accepted = parsed.filter(F.col("reason").isNull()).select(
         "file_name", "delivery_date", "line_no", *EXTRACTS[SALES].columns
     )
     rejected = parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     _write_batch(accepted, _batch_path(store, "raw", HISTORY), batch_id)
     _write_batch(rejected, _batch_path(store, "quality", REJECTS), batch_id)
-    _write_batch(new_files.select("file_name", "delivered_at"), ingested_path, batch_id)
+    _write_batch(new_files, registry_path, batch_id)
 
 
 def start_sales_extract_ingest(
