@@ -1,22 +1,43 @@
-"""Join helpers: size-checked broadcast and text-key equi-joins."""
+"""Join helpers: size-checked broadcast."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side we broadcast after checking its row count. Lookup tables
-# beyond this are joined by shuffle (sort-merge), which adaptive execution
-# may still turn into a broadcast once it has measured the side.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest estimated size we broadcast. Lookup tables beyond it are joined
+# by shuffle (sort-merge), which adaptive execution may still turn into a
+# broadcast once it has measured the side at run time.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df``'s optimized plan, without running it.
+
+    For scans it is the bytes of the columns read; aggregates and filters
+    never raise it, and joins raise it, so it errs on the large side.
+    """
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if its estimated size is at most ``max_bytes``.
+
+    A side whose estimate grows with the data falls back to a shuffle join
+    instead of overflowing executor memory; no job runs for the check.
+    """
+    if estimated_bytes(df) <= max_bytes:
+        return F.broadcast(df)
+    return df
+
+
+def broadcast_if_few_rows(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
 
-    The check runs ``limit(max_rows + 1).count()``, which stops reading as
-    soon as the bound is passed, so a side that grows with the data falls
-    back to a shuffle join instead of overflowing executor memory.
+    For small aggregates of large inputs (one row per file, say), whose
+    size estimate follows the input, not the output. The check runs
+    ``limit(max_rows + 1).count()``, which stops as soon as the bound is
+    passed.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from strata.operators.dedup import latest_per_key
 from strata.plans.cleansed import clean_customers
+from strata.plans.extracts import read_lines
 from strata.plans.storage import TableStore
 from strata.sources.extracts import accepted_rows, delivered_files, parse_extract
-from strata.sources.tables import read_table
 
 CUSTOMER_EXTRACT = "crm_cust_info"
 MERGED_TABLE = "customers_by_delivery"
@@ -77,4 +77,4 @@ def upsert_customers_from_deliveries(store: TableStore, lines: DataFrame) -> Dat
 
 def upsert_customers_from_deliveries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every customer delivery of a folder's delivered lines into a fresh table."""
-    return upsert_customers_from_deliveries(TableStore(spark), read_table(spark, tables_dir, "extract_lines"))
+    return upsert_customers_from_deliveries(TableStore(spark), read_lines(spark, tables_dir))

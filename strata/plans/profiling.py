@@ -18,7 +18,7 @@ from strata.operators.profile import HLL_LG_CONFIG_K, approx_profile_columns, pr
 from strata.plans.layers import Layers
 from strata.sources.schemas import RAW_TABLES
 
-DIMENSION_BROADCAST_ROWS = 2_000_000
+DIMENSION_BROADCAST_BYTES = 64 * 1024 * 1024
 # Percentile summaries keep rank error below 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 # A heavy hitter holds at least this share of all order lines.
@@ -47,7 +47,7 @@ def approx_distinct_customers_by_country_month(fact: DataFrame, dim_customers: D
     """
     pairs = fact.select("customer_key", month_start("order_date").alias("order_month")).distinct()
     dim = broadcast_if_small(
-        dim_customers.select(F.col("customer_key").alias("_dim_key"), "country"), DIMENSION_BROADCAST_ROWS
+        dim_customers.select(F.col("customer_key").alias("_dim_key"), "country"), DIMENSION_BROADCAST_BYTES
     )
     joined = pairs.join(dim, pairs["customer_key"] == dim["_dim_key"], "left")
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("customer_key", HLL_LG_CONFIG_K))
@@ -59,7 +59,7 @@ def approx_distinct_customers_by_country_month(fact: DataFrame, dim_customers: D
 def approx_sales_quantiles_by_category(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Median, 90th and 99th percentile line sales per product category."""
     dim = broadcast_if_small(
-        dim_products.select(F.col("product_key").alias("_dim_key"), "product_category"), DIMENSION_BROADCAST_ROWS
+        dim_products.select(F.col("product_key").alias("_dim_key"), "product_category"), DIMENSION_BROADCAST_BYTES
     )
     joined = fact.select("product_key", "sales").join(dim, F.col("product_key") == dim["_dim_key"], "left")
     q = F.percentile_approx("sales", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)

@@ -15,7 +15,7 @@ from strata.operators.intervals import previous_value
 from strata.operators.joins import broadcast_if_small
 from strata.plans.layers import Layers
 
-DIMENSION_BROADCAST_ROWS = 2_000_000
+DIMENSION_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def _long_sum(c: Column | str) -> Column:
@@ -34,7 +34,7 @@ def _by_product(fact: DataFrame, dim_products: DataFrame, attrs: list[str], keys
     """
     per_key = fact.groupBy(F.col("product_key"), *keys).agg(*[c.alias(n) for n, c in aggs.items()])
     dim = dim_products.select(F.col("product_key").alias("_dim_key"), *attrs)
-    dim = broadcast_if_small(dim, DIMENSION_BROADCAST_ROWS)
+    dim = broadcast_if_small(dim, DIMENSION_BROADCAST_BYTES)
     return per_key.join(dim, per_key["product_key"] == dim["_dim_key"], "left").drop("_dim_key")
 
 
@@ -82,7 +82,7 @@ def revenue_by_country_month(fact: DataFrame, dim_customers: DataFrame) -> DataF
     month = month_start("order_date").alias("order_month")
     per_order = fact.groupBy("customer_key", month, "order_number").agg(_long_sum("sales").alias("_sales"))
     dim = dim_customers.select(F.col("customer_key").alias("_dim_key"), "country")
-    dim = broadcast_if_small(dim, DIMENSION_BROADCAST_ROWS)
+    dim = broadcast_if_small(dim, DIMENSION_BROADCAST_BYTES)
     joined = per_order.join(dim, per_order["customer_key"] == dim["_dim_key"], "left")
     return joined.groupBy("country", "order_month").agg(
         F.count_distinct("order_number").cast("long").alias("orders"),

@@ -20,11 +20,10 @@ from strata.sources.tables import read_raw_tables
 
 MODES = ("repaired", "as_written")
 
-# Category ids are looked up in a fixed-size extract; anything larger than
-# this is joined by shuffle instead of broadcast.
-CATEGORY_BROADCAST_ROWS = 100_000
-# Latest-version product lookup: broadcast while it stays this small.
-PRODUCT_BROADCAST_ROWS = 2_000_000
+# Broadcast bounds (estimated bytes): the category extract has a fixed size;
+# the latest-version product lookup grows with the product count.
+CATEGORY_BROADCAST_BYTES = 16 * 1024 * 1024
+PRODUCT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def _check_mode(mode: str) -> None:
@@ -91,7 +90,7 @@ def dim_products(products: DataFrame, categories: DataFrame, mode: str = "repair
         g_key = match_key(F.replace(F.col("id"), F.lit("_"), F.lit("-")))
     p = p.withColumn("_ckey", p_key)
     g = categories.select(g_key.alias("_gkey"), "cat", "subcat", "maintance")
-    joined = p.join(broadcast_if_small(g, CATEGORY_BROADCAST_ROWS), p["_ckey"] == g["_gkey"], "left")
+    joined = p.join(broadcast_if_small(g, CATEGORY_BROADCAST_BYTES), p["_ckey"] == g["_gkey"], "left")
     unknown = F.lit(UNKNOWN)
     rows = joined.select(
         F.col("prd_id").alias("product_id"),
@@ -157,7 +156,7 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     broadcast after a size check; the customer join is a shuffle join whose
     hot keys adaptive execution splits.
     """
-    lookup = broadcast_if_small(latest_product_keys(products), PRODUCT_BROADCAST_ROWS)
+    lookup = broadcast_if_small(latest_product_keys(products), PRODUCT_BROADCAST_BYTES)
     s = sales.withColumn("_skey", match_key("sls_prd_key"))
     k = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
     joined = s.join(lookup, s["_skey"] == lookup["_pkey"], "left").join(

@@ -24,7 +24,8 @@ from strata.plans.star import MODES, dim_customers, dim_products, fact_sales, fa
 from strata.plans.storage import TableStore
 from strata.sources.extracts import parse_all, typed_rows
 from strata.sources.schemas import RAW_SCHEMAS, RAW_TABLES
-from strata.sources.tables import read_raw_tables, read_table
+from strata.plans.extracts import read_lines
+from strata.sources.tables import read_raw_tables
 
 AUDIT_SCHEMA = (
     "run_id string, layer string, table_name string, started_at timestamp_ntz, seconds double, "
@@ -316,7 +317,7 @@ def materialize_fact_by_order_year(store: TableStore, mode: str = "repaired") ->
 # ---- jobs over a folder of tables --------------------------------------------------
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "extract_lines")
+    return read_lines(spark, tables_dir)
 
 
 def load_raw_layer_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,12 +24,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.joins import broadcast_if_small
+from strata.operators.joins import broadcast_if_few_rows
 from strata.sources.schemas import EXTRACTS, ExtractSpec, FieldSpec
 
 _INT_PATTERN = r"^-?[0-9]+$"
 _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_FILE_BOUND = 1_000_000  # files per selection we accept to broadcast
+_FILE_LIST_ROWS = 1_000_000  # largest file list we broadcast
 
 
 def extract_of(file_name: Column) -> Column:
@@ -101,21 +101,31 @@ def parse_lines(lines: DataFrame, spec: ExtractSpec) -> DataFrame:
     """Data lines of one extract with their reject reason and typed fields.
 
     Columns: file_name, delivered_at, line_no, line, reason, then the
-    extract's columns (meaningful only where reason is NULL).
+    extract's columns (meaningful only where reason is NULL). Each field is
+    converted once; the reason is read off the converted values.
     """
     fields = F.col("_fields")
-    typed = [_typed(_field(fields, i), f).alias(f.name) for i, f in enumerate(spec.fields)]
-    return (
-        with_fields(lines.filter(F.col("line_no") != 1))
-        .select(
-            "file_name",
-            "delivered_at",
-            "line_no",
-            "line",
-            reject_reason(spec, fields).alias("reason"),
-            *typed,
-        )
+    typed = with_fields(lines.filter(F.col("line_no") != 1)).select(
+        "file_name",
+        "delivered_at",
+        "line_no",
+        "line",
+        F.size(fields).alias("_count"),
+        *[_field(fields, i).alias(f"_raw{i}") for i in range(len(spec.fields))],
+        *[_typed(_field(fields, i), f).alias(f.name) for i, f in enumerate(spec.fields)],
     )
+    errors = [_error_of(F.col(f"_raw{i}"), F.col(f.name), f) for i, f in enumerate(spec.fields)]
+    reason = F.when(F.col("_count") != len(spec.fields), F.lit("field_count")).otherwise(F.coalesce(*errors))
+    return typed.select("file_name", "delivered_at", "line_no", "line", reason.alias("reason"), *spec.columns)
+
+
+def _error_of(raw: Column, value: Column, spec: FieldSpec) -> Column:
+    """Reject reason of one field given its text and converted value."""
+    filled = raw != F.lit("")
+    if spec.kind == "string":
+        return F.when(filled & (F.length(raw) > spec.max_length), F.lit("too_long"))
+    reason = "bad_integer" if spec.kind in ("int", "bigint") else "bad_date"
+    return F.when(filled & value.isNull(), F.lit(reason))
 
 
 def delivered_files(lines: DataFrame) -> DataFrame:
@@ -186,7 +196,7 @@ def chosen_delivery_lines(
     files = chosen_files(lines, extracts, delivery_date).select(
         "file_name", "delivered_at", "extract", "delivery_date"
     )
-    return lines.join(broadcast_if_small(files, _FILE_BOUND), ["file_name", "delivered_at"], "inner")
+    return lines.join(broadcast_if_few_rows(files, _FILE_LIST_ROWS), ["file_name", "delivered_at"], "inner")
 
 
 def parse_extract(
@@ -202,9 +212,23 @@ def parse_extract(
     return parsed
 
 
+def rows_where(df: DataFrame, accepted: bool) -> DataFrame:
+    """Rows of parsed lines whose ``reason`` is NULL (accepted) or not (rejected).
+
+    A plain filter on ``reason`` would be pushed below the projection that
+    splits each line, and the split would then be repeated for every field
+    the reason reads. Selecting through a one-element array (a generator,
+    which filters do not cross) keeps the per-line work in one place.
+    """
+    def keep(row: Column) -> Column:
+        return row["reason"].isNull() if accepted else row["reason"].isNotNull()
+
+    return df.select(F.inline(F.filter(F.array(F.struct(*df.columns)), keep)))
+
+
 def accepted_rows(parsed: DataFrame, extract: str) -> DataFrame:
     """Typed rows of the accepted lines, in the extract's column order."""
-    return parsed.filter(F.col("reason").isNull()).select(*EXTRACTS[extract].columns)
+    return rows_where(parsed, accepted=True).select(*EXTRACTS[extract].columns)
 
 
 def parse_all(
@@ -234,9 +258,8 @@ def typed_rows(parsed: DataFrame, extract: str) -> DataFrame:
     """Accepted rows of one extract from :func:`parse_all` output, typed by position."""
     spec = EXTRACTS[extract]
     fields = F.col("_fields")
-    return parsed.filter((F.col("extract") == extract) & F.col("reason").isNull()).select(
-        *[_typed(_field(fields, i), f).alias(f.name) for i, f in enumerate(spec.fields)]
-    )
+    mine = rows_where(parsed.filter(F.col("extract") == extract), accepted=True)
+    return mine.select(*[_typed(_field(fields, i), f).alias(f.name) for i, f in enumerate(spec.fields)])
 
 
 def rejected_lines(
@@ -259,8 +282,7 @@ def rejected_lines(
             "line",
             reject_reason_by_extract(F.col("extract"), fields).alias("reason"),
         )
-        .filter(F.col("reason").isNotNull())
-    )
+    ).transform(lambda df: rows_where(df, accepted=False))
 
 
 def delivery_manifest(lines: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.joins import broadcast_if_small
 from strata.plans.storage import TableStore
-from strata.sources.extracts import delivery_date_of, parse_lines
+from strata.sources.extracts import delivery_date_of, parse_lines, rows_where
 from strata.sources.schemas import EXTRACTS
 from strata.streaming.sources import LINES_SCHEMA, stream_table
 
@@ -68,10 +68,10 @@ def ingest_batch(store: TableStore, lines: DataFrame, batch_id: int) -> None:
     adopted = broadcast_if_small(adopted_before.unionByName(new_files))
     kept = sales.join(adopted, ["file_name", "delivered_at"], "left_semi")
     parsed = parse_lines(kept, EXTRACTS[SALES]).withColumn("delivery_date", delivery_date_of(F.col("file_name")))
-    accepted = parsed.filter(F.col("reason").isNull()).select(
+    accepted = rows_where(parsed, accepted=True).select(
         "file_name", "delivery_date", "line_no", *EXTRACTS[SALES].columns
     )
-    rejected = parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    rejected = rows_where(parsed, accepted=False).select("file_name", "line_no", "line", "reason")
     _write_batch(accepted, _batch_path(store, "raw", HISTORY), batch_id)
     _write_batch(rejected, _batch_path(store, "quality", REJECTS), batch_id)
     _write_batch(new_files, registry_path, batch_id)
