@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans.cleansed import cleanse_all
-from strata.plans.star import build_star
+from strata.plans.star import build_star, checkpointed
 from strata.sources.tables import read_raw_tables
 
 
@@ -52,11 +52,11 @@ class Layers:
 
     @cached_property
     def star(self) -> dict[str, DataFrame]:
-        return self._star.get("repaired") or build_star(self.cleansed, "repaired")
+        return self._star.get("repaired") or build_star(self.cleansed, "repaired", checkpointed)
 
     @cached_property
     def star_as_written(self) -> dict[str, DataFrame]:
-        return self._star.get("as_written") or build_star(self.cleansed, "as_written")
+        return self._star.get("as_written") or build_star(self.cleansed, "as_written", checkpointed)
 
     def star_for(self, mode: str) -> dict[str, DataFrame]:
         return self.star if mode == "repaired" else self.star_as_written

@@ -9,6 +9,8 @@ product version and carries natural keys.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,35 +187,60 @@ def fact_sales_as_written(sales: DataFrame, products: DataFrame, customers: Data
     )
 
 
-def build_star(cleansed: dict[str, DataFrame], mode: str = "repaired") -> dict[str, DataFrame]:
-    """The three star tables from the six cleansed tables."""
+def build_star(
+    cleansed: dict[str, DataFrame],
+    mode: str = "repaired",
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
+) -> dict[str, DataFrame]:
+    """The three star tables from the six cleansed tables.
+
+    ``materialize`` (for instance :func:`checkpointed`) is applied to both
+    dimensions before the fact is built on them, so the fact and anything
+    else reading the dimensions share one computed set of surrogate keys.
+    """
     _check_mode(mode)
     customers = dim_customers(cleansed["crm_cust_info"], cleansed["erp_cust_az12"], cleansed["erp_loc_a101"])
     products = dim_products(cleansed["crm_prd_info"], cleansed["erp_px_cat_g1v2"], mode)
+    if materialize is not None:
+        customers, products = materialize(customers), materialize(products)
     build_fact = fact_sales if mode == "repaired" else fact_sales_as_written
     fact = build_fact(cleansed["crm_sales_details"], products, customers)
     return {"dim_customers": customers, "dim_products": products, "fact_sales": fact}
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint directory and read back.
+
+    Cuts the lineage so later plans read the stored rows instead of
+    recomputing them; without a checkpoint directory ``df`` is returned as is.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)
+
+
 def star_from_folder(spark: SparkSession, tables_dir: str, mode: str = "repaired") -> dict[str, DataFrame]:
-    """Cleansed and star tables built lazily from the raw tables of a folder."""
+    """Cleansed and star tables built from the raw tables of a folder; dimensions checkpointed."""
     cleansed = cleanse_all(read_raw_tables(spark, tables_dir))
-    return {**build_star(cleansed, mode), **{f"cleansed.{k}": v for k, v in cleansed.items()}}
+    return build_star(cleansed, mode, checkpointed)
 
 
 def dim_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer dimension from the raw tables in ``tables_dir``."""
-    return star_from_folder(spark, tables_dir)["dim_customers"]
+    c = cleanse_all(read_raw_tables(spark, tables_dir))
+    return dim_customers(c["crm_cust_info"], c["erp_cust_az12"], c["erp_loc_a101"])
 
 
 def dim_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product dimension from the raw tables in ``tables_dir``."""
-    return star_from_folder(spark, tables_dir)["dim_products"]
+    c = cleanse_all(read_raw_tables(spark, tables_dir))
+    return dim_products(c["crm_prd_info"], c["erp_px_cat_g1v2"])
 
 
 def dim_products_as_written_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product dimension with the source system's category join."""
-    return star_from_folder(spark, tables_dir, "as_written")["dim_products"]
+    c = cleanse_all(read_raw_tables(spark, tables_dir))
+    return dim_products(c["crm_prd_info"], c["erp_px_cat_g1v2"], "as_written")
 
 
 def fact_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
