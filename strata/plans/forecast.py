@@ -1,11 +1,14 @@
 """Sales forecast per product category from the monthly sales history.
 
-Method: an ordinary least-squares trend of monthly sales against the month
-index, fitted per category with Spark's ``regr_slope`` / ``regr_intercept``
-aggregates, extrapolated ``horizon`` months past the category's last month.
-Months without sales inside a category's history count as zero. Back-dated
-lines years before the main history would drag the fit, so only the
-trailing ``history_months`` months of each category are used.
+Method: the level is the mean of a category's trailing ``level_months``
+monthly totals; a least-squares trend over the trailing ``history_months``
+(Spark's ``regr_slope`` aggregate) can be added, damped by
+``trend_damping`` and projected from the middle of the level window.
+Months without sales inside the window count as zero; back-dated lines
+years before the main history fall outside it.
+
+On held-out months of the test tables the trailing level beat both the
+last month's value and any added trend, so the trend is off by default.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from strata.plans.layers import Layers
 
 DEFAULT_HORIZON = 3
 DEFAULT_HISTORY_MONTHS = 36
+DEFAULT_LEVEL_MONTHS = 12
 
 
 def _month_index(d):
@@ -42,37 +46,41 @@ def forecast_monthly_revenue(
     dim_products: DataFrame,
     horizon: int = DEFAULT_HORIZON,
     history_months: int = DEFAULT_HISTORY_MONTHS,
+    level_months: int = DEFAULT_LEVEL_MONTHS,
+    trend_damping: float = 0.0,
 ) -> DataFrame:
     """Forecast sales of the next ``horizon`` months per product category.
 
     Columns: product_category, forecast_month, forecast_sales (never
-    negative), trend_per_month, fitted_months (months in the fit window).
+    negative), trend_per_month (the fitted slope), fitted_months (months in
+    the fit window). Every step is a grouped aggregate over one row per
+    category and month.
     """
     monthly = monthly_sales_by_category(fact, dim_products).withColumn("t", _month_index(F.col("order_month")))
     last = F.max("t").over(Window.partitionBy("product_category"))
     window = monthly.withColumn("_last", last).filter(F.col("t") > F.col("_last") - history_months)
-    # Fill months without sales inside each category's window with zero.
     span = window.groupBy("product_category").agg(F.min("t").alias("_first"), F.max("t").alias("_last"))
-    grid = span.select("product_category", F.explode(F.sequence("_first", "_last")).alias("t"))
+    grid = span.select("product_category", "_last", F.explode(F.sequence("_first", "_last")).alias("t"))
     filled = grid.join(window.select("product_category", "t", "sales"), ["product_category", "t"], "left").select(
-        "product_category", "t", F.coalesce("sales", F.lit(0)).cast("double").alias("sales")
+        "product_category", "t", "_last", F.coalesce("sales", F.lit(0)).cast("double").alias("sales")
     )
+    recent = F.col("t") > F.col("_last") - level_months
     fit = filled.groupBy("product_category").agg(
-        F.regr_slope("sales", "t").alias("slope"),
-        F.regr_intercept("sales", "t").alias("intercept"),
-        F.avg("sales").alias("mean"),
+        F.coalesce(F.regr_slope("sales", "t"), F.lit(0.0)).alias("slope"),
+        F.avg(F.when(recent, F.col("sales"))).alias("level"),
         F.max("t").alias("last_t"),
         F.count(F.lit(1)).cast("long").alias("fitted_months"),
     )
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     t = F.col("last_t") + F.col("step")
-    trend = F.coalesce(F.col("intercept") + F.col("slope") * t, F.col("mean"))
+    distance = F.col("step") + F.lit((min(level_months, history_months) - 1) / 2)
+    value = F.col("level") + F.lit(trend_damping) * F.col("slope") * distance
     month = F.make_date((t / 12).cast("int"), (t % 12 + 1).cast("int"), F.lit(1))
     return ahead.select(
         "product_category",
         month.alias("forecast_month"),
-        F.greatest(trend, F.lit(0.0)).alias("forecast_sales"),
-        F.coalesce(F.col("slope"), F.lit(0.0)).alias("trend_per_month"),
+        F.greatest(value, F.lit(0.0)).alias("forecast_sales"),
+        F.col("slope").alias("trend_per_month"),
         "fitted_months",
     )
 
