@@ -1,5 +1,6 @@
 """Reusable DataFrame operators: deduplication, intervals, keys, checks, sketches."""
 
+from strata.operators.columns import fill_defaults, null_out_of_range, resolve_attribute, trim_columns
 from strata.operators.dedup import latest_per_key
 from strata.operators.intervals import previous_value, validity_intervals
 from strata.operators.joins import broadcast_if_small
@@ -16,6 +17,10 @@ from strata.operators.quality import (
 )
 
 __all__ = [
+    "fill_defaults",
+    "null_out_of_range",
+    "resolve_attribute",
+    "trim_columns",
     "latest_per_key",
     "previous_value",
     "validity_intervals",

@@ -22,6 +22,7 @@ from strata.functions import (
     standardize_values,
     strip_spaces,
 )
+from strata.operators.columns import null_out_of_range
 from strata.operators.dedup import latest_per_key
 from strata.operators.intervals import validity_end
 from strata.operators.keys import key_part, normalize_key
@@ -135,7 +136,7 @@ def clean_demographics(raw: DataFrame, load_time: dt.datetime | None = None) ->
     bdate = F.col("bdate")
     return raw.select(
         normalize_key(F.col("cid"), strip_prefix=DEMOGRAPHIC_ID_PREFIX).alias("cid"),
-        F.when(bdate > F.lit(LATEST_BIRTH_DATE), F.lit(None).cast("date")).otherwise(bdate).alias("bdate"),
+        null_out_of_range(bdate, high=LATEST_BIRTH_DATE).alias("bdate"),
         standardize_values("gen", {v: [k] for k, v in GENDER.items()}, UNKNOWN, trim=False).alias("gen"),
         load_stamp(load_time),
     )

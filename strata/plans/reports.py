@@ -227,7 +227,7 @@ def product_pair_cooccurrence(sales: DataFrame, min_orders: int = 2) -> DataFram
         .distinct()
     )
     frequent = basket.groupBy("product").agg(_count().alias("_orders")).filter(F.col("_orders") >= min_orders)
-    kept = basket.join(frequent.select("product"), "product", "left_semi")
+    kept = basket.join(broadcast_if_small(frequent.select("product"), DIMENSION_BROADCAST_BYTES), "product", "left_semi")
     a = kept.select(F.col("order"), F.col("product").alias("product_a"))
     b = kept.select(F.col("order").alias("_order_b"), F.col("product").alias("product_b"))
     pairs = a.join(b, (a["order"] == b["_order_b"]) & (a["product_a"] < b["product_b"]))

@@ -14,7 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions import match_key, strip_spaces
+from strata.functions import match_key
+from strata.operators.columns import fill_defaults, resolve_attribute
 from strata.operators.joins import broadcast_if_small
 from strata.operators.keys import surrogate_key
 from strata.plans.cleansed import UNKNOWN, cleanse_all
@@ -48,16 +49,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     )
     loc = locations.select(match_key("cid").alias("_lkey"), "cntry")
     joined = c.join(d, c["_key"] == d["_dkey"], "left").join(loc, c["_key"] == loc["_lkey"], "left")
-    crm, erp = F.col("cst_gndr"), F.col("gen")
-    gender = (
-        F.when(F.col("_has_demographics").isNull(), F.lit(UNKNOWN))
-        .when(
-            (match_key(crm) != F.lit(UNKNOWN.upper()))
-            & (F.upper(strip_spaces(erp)) != F.upper(strip_spaces(crm))),
-            crm,
-        )
-        .otherwise(erp)
-    )
+    gender = resolve_attribute(F.col("cst_gndr"), F.col("gen"), F.col("_has_demographics"), UNKNOWN)
     rows = joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -93,16 +85,17 @@ def dim_products(products: DataFrame, categories: DataFrame, mode: str = "repair
     p = p.withColumn("_ckey", p_key)
     g = categories.select(g_key.alias("_gkey"), "cat", "subcat", "maintance")
     joined = p.join(broadcast_if_small(g, CATEGORY_BROADCAST_BYTES), p["_ckey"] == g["_gkey"], "left")
-    unknown = F.lit(UNKNOWN)
+    defaults = {c: UNKNOWN for c in ("prd_line", "cat", "subcat", "maintance")}
+    joined = fill_defaults(joined, defaults)
     rows = joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_name").alias("product_name"),
         F.col("prd_cost").alias("product_cost"),
-        F.coalesce("prd_line", unknown).alias("product_line"),
-        F.coalesce("cat", unknown).alias("product_category"),
-        F.coalesce("subcat", unknown).alias("product_subcategory"),
-        F.coalesce("maintance", unknown).alias("product_maintance"),
+        F.col("prd_line").alias("product_line"),
+        F.col("cat").alias("product_category"),
+        F.col("subcat").alias("product_subcategory"),
+        F.col("maintance").alias("product_maintance"),
         F.col("prd_start_dt").alias("product_start_date"),
         F.col("prd_end_dt").alias("product_end_date"),
     )

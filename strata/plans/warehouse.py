@@ -220,10 +220,17 @@ def publish_star_schema(store: TableStore, mode: str = "repaired", audit: Audit
         ),
     )
     audit.flush()
+    publish_views(store)
     rows = [(t, sizes[t]) for t in ("dim_customers", "dim_products", "fact_sales")]
     return store.spark.createDataFrame(rows, STAR_SUMMARY_SCHEMA)
 
 
+def publish_views(store: TableStore, tables: tuple[str, ...] = STAR_TABLES) -> None:
+    """Register the current star tables as session views under their own names."""
+    for table in tables:
+        store.read("star", table).createOrReplaceTempView(table)
+
+
 def run_stored_checks(store: TableStore, mode: str = "repaired", as_of: dt.datetime | None = None) -> DataFrame:
     """Run the quality suite on the stored tables and keep failing checks' rows."""
     layers = Layers(
