@@ -1,40 +1,35 @@
-"""Version histories: validity intervals and previous values."""
+"""Version histories: validity intervals and previous values.
+
+Both are computed with :mod:`strata.operators.neighbors`, which orders the
+rows by (key, order) across range partitions, so a key with very many
+versions is spread over several tasks instead of one.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def validity_end(
-    partition_by: Sequence[Column], start: Column, tie_break: Sequence[Column] = ()
-) -> Column:
-    """End of a version's validity: the next version's start minus one day.
-
-    Versions are ordered by ``start`` (NULL first), then ``tie_break``. The
-    last version has a NULL end. Of two versions sharing a start date, the
-    first ends the day before its own start.
-    """
-    window = Window.partitionBy(*partition_by).orderBy(start.asc_nulls_first(), *tie_break)
-    return F.date_sub(F.lead(start).over(window), 1)
+from strata.operators.neighbors import with_next_value, with_previous_value
 
 
 def validity_intervals(
-    df: DataFrame,
-    partition_by: Sequence[Column],
-    start: str,
-    end: str,
-    tie_break: Sequence[Column] = (),
+    df: DataFrame, key: Column, start: str, end: str, tie_break: Sequence[Column] = ()
 ) -> DataFrame:
-    """Add or replace column ``end`` with each version's validity end."""
-    return df.withColumn(end, validity_end(partition_by, F.col(start), tie_break))
+    """Add column ``end``: the next version's start minus one day.
+
+    Versions of one ``key`` are ordered by ``start`` (NULL first), then
+    ``tie_break``. The last version has a NULL end. Of two versions sharing a
+    start date, the first ends the day before its own start.
+    """
+    nxt = with_next_value(df, key, [F.col(start), *tie_break], F.col(start), "_next_start")
+    return nxt.withColumn(end, F.date_sub(F.col("_next_start"), 1)).drop("_next_start")
 
 
 def previous_value(
-    partition_by: Sequence[Column], order_by: Sequence[Column], value: Column
-) -> Column:
-    """The value of the previous row in the history; NULL for the first."""
-    window = Window.partitionBy(*partition_by).orderBy(*order_by)
-    return F.lag(value).over(window)
+    df: DataFrame, key: Column, order: Sequence[Column], value: Column, name: str
+) -> DataFrame:
+    """Add column ``name``: the value of the previous version of the same key; NULL for the first."""
+    return with_previous_value(df, key, order, value, name)

@@ -24,7 +24,7 @@ from strata.functions import (
 )
 from strata.operators.columns import null_out_of_range
 from strata.operators.dedup import latest_per_key
-from strata.operators.intervals import validity_end
+from strata.operators.intervals import validity_intervals
 from strata.operators.keys import key_part, normalize_key
 from strata.sources.tables import read_raw_table
 
@@ -96,7 +96,7 @@ def clean_products(raw: DataFrame, load_time: dt.datetime | None = None) -> Data
     spaces); each ends the day before the next one starts.
     """
     key = F.col("prd_key")
-    return raw.select(
+    shaped = raw.select(
         "prd_id",
         key_part(key, 1, 5, replace=("-", "_")).alias("cat_id"),
         key_part(key, 7).alias("prd_key"),
@@ -104,10 +104,12 @@ def clean_products(raw: DataFrame, load_time: dt.datetime | None = None) -> Data
         F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
         decode_codes("prd_line", PRODUCT_LINE, UNKNOWN).alias("prd_line"),
         "prd_start_dt",
-        validity_end([match_key(key)], F.col("prd_start_dt"), [F.col("prd_id").asc_nulls_first()]).alias(
-            "prd_end_dt"
-        ),
         load_stamp(load_time),
+        match_key(key).alias("_history"),
+    )
+    dated = validity_intervals(shaped, F.col("_history"), "prd_start_dt", "prd_end_dt", [F.col("prd_id")])
+    return dated.select(
+        "prd_id", "cat_id", "prd_key", "prd_name", "prd_cost", "prd_line", "prd_start_dt", "prd_end_dt", "dwh_create_date"
     )
 
 

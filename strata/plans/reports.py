@@ -239,15 +239,20 @@ def product_pair_cooccurrence(sales: DataFrame, min_orders: int = 2) -> DataFram
 
 
 def product_cost_history(products: DataFrame) -> DataFrame:
-    """Each product version's cost next to the previous version's cost."""
-    prev = previous_value(
-        [F.col("cat_id"), F.col("prd_key")],
-        [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()],
+    """Each product version's cost next to the previous version's cost.
+
+    Versions of a product share (cat_id, prd_key) and are ordered by start
+    date, then version id.
+    """
+    base = products.select("prd_id", "cat_id", "prd_key", "prd_start_dt", "prd_cost")
+    with_prev = previous_value(
+        base,
+        F.struct("cat_id", "prd_key"),
+        [F.col("prd_start_dt"), F.col("prd_id")],
         F.col("prd_cost"),
+        "prev_cost",
     )
-    return products.select("prd_id", "cat_id", "prd_key", "prd_start_dt", "prd_cost", prev.alias("prev_cost")).withColumn(
-        "cost_change", F.col("prd_cost") - F.col("prev_cost")
-    )
+    return with_prev.withColumn("cost_change", F.col("prd_cost") - F.col("prev_cost"))
 
 
 def sales_with_product_version_at_order(sales: DataFrame, products: DataFrame) -> DataFrame:
