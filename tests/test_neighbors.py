@@ -26,7 +26,8 @@ def test_matches_window_functions_with_a_hot_key(spark):
 
 
 def test_hot_key_is_spread_over_partitions(spark):
-    df = spark.range(0, 4000).select(F.lit("HOT").alias("k"), F.col("id").alias("s"), F.col("id").alias("v"))
+    rows = [("HOT", i, i) for i in range(4000)]
+    df = spark.createDataFrame(rows, "k string, s long, v long").coalesce(1)
     out = with_next_value(df, F.col("k"), [F.col("s")], F.col("v"), "n")
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning" in plan
