@@ -27,7 +27,7 @@ def test_matches_window_functions_with_a_hot_key(spark):
 
 def test_hot_key_is_spread_over_partitions(spark):
     rows = [("HOT", i, i) for i in range(4000)]
-    df = spark.createDataFrame(rows, "k string, s long, v long").coalesce(1)
+    df = spark.createDataFrame(rows, "k string, s long, v long").repartition(4)
     out = with_next_value(df, F.col("k"), [F.col("s")], F.col("v"), "n")
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning" in plan
