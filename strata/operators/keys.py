@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
+# Last sort key: orders identical copies of a row among themselves so range
+# partitioning can split a large group of copies. Which copy gets which
+# position does not change the result, since the copies are equal.
+COPY_SPREAD = F.rand(seed=17)
+
 
 def key_part(c: Column, start: int, length: int | None = None, replace: tuple[str, str] | None = None) -> Column:
     """Characters ``start`` (1-based) onward of a composite key, optionally a
@@ -45,7 +50,8 @@ def surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column]) -> DataF
     """Number rows 1..N in ``order_by`` order, without a single-partition step.
 
     The rows are range-partitioned and sorted by ``order_by`` followed by
-    every column, so even rows sharing a hot key are spread over several
+    every column and a seeded random value, so rows sharing a hot key, and
+    even many identical copies of one row, are spread over several
     partitions. Each row gets its position inside its partition; the row
     count of each partition (one small row per partition) is turned into a
     running offset and broadcast back. The broadcast holds one row per
@@ -53,7 +59,9 @@ def surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column]) -> DataF
     Equal rows are interchangeable, so the keys are a dense, unique 1..N.
     """
     tie_break = [F.col(c).asc_nulls_first() for c in df.columns]
-    positioned = df.orderBy(*order_by, *tie_break).withColumn("_row_id", F.monotonically_increasing_id())
+    positioned = df.orderBy(*order_by, *tie_break, COPY_SPREAD).withColumn(
+        "_row_id", F.monotonically_increasing_id()
+    )
     part = F.shiftright(F.col("_row_id"), _POSITION_BITS)
     counts = positioned.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -2,7 +2,8 @@
 
 A window partitioned by key puts every row of a key into one task, so a key
 holding a large share of the rows becomes a straggler. Here the rows are
-range-partitioned on (key, order) instead, which splits a hot key over
+range-partitioned on (key, order, every column, a seeded random value)
+instead, which splits a hot key, even one made of identical copies, over
 several partitions; each row takes its neighbour within its partition, and
 the one row per partition whose neighbour lies in the next partition is
 patched from a small table holding the first row of every partition (one
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.keys import COPY_SPREAD
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -27,7 +30,7 @@ def _neighbor(df: DataFrame, key: Column, order: Sequence[Column], value: Column
 
     staged = df.select("*", key.alias("_key"), value.alias("_value"))
     ordered = staged.orderBy(
-        F.col("_key").asc_nulls_first(), *[sort(c) for c in order], *[sort(F.col(c)) for c in cols]
+        F.col("_key").asc_nulls_first(), *[sort(c) for c in order], *[sort(F.col(c)) for c in cols], COPY_SPREAD
     ).withColumn("_row_id", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_part", F.shiftright("_row_id", _POSITION_BITS))
     within = Window.partitionBy("_part").orderBy("_row_id")
