@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
-# Last sort key: orders identical copies of a row among themselves so range
-# partitioning can split a large group of copies. Which copy gets which
-# position does not change the result, since the copies are equal.
-COPY_SPREAD = F.rand(seed=17)
+
+
+def copy_spread() -> Column:
+    """Last sort key: orders identical copies of a row among themselves.
+
+    Range partitioning can then split a large group of copies. Which copy
+    gets which position does not change the result, since the copies are
+    equal.
+    """
+    return F.rand(seed=17)
 
 
 def key_part(c: Column, start: int, length: int | None = None, replace: tuple[str, str] | None = None) -> Column:
@@ -59,7 +65,7 @@ def surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column]) -> DataF
     Equal rows are interchangeable, so the keys are a dense, unique 1..N.
     """
     tie_break = [F.col(c).asc_nulls_first() for c in df.columns]
-    positioned = df.orderBy(*order_by, *tie_break, COPY_SPREAD).withColumn(
+    positioned = df.orderBy(*order_by, *tie_break, copy_spread()).withColumn(
         "_row_id", F.monotonically_increasing_id()
     )
     part = F.shiftright(F.col("_row_id"), _POSITION_BITS)

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.keys import COPY_SPREAD
+from strata.operators.keys import copy_spread
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -30,7 +30,7 @@ def _neighbor(df: DataFrame, key: Column, order: Sequence[Column], value: Column
 
     staged = df.select("*", key.alias("_key"), value.alias("_value"))
     ordered = staged.orderBy(
-        F.col("_key").asc_nulls_first(), *[sort(c) for c in order], *[sort(F.col(c)) for c in cols], COPY_SPREAD
+        F.col("_key").asc_nulls_first(), *[sort(c) for c in order], *[sort(F.col(c)) for c in cols], copy_spread()
     ).withColumn("_row_id", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_part", F.shiftright("_row_id", _POSITION_BITS))
     within = Window.partitionBy("_part").orderBy("_row_id")
