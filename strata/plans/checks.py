@@ -410,8 +410,3 @@ def check_fact_orphans_as_written_job(spark: SparkSession, tables_dir: str) -> D
     """Orphan check of the as-written fact against natural dimension keys."""
     s = Layers(spark, tables_dir).star_as_written
     return check_fact_orphans_as_written(s["fact_sales"], s["dim_customers"], s["dim_products"])
-
-
-def run_quality_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Summary of the nineteen standard checks in repaired mode."""
-    return run_quality_suite(Layers(spark, tables_dir))

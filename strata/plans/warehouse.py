@@ -356,6 +356,21 @@ def load_audit_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_appended("audit", "load_audit_log")
 
 
+def run_quality_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nineteen checks over a folder's raw tables; failing checks' rows are kept.
+
+    The summary is one Spark job; the offending rows of every failing check
+    are then written to the ``quality`` layer of a fresh warehouse.
+    """
+    store = TableStore(spark)
+    store.ensure_layers()
+    layers = Layers(spark, tables_dir)
+    store.replace("quality", "check_summary", run_quality_suite(layers))
+    summary = store.read("quality", "check_summary")
+    keep_failing_checks(layers, summary, lambda name, rows: store.replace("quality", name, rows))
+    return summary
+
+
 def build_warehouse_from_raw_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleansed and star layers plus checks from the raw tables of a folder."""
     return build_warehouse_from_raw_tables(TableStore(spark), read_raw_tables(spark, tables_dir))

@@ -31,7 +31,7 @@ def test_projection_cleansers_do_not_shuffle(spark, sf0001, job):
         cleansed.clean_customers_job,
         cleansed.clean_products_job,
         star.fact_sales_job,
-        checks.run_quality_suite_job,
+        checks.check_fact_orphans_job,
         reports.revenue_by_country_month_job,
         reports.product_pair_cooccurrence_job,
         extracts.quarantine_extract_rejects_job,
