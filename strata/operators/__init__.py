@@ -13,6 +13,7 @@ from strata.operators.quality import (
     orphans,
     out_of_order,
     out_of_range,
+    repeated_rows,
     untrimmed,
     value_domain,
 )
@@ -37,6 +38,7 @@ __all__ = [
     "orphans",
     "out_of_order",
     "out_of_range",
+    "repeated_rows",
     "untrimmed",
     "value_domain",
 ]

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import has_edge_spaces, has_leading_space, match_key
+from strata.operators.joins import broadcast_if_small
 
 
 def _any(conds: Sequence[Column]) -> Column:
@@ -34,6 +35,21 @@ def duplicate_keys(
     return counted.filter(cond)
 
 
+def repeated_rows(df: DataFrame, count_name: str = "row_count") -> DataFrame:
+    """Distinct rows occurring more than once (NULL equal to NULL), with their counts.
+
+    Two passes: a narrow count per row hash, then an exact count of the rows
+    whose hash repeats. The list of repeating hashes is joined by shuffle
+    unless its estimate is small enough to broadcast.
+    """
+    cols = df.columns
+    hashed = df.withColumn("_hash", F.xxhash64(*[F.col(c) for c in cols]))
+    repeating = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_hash")
+    candidates = hashed.join(broadcast_if_small(repeating), "_hash", "left_semi")
+    counted = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_name))
+    return counted.filter(F.col(count_name) > 1)
+
+
 def untrimmed(df: DataFrame, cols: Sequence[str], mode: str = "repaired") -> DataFrame:
     """Rows where any of ``cols`` has spaces at an end.
 

@@ -83,9 +83,14 @@ def check_sales_amounts_inconsistent(sales: DataFrame) -> DataFrame:
 
 
 def check_repeated_sales_lines(raw_sales: DataFrame) -> DataFrame:
-    """Raw order lines occurring more than once, identical in every column."""
-    cols = raw_sales.columns
-    return raw_sales.groupBy(*cols).agg(F.count(F.lit(1)).alias("row_count")).filter(F.col("row_count") > 1)
+    """Raw order lines occurring more than once, identical in every column.
+
+    Rows are first counted per 64-bit hash of the whole row, so the wide
+    shuffle carries a hash and a count instead of every row; only rows whose
+    hash repeats are then grouped by their full values, which keeps the
+    result exact when different rows share a hash.
+    """
+    return q.repeated_rows(raw_sales)
 
 
 # ---- ERP tables ----------------------------------------------------------------
