@@ -61,6 +61,7 @@ def test_ingest_stream_restart_neither_loses_nor_repeats(spark, split):
     source = tempfile.mkdtemp(prefix="strata-src-")
     store = TableStore(spark, tempfile.mkdtemp(prefix="strata-test-"))
     name = "crm_sales_details/2025-01-20/chunk-00000.csv"
+    # Made-up order lines for the test.
     body = [(name, T(2025, 1, 20), 1, "h")] + [
         (name, T(2025, 1, 20), i, f"SO{i},P{i},1,20240101,20240102,20240103,10,1,10") for i in range(2, 12)
     ]
@@ -81,3 +82,44 @@ def test_ingest_stream_restart_neither_loses_nor_repeats(spark, split):
     got = ingested_sales_lines(store)
     assert got.count() == 10
     assert got.select("file_name", "line_no").distinct().count() == 10
+
+
+def test_failed_cleansed_load_is_recorded_and_keeps_old_contents(spark, sf0001):
+    from strata.plans.warehouse import load_cleansed_layer
+    from strata.sources.tables import read_raw_tables
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="strata-test-"))
+    raw = read_raw_tables(spark, sf0001)
+    load_cleansed_layer(store, raw, dt.datetime(2025, 1, 1))
+    before = store.read("cleansed", "crm_prd_info").count()
+    broken = dict(raw)
+    # A product table whose reading fails at run time, as a corrupt file would.
+    broken["crm_prd_info"] = raw["crm_prd_info"].withColumn(
+        "prd_name", F.when(F.col("prd_id").isNotNull(), F.raise_error(F.lit("corrupt product file")))
+    )
+    with pytest.raises(Exception):
+        load_cleansed_layer(store, broken, dt.datetime(2025, 2, 1))
+    assert store.read("cleansed", "crm_prd_info").count() == before
+    stamps = store.read("cleansed", "crm_prd_info").select("dwh_create_date").distinct().collect()
+    assert [r[0] for r in stamps] == [dt.datetime(2025, 1, 1)]
+    # The customer table, loaded before the failure, holds the new run's rows.
+    new_stamp = store.read("cleansed", "crm_cust_info").select("dwh_create_date").distinct().collect()
+    assert [r[0] for r in new_stamp] == [dt.datetime(2025, 2, 1)]
+    audit = store.read_appended("audit", "load_audit_log").filter(F.col("status") == "failed").collect()
+    assert len(audit) == 1 and audit[0].table_name == "crm_prd_info" and "corrupt product file" in audit[0].error
+
+
+def test_streamed_fact_restart_adds_nothing(spark, sf0001):
+    from strata.sources.tables import read_raw_tables
+    from strata.streaming.facts import publish_dimensions, start_sales_into_fact, streamed_fact
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="strata-test-"))
+    store.ensure_layers()
+    customers, products = publish_dimensions(store, read_raw_tables(spark, sf0001))
+    start_sales_into_fact(store, sf0001, customers, products).awaitTermination()
+    first = streamed_fact(store).count()
+    start_sales_into_fact(store, sf0001, customers, products).awaitTermination()
+    assert streamed_fact(store).count() == first
+    from strata.plans.star import fact_sales_job
+
+    assert first == fact_sales_job(spark, sf0001).count()

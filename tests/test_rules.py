@@ -59,6 +59,7 @@ def test_integer_dates(spark):
 
 
 def test_latest_customer_row_wins(spark):
+    # Made-up customers for the test.
     rows = [
         (1, "K1", "a", "b", "S", "F", D(2024, 1, 1)),
         (1, "K1", "c", "d", " s", "f", D(2024, 2, 1)),
@@ -121,6 +122,7 @@ def test_locations(spark):
 
 
 def test_gender_resolution_and_fanout(spark):
+    # Made-up customers, demographics and locations for the test.
     cust = spark.createDataFrame(
         [(1, "K1", "a", "b", "Single", "Male", D(2024, 1, 1)),
          (2, "K2", "a", "b", "Single", "Unknown", D(2024, 1, 1)),
