@@ -91,6 +91,33 @@ def revenue_by_country_month(fact: DataFrame, dim_customers: DataFrame) -> DataF
     )
 
 
+def sales_by_customer_segment(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Customers, orders, lines and sales per marital status, gender and birth decade.
+
+    Each fact row belongs to the dimension row its customer_key refers to;
+    without one (or without a birth date) the attributes are NULL and form
+    their own groups. Lines are combined per (customer, order) first, so the
+    dimension join and the distinct counts see orders, not lines.
+    """
+    per_order = fact.groupBy("customer_key", "order_number").agg(
+        _count().alias("_lines"), _long_sum("sales").alias("_sales")
+    )
+    dim = dim_customers.select(
+        F.col("customer_key").alias("_dim_key"),
+        "marital_status",
+        "gender",
+        (F.floor(F.year("birthdate") / 10) * 10).cast("int").alias("birth_decade"),
+    )
+    dim = broadcast_if_small(dim, DIMENSION_BROADCAST_BYTES)
+    joined = per_order.join(dim, per_order["customer_key"] == dim["_dim_key"], "left")
+    return joined.groupBy("marital_status", "gender", "birth_decade").agg(
+        F.count_distinct("customer_key").cast("long").alias("customers"),
+        F.count_distinct("order_number").cast("long").alias("orders"),
+        _long_sum("_lines").alias("order_lines"),
+        _long_sum("_sales").alias("sales_total"),
+    )
+
+
 def top_products_by_category(fact: DataFrame, dim_products: DataFrame, top: int = 5) -> DataFrame:
     """The ``top`` products of each category by sales (ties by product number).
 
@@ -315,6 +342,12 @@ def revenue_by_country_month_job(spark: SparkSession, tables_dir: str) -> DataFr
     return revenue_by_country_month(s["fact_sales"], s["dim_customers"])
 
 
+def sales_by_customer_segment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales per customer segment (marital status, gender, birth decade)."""
+    s = Layers(spark, tables_dir).star
+    return sales_by_customer_segment(s["fact_sales"], s["dim_customers"])
+
+
 def top_products_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top five products per category by sales."""
     s = Layers(spark, tables_dir).star
