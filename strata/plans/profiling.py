@@ -77,15 +77,12 @@ def approx_heavy_hitter_products(sales: DataFrame, share: float = HEAVY_HITTER_S
     """Products holding at least ``share`` of the order lines, with their line counts.
 
     Counts per product are exact (combined map-side); the threshold uses the
-    total line count, taken as one scalar.
+    total line count, a scalar subquery over those counts (no join).
     """
     keyed = sales.select(match_key("sls_prd_key").alias("product")).filter(F.col("product").isNotNull())
     counts = keyed.groupBy("product").agg(F.count(F.lit(1)).cast("long").alias("approx_lines"))
-    total = counts.agg(F.sum("approx_lines").alias("_n"))
-    return (
-        counts.join(F.broadcast(total), F.col("approx_lines") >= F.col("_n") * F.lit(share))
-        .select("product", "approx_lines")
-    )
+    total = counts.agg(F.sum("approx_lines")).scalar()
+    return counts.filter(F.col("approx_lines") >= total * F.lit(share)).select("product", "approx_lines")
 
 
 # ---- jobs ----------------------------------------------------------------------------
