@@ -113,5 +113,8 @@ class TableStore:
     def read_appended(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.table_path(layer, table)}/log")
 
+    def path_exists(self, path: str) -> bool:
+        return bool(self._fs.exists(self._path(path)))
+
     def has_appended(self, layer: str, table: str) -> bool:
         return bool(self._fs.exists(self._path(f"{self.table_path(layer, table)}/log")))

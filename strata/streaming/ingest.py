@@ -41,11 +41,10 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema + ", batch_id bigint")
+def _read_batches(store: TableStore, path: str, schema: str) -> DataFrame:
+    if store.path_exists(path):
+        return store.spark.read.parquet(path)
+    return store.spark.createDataFrame([], schema + ", batch_id bigint")
 
 
 def ingest_batch(store: TableStore, lines: DataFrame, batch_id: int) -> None:
@@ -55,10 +54,9 @@ def ingest_batch(store: TableStore, lines: DataFrame, batch_id: int) -> None:
     batch) is adopted and recorded; its lines are kept in this and any later
     batch, while lines of other copies of the same file are dropped.
     """
-    spark = store.spark
     registry_path = _batch_path(store, "state", INGESTED)
     adopted_before = (
-        _read_batches(spark, registry_path, "file_name string, delivered_at timestamp_ntz")
+        _read_batches(store, registry_path, "file_name string, delivered_at timestamp_ntz")
         .filter(F.col("batch_id") < batch_id)
         .select("file_name", "delivered_at")
     )
