@@ -1,4 +1,4 @@
--- Reference result of build warehouse from raw tables, stated in DuckDB SQL over the raw tables
+-- Expected result of build warehouse from raw tables, stated in DuckDB SQL over the raw tables
 -- (each registered as a view under its table name). Tests compare the Spark plan with it.
 WITH
 c_cust AS (

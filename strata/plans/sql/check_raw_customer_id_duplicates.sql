@@ -1,3 +1,3 @@
--- Reference result of check raw customer id duplicates, stated in DuckDB SQL over the raw tables
+-- Expected result of check raw customer id duplicates, stated in DuckDB SQL over the raw tables
 -- (each registered as a view under its table name). Tests compare the Spark plan with it.
 SELECT cst_id, count(*) AS row_count FROM crm_cust_info GROUP BY cst_id HAVING count(*) > 1 OR cst_id IS NULL

@@ -1,4 +1,4 @@
--- Reference result of check raw due dates invalid, stated in DuckDB SQL over the raw tables
+-- Expected result of check raw due dates invalid, stated in DuckDB SQL over the raw tables
 -- (each registered as a view under its table name). Tests compare the Spark plan with it.
 SELECT nullif(sls_due_dt, 0) AS sls_due_dt FROM crm_sales_details
 WHERE sls_due_dt <= 0 OR length(CAST(sls_due_dt AS VARCHAR)) <> 8 OR sls_due_dt > 20500101 OR sls_due_dt < 19000101

@@ -1,4 +1,4 @@
--- Reference result of profile raw columns, stated in DuckDB SQL over the raw tables
+-- Expected result of profile raw columns, stated in DuckDB SQL over the raw tables
 -- (each registered as a view under its table name). Tests compare the Spark plan with it.
 SELECT 'crm_cust_info' AS table_name, 'cst_id' AS column_name, count(*) AS rows, count(*) - count(cst_id) AS nulls, count(DISTINCT cst_id) AS distinct_values, CAST(NULL AS BIGINT) AS blank_values, CAST(NULL AS INTEGER) AS min_length, CAST(NULL AS INTEGER) AS max_length FROM crm_cust_info
 UNION ALL
