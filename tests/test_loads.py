@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import shutil
 import tempfile
 
 import pytest
@@ -70,9 +72,6 @@ def test_ingest_stream_restart_neither_loses_nor_repeats(spark, split):
     for part, chunk in enumerate(df.randomSplit([1.0] * split, seed=7)):
         chunk.coalesce(1).write.parquet(f"{source}/part{part}")
     # Streams read one folder; move each chunk file in turn and restart in between.
-    import glob
-    import shutil
-
     inbox = tempfile.mkdtemp(prefix="strata-inbox-")
     for part in range(split):
         for i, f in enumerate(glob.glob(f"{source}/part{part}/*.parquet")):
@@ -123,3 +122,25 @@ def test_streamed_fact_restart_adds_nothing(spark, sf0001):
     from strata.plans.star import fact_sales_job
 
     assert first == fact_sales_job(spark, sf0001).count()
+
+
+def test_quality_counts_keep_state_across_restarts(spark, sf0001):
+    from strata.sources.tables import read_raw_table
+    from strata.streaming.facts import quality_counts, start_quality_counts
+
+    sales = read_raw_table(spark, sf0001, "crm_sales_details")
+    first, second = sales.randomSplit([0.5, 0.5], seed=3)
+    staging = tempfile.mkdtemp(prefix="strata-src-")
+    first.coalesce(1).write.parquet(f"{staging}/a")
+    second.coalesce(1).write.parquet(f"{staging}/b")
+    inbox = tempfile.mkdtemp(prefix="strata-inbox-")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="strata-test-"))
+    store.ensure_layers()
+    shutil.copy(glob.glob(f"{staging}/a/*.parquet")[0], f"{inbox}/crm_sales_details_1.parquet")
+    start_quality_counts(store, inbox).awaitTermination()
+    # The second file arrives after a restart; its rows include late rows for months already counted.
+    shutil.copy(glob.glob(f"{staging}/b/*.parquet")[0], f"{inbox}/crm_sales_details_2.parquet")
+    start_quality_counts(store, inbox).awaitTermination()
+    got = sorted((tuple(r) for r in store.read("quality", "sales_counts_by_month").collect()), key=repr)
+    expected = sorted((tuple(r) for r in quality_counts(sales).collect()), key=repr)
+    assert got == expected
