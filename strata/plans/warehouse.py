@@ -281,11 +281,17 @@ def refresh_warehouse(
     """
     store.ensure_layers()
     audit = Audit(store, run_id)
-    load_raw_layer(store, lines, delivery_date, max_errors, audit)
-    load_cleansed_layer(store, None, load_time, audit)
-    publish_star_schema(store, mode, audit)
+    raw = load_raw_layer(store, lines, delivery_date, max_errors, audit).collect()
+    cleansed = load_cleansed_layer(store, None, load_time, audit).collect()
+    star = publish_star_schema(store, mode, audit).collect()
     run_stored_checks(store, mode, as_of)
-    return _table_rows(store, [("raw", RAW_TABLES), ("cleansed", CLEANSED_TABLES), ("star", STAR_TABLES)])
+    rows = [
+        ("raw", r["extract"], r["rows_loaded"] if r["status"] == "loaded" else store.read("raw", r["extract"]).count())
+        for r in raw
+    ]
+    rows += [("cleansed", r["table_name"], r["rows_written"]) for r in cleansed]
+    rows += [("star", r["table_name"], r["rows"]) for r in star]
+    return store.spark.createDataFrame(rows, RUN_SCHEMA)
 
 
 def build_warehouse_from_raw_tables(
