@@ -22,7 +22,9 @@ from strata.operators.keys import copy_spread
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
-def _neighbor(df: DataFrame, key: Column, order: Sequence[Column], value: Column, name: str, forward: bool) -> DataFrame:
+def _neighbor(
+    df: DataFrame, key: Column, order: Sequence[Column], value: Column, name: str, forward: bool
+) -> DataFrame:
     cols = df.columns
 
     def sort(c: Column) -> Column:

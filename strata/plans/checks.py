@@ -254,7 +254,12 @@ def run_quality_suite(
         parts.append(
             build()
             .agg(rows.alias("rows"))
-            .select(F.lit(name).alias("check_name"), F.lit(kind).alias("kind"), "rows", _status(kind, F.col("rows")).alias("status"))
+            .select(
+                F.lit(name).alias("check_name"),
+                F.lit(kind).alias("kind"),
+                "rows",
+                _status(kind, F.col("rows")).alias("status"),
+            )
         )
     out = parts[0]
     for part in parts[1:]:

@@ -109,7 +109,15 @@ def clean_products(raw: DataFrame, load_time: dt.datetime | None = None) -> Data
     )
     dated = validity_intervals(shaped, F.col("_history"), "prd_start_dt", "prd_end_dt", [F.col("prd_id")])
     return dated.select(
-        "prd_id", "cat_id", "prd_key", "prd_name", "prd_cost", "prd_line", "prd_start_dt", "prd_end_dt", "dwh_create_date"
+        "prd_id",
+        "cat_id",
+        "prd_key",
+        "prd_name",
+        "prd_cost",
+        "prd_line",
+        "prd_start_dt",
+        "prd_end_dt",
+        "dwh_create_date",
     )
 
 

@@ -26,7 +26,9 @@ def _count() -> Column:
     return F.count(F.lit(1)).cast("long")
 
 
-def _by_product(fact: DataFrame, dim_products: DataFrame, attrs: list[str], keys: list[Column], aggs: dict[str, Column]) -> DataFrame:
+def _by_product(
+    fact: DataFrame, dim_products: DataFrame, attrs: list[str], keys: list[Column], aggs: dict[str, Column]
+) -> DataFrame:
     """Aggregate the fact per (product_key, keys), then attach product attributes.
 
     Returns one row per (product_key, keys) with ``aggs`` and ``attrs``; a
@@ -254,7 +256,8 @@ def product_pair_cooccurrence(sales: DataFrame, min_orders: int = 2) -> DataFram
         .distinct()
     )
     frequent = basket.groupBy("product").agg(_count().alias("_orders")).filter(F.col("_orders") >= min_orders)
-    kept = basket.join(broadcast_if_small(frequent.select("product"), DIMENSION_BROADCAST_BYTES), "product", "left_semi")
+    frequent = broadcast_if_small(frequent.select("product"), DIMENSION_BROADCAST_BYTES)
+    kept = basket.join(frequent, "product", "left_semi")
     a = kept.select(F.col("order"), F.col("product").alias("product_a"))
     b = kept.select(F.col("order").alias("_order_b"), F.col("product").alias("product_b"))
     pairs = a.join(b, (a["order"] == b["_order_b"]) & (a["product_a"] < b["product_b"]))

@@ -72,7 +72,8 @@ class Audit:
             self.record(layer, table, started, time.monotonic() - clock, 0, 0, "failed", str(exc)[:1000])
             raise
         error = None if status == "loaded" else f"{rejected} rejected lines exceed the error limit"
-        self.record(layer, table, started, time.monotonic() - clock, rows if status == "loaded" else 0, rejected, status, error)
+        kept = rows if status == "loaded" else 0
+        self.record(layer, table, started, time.monotonic() - clock, kept, rejected, status, error)
         return rows, rejected, status
 
 

@@ -155,8 +155,12 @@ def test_forecast_beats_last_value_on_held_out_months(spark, sf001):
     forecast = forecast_monthly_revenue(history, products, horizon=3).collect()
     actual = {(r.product_category, r.order_month): r.sales for r in monthly_sales_by_category(fact, products).collect()}
     last = {c: v for (c, m), v in actual.items() if m == dt.date(2024, 9, 1)}
-    assert sorted({r.forecast_month for r in forecast}) == [dt.date(2024, 10, 1), dt.date(2024, 11, 1), dt.date(2024, 12, 1)]
-    error = sum(abs(r.forecast_sales - actual.get((r.product_category, r.forecast_month), 0)) for r in forecast)
-    naive = sum(abs(last.get(r.product_category, 0) - actual.get((r.product_category, r.forecast_month), 0)) for r in forecast)
+    months = [dt.date(2024, 10, 1), dt.date(2024, 11, 1), dt.date(2024, 12, 1)]
+    assert sorted({r.forecast_month for r in forecast}) == months
+    def truth(r):
+        return actual.get((r.product_category, r.forecast_month), 0)
+
+    error = sum(abs(r.forecast_sales - truth(r)) for r in forecast)
+    naive = sum(abs(last.get(r.product_category, 0) - truth(r)) for r in forecast)
     assert all(r.forecast_sales >= 0 for r in forecast)
     assert error <= naive

@@ -52,7 +52,8 @@ def test_bad_integers(spark):
     ]
     df = lines(spark, rows)
     assert [r.prd_cost for r in accepted_rows(parse_extract(df, "crm_prd_info"), "crm_prd_info").collect()] == [-5]
-    assert {r.line_no: r.reason for r in rejected_lines(df).collect()} == {3: "bad_integer", 4: "bad_integer", 5: "bad_integer"}
+    reasons = {r.line_no: r.reason for r in rejected_lines(df).collect()}
+    assert reasons == {3: "bad_integer", 4: "bad_integer", 5: "bad_integer"}
 
 
 def test_manifest_flags(spark):

@@ -99,7 +99,8 @@ def test_demographics(spark):
         ("XNAS4", None, " F"),
         (" NAS5", None, "female"),
     ]
-    out = [tuple(r) for r in clean_demographics(raw(spark, "erp_cust_az12", rows), LOAD).drop("dwh_create_date").collect()]
+    cleaned = clean_demographics(raw(spark, "erp_cust_az12", rows), LOAD).drop("dwh_create_date")
+    out = [tuple(r) for r in cleaned.collect()]
     assert sorted(out, key=repr) == sorted(
         [
             ("CU1", D(2010, 1, 1), "Male"),
@@ -151,7 +152,8 @@ def test_gender_resolution_and_fanout(spark):
 def test_surrogate_keys_are_dense_under_any_partitioning(spark, partitions):
     from strata.operators.keys import surrogate_key
 
-    df = spark.range(0, 2000).select((F.col("id") % 37).alias("k"), (F.col("id") % 5).alias("v")).repartition(partitions)
+    keys = (F.col("id") % 37).alias("k"), (F.col("id") % 5).alias("v")
+    df = spark.range(0, 2000).select(*keys).repartition(partitions)
     rows = surrogate_key(df, "key", [F.col("k")]).collect()
     keys = sorted(r.key for r in rows)
     assert keys == list(range(1, 2001))
