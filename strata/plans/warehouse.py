@@ -226,6 +226,27 @@ def publish_star_schema(store: TableStore, mode: str = "repaired", audit: Audit
     return store.spark.createDataFrame(rows, STAR_SUMMARY_SCHEMA)
 
 
+def create_tables(store: TableStore) -> None:
+    """Create the layer folders and every missing raw, cleansed and star table, empty.
+
+    Cleansed and star layouts come from the plans themselves, built over
+    empty raw tables, so they cannot drift from what the loads write.
+    """
+    store.ensure_layers()
+    spark = store.spark
+    empty_raw = {name: spark.createDataFrame([], RAW_SCHEMAS[name]) for name in RAW_TABLES}
+    for name in RAW_TABLES:
+        store.create_if_missing("raw", name, RAW_SCHEMAS[name])
+    cleansed = {name: CLEANERS[name](empty_raw[name], dt.datetime(2000, 1, 1)) for name in CLEANSED_TABLES}
+    for name in CLEANSED_TABLES:
+        store.create_if_missing("cleansed", name, cleansed[name].schema)
+    customers = dim_customers(cleansed["crm_cust_info"], cleansed["erp_cust_az12"], cleansed["erp_loc_a101"])
+    products = dim_products(cleansed["crm_prd_info"], cleansed["erp_px_cat_g1v2"])
+    fact = fact_sales(cleansed["crm_sales_details"], products, customers)
+    for table, df in (("dim_customers", customers), ("dim_products", products), ("fact_sales", fact)):
+        store.create_if_missing("star", table, df.schema)
+
+
 def publish_views(store: TableStore, tables: tuple[str, ...] = STAR_TABLES) -> None:
     """Register the current star tables as session views under their own names."""
     for table in tables:
@@ -280,7 +301,7 @@ def refresh_warehouse(
     work. Cleansing reads the raw tables as the raw load left them; a raw
     table with no committed version yet makes cleansing fail, recorded.
     """
-    store.ensure_layers()
+    create_tables(store)
     audit = Audit(store, run_id)
     raw = load_raw_layer(store, lines, delivery_date, max_errors, audit).collect()
     cleansed = load_cleansed_layer(store, None, load_time, audit).collect()

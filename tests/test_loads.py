@@ -144,3 +144,20 @@ def test_quality_counts_keep_state_across_restarts(spark, sf0001):
     got = sorted((tuple(r) for r in store.read("quality", "sales_counts_by_month").collect()), key=repr)
     expected = sorted((tuple(r) for r in quality_counts(sales).collect()), key=repr)
     assert got == expected
+
+
+def test_create_tables_gives_every_table_its_layout(spark, sf0001):
+    from strata.plans.warehouse import build_warehouse_from_raw_tables, create_tables
+    from strata.sources.tables import read_raw_tables
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="strata-test-"))
+    create_tables(store)
+    layouts = {
+        (layer, t): store.read(layer, t).schema.simpleString()
+        for layer, tables in (("cleansed", ("crm_cust_info", "crm_prd_info")), ("star", ("dim_customers", "fact_sales")))
+        for t in tables
+    }
+    assert all(store.read(layer, t).count() == 0 for layer, t in layouts)
+    build_warehouse_from_raw_tables(store, read_raw_tables(spark, sf0001))
+    for (layer, t), layout in layouts.items():
+        assert store.read(layer, t).schema.simpleString() == layout
