@@ -10,6 +10,7 @@ from strata.sources.extracts import (
     parse_extract,
     parse_lines,
     rejected_lines,
+    split_rejects,
 )
 
 __all__ = [
@@ -27,4 +28,5 @@ __all__ = [
     "parse_extract",
     "parse_lines",
     "rejected_lines",
+    "split_rejects",
 ]

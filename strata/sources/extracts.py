@@ -226,6 +226,12 @@ def rows_where(df: DataFrame, accepted: bool) -> DataFrame:
     return df.select(F.inline(F.filter(F.array(F.struct(*df.columns)), keep)))
 
 
+def split_rejects(parsed: DataFrame, extract: str) -> tuple[DataFrame, DataFrame]:
+    """Typed accepted rows and rejected lines (file_name, line_no, line, reason) of parsed lines."""
+    rejected = rows_where(parsed, accepted=False).select("file_name", "line_no", "line", "reason")
+    return accepted_rows(parsed, extract), rejected
+
+
 def accepted_rows(parsed: DataFrame, extract: str) -> DataFrame:
     """Typed rows of the accepted lines, in the extract's column order."""
     return rows_where(parsed, accepted=True).select(*EXTRACTS[extract].columns)

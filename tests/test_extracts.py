@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from strata.sources.extracts import delivery_manifest, parse_extract, rejected_lines, accepted_rows
+from strata.sources.extracts import accepted_rows, delivery_manifest, parse_extract, rejected_lines, split_rejects
 
 T = dt.datetime
 
@@ -37,6 +37,8 @@ def test_parse_rules_and_reasons(spark):
     assert got == [("NAS1", dt.date(1990, 2, 28), '"F"'), ("NAS2", None, None)]
     reasons = {r.line_no: r.reason for r in rejected_lines(df).collect()}
     assert reasons == {4: "bad_date", 5: "bad_date", 6: "too_long", 7: "field_count", 8: "field_count"}
+    good, bad = split_rejects(parsed, "erp_cust_az12")
+    assert good.count() == 2 and sorted(r.line_no for r in bad.collect()) == [4, 5, 6, 7, 8]
     older = accepted_rows(parse_extract(df, "erp_cust_az12", "2025-01-06"), "erp_cust_az12").collect()
     assert [r.cid for r in older] == ["OLD"]
 
