@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import profiling
@@ -14,15 +15,20 @@ from strata.streaming.facts import stream_quality_counts_by_order_month_job
 from tests.compare import duckdb_rows
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request, data_root) -> str:
+    return f"{data_root}/{request.param}"
+
+
 def _within(estimate: float, exact: int) -> bool:
     if exact < 100:
         return estimate == exact
     return abs(estimate - exact) <= 0.05 * exact
 
 
-def test_approx_profile_matches_exact_profile(spark, sf001):
-    exact = {(r.table_name, r.column_name): r for r in profiling.profile_raw_columns_job(spark, sf001).collect()}
-    approx = profiling.approx_profile_raw_columns_job(spark, sf001).collect()
+def test_approx_profile_matches_exact_profile(spark, folder):
+    exact = {(r.table_name, r.column_name): r for r in profiling.profile_raw_columns_job(spark, folder).collect()}
+    approx = profiling.approx_profile_raw_columns_job(spark, folder).collect()
     assert len(approx) == len(exact)
     for r in approx:
         e = exact[(r.table_name, r.column_name)]
@@ -46,8 +52,8 @@ def test_profile_matches_duckdb(spark, sf001):
             assert (r.min_length, r.max_length, r.blank_values) == (lo, hi, blanks), (table, column)
 
 
-def test_approx_distinct_customers_within_bounds(spark, sf001):
-    layers = Layers(spark, sf001)
+def test_approx_distinct_customers_within_bounds(spark, folder):
+    layers = Layers(spark, folder)
     star = layers.star
     approx = profiling.approx_distinct_customers_by_country_month(star["fact_sales"], star["dim_customers"])
     fact = star["fact_sales"].join(
@@ -64,8 +70,8 @@ def test_approx_distinct_customers_within_bounds(spark, sf001):
         assert _within(r.approx_customers, r.exact), r
 
 
-def test_heavy_hitters_follow_the_thresholds(spark, sf001):
-    sales = Layers(spark, sf001).cleansed["crm_sales_details"]
+def test_heavy_hitters_follow_the_thresholds(spark, folder):
+    sales = Layers(spark, folder).cleansed["crm_sales_details"]
     got = {r.product: r.approx_lines for r in profiling.approx_heavy_hitter_products(sales).collect()}
     keyed = sales.select(F.upper(F.rtrim("sls_prd_key")).alias("p")).filter(F.col("p").isNotNull())
     n = keyed.count()
@@ -79,8 +85,8 @@ def test_heavy_hitters_follow_the_thresholds(spark, sf001):
         assert abs(lines - exact[product]) <= 0.001 * n
 
 
-def test_quantile_ranks_within_bounds(spark, sf001):
-    star = Layers(spark, sf001).star
+def test_quantile_ranks_within_bounds(spark, folder):
+    star = Layers(spark, folder).star
     got = profiling.approx_sales_quantiles_by_category(star["fact_sales"], star["dim_products"]).collect()
     values = (
         star["fact_sales"]
