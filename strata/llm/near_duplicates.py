@@ -161,3 +161,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near-duplicates."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, columns unchanged.
+
+    Of rows that share a ``doc_id`` one stays; rows without one all stay.
+    """
+    groups = cut_lineage(near_duplicates(docs))
+    copies = groups.where("NOT kept").select("doc_id").distinct()
+    rest = docs.join(broadcast_if_few_rows(copies, FEW_ROWS), "doc_id", "left_anti").select(docs.columns)
+    again = groups.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if again.isEmpty():
+        return rest
+    again = broadcast_if_few_rows(cut_lineage(again), FEW_ROWS)
+    once = rest.join(again, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return rest.join(again, "doc_id", "left_anti").select(docs.columns).unionByName(once)

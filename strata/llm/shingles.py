@@ -67,3 +67,18 @@ def band_keys(minima: np.ndarray, bands: int) -> np.ndarray:
     for column in rows.T:
         keys = (keys ^ (keys >> np.uint64(29))) * _MIX + column
     return ((keys ^ (keys >> np.uint64(32))) * _MIX).view(np.int64)
+
+
+def part_keys(shingles: np.ndarray, starts: np.ndarray, minhash: MinHash, bands: int) -> np.ndarray:
+    """Distinct band keys of the parts of a text that begin at ``starts``; each part holds the next one's start too."""
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    keys = []
+    for band, rows in enumerate(np.split(np.arange(len(minhash.flip)), bands)):
+        key = np.full(len(starts), band + 1, np.uint64)
+        for row in rows:
+            hashed = (short ^ minhash.flip[row]) * minhash.factor[row]
+            least = np.minimum.reduceat(hashed, starts)
+            least[:-1] = np.minimum(least[:-1], hashed[starts[1:]])
+            key = (key ^ (key >> np.uint64(29))) * _MIX + least
+        keys.append((key ^ (key >> np.uint64(32))) * _MIX)
+    return np.unique(np.concatenate(keys)).view(np.int64)
