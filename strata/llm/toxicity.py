@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -109,13 +110,17 @@ class ToxicityModel:
         y = np.array(labels, np.float32)
         if not 0 < y.sum() < len(y):
             return self
-        known: dict[str, list[int]] = {}
-        docs = []
+        known: dict[str, int] = {}
+        flat, docs = array("i"), []
         for text in texts:
             words = (text or "").lower().split()
-            known.update((w, word_buckets(w)) for w in set(words) if w not in known)
-            docs.append(np.array([known[w] for w in words], np.int32).reshape(-1, len(PREFIXES) + 1))
-        self._start_from_counts(docs, y)
+            for word in words:
+                if word not in known:
+                    known[word] = len(known)
+                    flat.extend(word_buckets(word))
+            docs.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
+        of_word = np.frombuffer(flat, np.int32).reshape(-1, len(PREFIXES) + 1)
+        self._start_from_counts(docs, of_word, y)
         weights = [self.table, *self.kernels, self.bias, self.output, self.level]
         past = [np.full(w.shape, 0.1, np.float32) for w in weights]
 
@@ -126,7 +131,7 @@ class ToxicityModel:
         random = np.random.default_rng(1)
         for _ in range(EPOCHS):
             for d in random.permutation(len(docs)):
-                vectors = self.table[docs[d]].sum(axis=1)
+                vectors = self.table[of_word[docs[d]]].sum(axis=1)
                 most, where = self._pooled(vectors)
                 response = np.maximum(most + self.bias, 0)
                 wrong = 1 / (1 + np.exp(-(response @ self.output + self.level[0]))) - y[d]
@@ -146,7 +151,7 @@ class ToxicityModel:
                             word, first = np.unique(at[inside], return_inverse=True)
                             total = np.zeros((len(word), DIMENSIONS), np.float32)
                             np.add.at(total, first, moved)
-                            buckets = docs[d][word]
+                            buckets = of_word[docs[d][word]]
                             for column in range(buckets.shape[1]):
                                 step(0, buckets[:, column], total)
                             self.table[0] = 0
@@ -156,11 +161,11 @@ class ToxicityModel:
         self._rows.clear()
         return self
 
-    def _start_from_counts(self, docs: list[np.ndarray], y: np.ndarray) -> None:
+    def _start_from_counts(self, docs: list[np.ndarray], of_word: np.ndarray, y: np.ndarray) -> None:
         """Set the first dimension to how far a bucket's toxic documents exceed what chance gives."""
         seen, toxic = np.zeros(BUCKETS, np.float32), np.zeros(BUCKETS, np.float32)
-        for buckets, label in zip(docs, y, strict=True):
-            own = np.unique(buckets)
+        for words, label in zip(docs, y, strict=True):
+            own = np.unique(of_word[np.unique(words)])
             seen[own] += 1
             toxic[own] += label
         expected = seen * y.mean()
