@@ -210,6 +210,9 @@ def main_text(html: str | None) -> str:
     """The page's text: its text blocks in order, joined by one space; empty if there are none."""
     if not html:
         return ""
+    cut = html.rfind("<")
+    if cut > html.rfind(">") and (html[cut + 1 : cut + 2].isalpha() or html[cut + 1 : cut + 2] in ("/", "!")):
+        html = html[:cut]  # a tag that the page ends within
     parser = _Blocks()
     parser.feed(html)
     parser.close()

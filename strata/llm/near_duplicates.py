@@ -8,8 +8,8 @@
    estimates the similarity. Pairs that may reach the threshold are confirmed
    on their full shingle sets, until each document has met every other part
    of its group.
-4. A group too large for one task is dealt over several by its bands instead,
-   and the links found there are joined into components.
+4. A group too large for one task is dealt over several by its bands; what that
+   leaves outside the group's largest part then meets the whole group in blocks.
 
 A pair at the threshold shares no band in 5 of a million cases. No step lists
 the pairs of a group.
@@ -17,12 +17,12 @@ the pairs of a group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.common import cut_lineage, read_table
@@ -106,6 +106,42 @@ def _link(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": ids, "b": ids[linked_parts([shingle_set(t) for t in group["text"]])]})
 
 
+def _links_in_large_groups(link: Callable[..., DataFrame], shared: DataFrame, members: DataFrame) -> DataFrame:
+    """``a, b``: each member of a group too large for one task and the smallest id it is linked with.
+
+    Documents that share a band are linked first, a bounded number at a time,
+    which joins nearly all of a group into one part. A link that this missed
+    has at least one end outside the largest part, so the documents outside
+    it then meet the whole group, both in blocks.
+    """
+    load = F.sum("n_shingles").over(Window.partitionBy("key"))
+    near = shared.where(F.col("band") < SPREAD_BANDS).join(members.select("id"), "id").withColumn("load", load)
+    near = near.withColumn("block", F.pmod(F.xxhash64("id", "band"), F.ceil(F.col("load") / GROUP_SHINGLES)))
+    first = cut_lineage(link(near, "key", "block"))
+    parts = connected_components(first).withColumnRenamed("component", "part")
+    parts = cut_lineage(members.join(parts, "id", "left").withColumn("part", F.coalesce("part", "id")))
+
+    sizes = parts.groupBy("component", "part").agg(F.sum("n_shingles").alias("of_part"))
+    largest = sizes.groupBy("component").agg(F.max(F.struct("of_part", "part")).alias("largest"), F.sum("of_part").alias("all"))
+    half = GROUP_SHINGLES / 2
+    largest = largest.select(
+        "component", F.col("largest.part").alias("largest"), F.ceil(F.col("all") / half).cast("int").alias("across"),
+        F.ceil((F.col("all") - F.col("largest.of_part")) / half).cast("int").alias("down"),
+    )
+    rows = parts.join(largest.where("down > 0"), "component")
+
+    def block(count: str) -> Column:
+        return F.pmod(F.xxhash64("id", F.lit(count)), F.col(count)).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    everyone = rows.select("id", "component", block("across").alias("column"), every("down").alias("row"))
+    outside = rows.where("part <> largest").select("id", "component", every("across").alias("column"), block("down").alias("row"))
+    second = link(everyone.unionByName(outside).distinct(), "component", "column", "row")
+    return connected_components(first.unionByName(second)).select(F.col("id").alias("a"), F.col("component").alias("b"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -133,22 +169,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = cut_lineage(keys.join(shared, "key").select("id", "first", "n_shingles", "band", "key"))
     groups = connected_components(shared.select(F.col("id").alias("a"), F.col("first").alias("b")))
 
-    sizes = shared.select("id", "n_shingles").distinct().join(groups, "id")
-    large = cut_lineage(sizes.groupBy("component").agg(F.sum("n_shingles").alias("size")).where(F.col("size") > GROUP_SHINGLES))
-    large = broadcast_if_few_rows(large, FEW_ROWS)
-    whole = groups.join(large, "component", "left_anti")
+    members = cut_lineage(shared.select("id", "n_shingles").distinct().join(groups, "id"))
+    size = F.sum("n_shingles").alias("size")
+    large = cut_lineage(members.groupBy("component").agg(size).where(F.col("size") > GROUP_SHINGLES))
 
-    def link(members: DataFrame, *by: str) -> DataFrame:
-        members = broadcast_if_few_rows(members, FEW_ROWS)
-        return texts.join(members, texts["doc_id"] == members["id"]).groupBy(*by).applyInPandas(_link, "a long, b long")
+    def link(rows: DataFrame, *by: str) -> DataFrame:
+        rows = broadcast_if_few_rows(rows.select("id", *by), FEW_ROWS)
+        return texts.join(rows, texts["doc_id"] == rows["id"]).groupBy(*by).applyInPandas(_link, "a long, b long")
 
-    small_links = link(whole, "component")
-    in_large = shared.where(F.col("band") < SPREAD_BANDS).join(groups.join(large, "component"), "id")
-    load = F.sum("n_shingles").over(Window.partitionBy("key"))
-    in_large = in_large.withColumn("parts", F.ceil(load / GROUP_SHINGLES))
-    in_large = in_large.select("id", "key", F.pmod(F.xxhash64("id", "band"), F.col("parts")).alias("part"))
-    large_links = connected_components(link(in_large, "key", "part")).select(F.col("id").alias("a"), F.col("component").alias("b"))
-    links = small_links.unionByName(large_links).where("a <> b").select(F.col("a").alias("class_id"), F.col("b").alias("linked"))
+    links = link(members.join(broadcast_if_few_rows(large, FEW_ROWS), "component", "left_anti"), "component")
+    if not large.isEmpty():
+        links = links.unionByName(_links_in_large_groups(link, shared, members.join(large, "component")))
+    links = links.where("a <> b").select(F.col("a").alias("class_id"), F.col("b").alias("linked"))
 
     out = prints.select("doc_id", *same).join(broadcast_if_few_rows(copied, FEW_ROWS), same, "left")
     out = out.withColumn("class_id", F.coalesce("class_id", "doc_id"))

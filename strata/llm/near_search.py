@@ -33,7 +33,7 @@ def hadamard(rows: np.ndarray) -> np.ndarray:
     """Fast Walsh-Hadamard transform of each row, scaled to keep lengths; the width is a power of two."""
     width, step = rows.shape[1], 1
     while step < width:
-        pairs = rows.reshape(len(rows), -1, 2, step)
+        pairs = rows.reshape(len(rows), width // (2 * step), 2, step)
         rows = np.stack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]], 2).reshape(len(rows), width)
         step *= 2
     return rows / math.sqrt(width)

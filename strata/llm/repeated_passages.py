@@ -54,11 +54,11 @@ def paragraph_keys(text: str | None, minhash: MinHash) -> np.ndarray:
 
 
 def shared_passages(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
-    """Passages ``(first word, end)`` of one text that the other holds too; both given as word hashes."""
-    if min(len(own), len(other)) < MIN_WORDS:
-        return []
+    """Passages ``(first word, end)`` of one text that the other holds too; both given as hashed shingles."""
     size = MIN_WORDS - SHINGLE_WORDS + 1
-    found = np.isin(rolling(own, SHINGLE_WORDS), rolling(other, SHINGLE_WORDS))
+    if min(len(own), len(other)) < size:
+        return []
+    found = np.isin(own, other)
     counts = np.concatenate([[0], np.cumsum(found)])
     shared = counts[size:] - counts[:-size]
     starts = np.flatnonzero(shared >= SIMILARITY * (2 * size - shared))
@@ -84,7 +84,7 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for doc, first, text, first_text in batch[["doc_id", "first", "text", "first_text"]].itertuples(index=False):
-            own, other = word_hashes(text), word_hashes(first_text)
+            own, other = (rolling(word_hashes(t), SHINGLE_WORDS) for t in (text, first_text))
             for a, b, of, x, y, stays in ((doc, first, text, own, other, False), (first, doc, first_text, other, own, True)):
                 passages = shared_passages(x, y)
                 places = [m.span() for m in _WORD.finditer(of)] if passages else []
