@@ -218,6 +218,8 @@ def main_text(html: str | None) -> str:
     parser.close()
     blocks = [(block, " ".join("".join(block.parts).split())) for block in parser.blocks]
     blocks = [(block, text) for block, text in blocks if text]
+    if not blocks:
+        return ""
     rows = _features([(block.place(), text.count(" ") + 1, block.linked) for block, text in blocks])
     tree = trained_tree()
     return " ".join(text for (_, text), row in zip(blocks, rows.tolist(), strict=True) if _is_text(tree, row))
