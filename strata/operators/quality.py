@@ -111,7 +111,7 @@ def inconsistent_amounts(df: DataFrame, amount: str, qty: str, price: str) -> Da
     """
     a, q, p = F.col(amount), F.col(qty), F.col(price)
     bad = (
-        (a != q * p)
+        (a != q.cast("long") * p)
         | a.isNull()
         | q.isNull()
         | p.isNull()

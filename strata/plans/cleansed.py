@@ -9,6 +9,7 @@ demographics, locations and categories are single projections.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ from strata.operators.columns import null_out_of_range
 from strata.operators.dedup import latest_per_key
 from strata.operators.intervals import validity_intervals
 from strata.operators.keys import key_part, normalize_key
-from strata.sources.tables import read_raw_table
+from strata.plans.storage import TableStore
+from strata.sources.tables import LazyTables, read_raw_table
 
 # Code tables of the source system: marital status, gender and product line.
 MARITAL_STATUS = {"S": "Single", "M": "Married"}
@@ -176,13 +178,14 @@ CLEANERS = {
 }
 
 
-def cleanse_all(raw: dict[str, DataFrame], load_time: dt.datetime | None = None) -> dict[str, DataFrame]:
-    """All six cleansed tables from the six raw tables, with one load time."""
-    return {name: CLEANERS[name](raw[name], load_time) for name in CLEANSED_TABLES}
+def cleanse_all(raw: Mapping[str, DataFrame], load_time: dt.datetime | None = None) -> Mapping[str, DataFrame]:
+    """All six cleansed tables from the six raw tables, with one load time; each is planned when used."""
+    return LazyTables(CLEANSED_TABLES, lambda name: CLEANERS[name](raw[name], load_time))
 
 
 def _cleansed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return CLEANERS[name](read_raw_table(spark, tables_dir, name))
+    """Write one cleansed table of a fresh warehouse and return it as stored."""
+    return TableStore(spark).stored("cleansed", name, CLEANERS[name](read_raw_table(spark, tables_dir, name)))
 
 
 def clean_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:

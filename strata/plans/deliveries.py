@@ -2,10 +2,11 @@
 
 Each delivery is a full snapshot, but a customer missing from a later one
 is kept: the table holds, per customer id, the row of the latest delivery
-that contained it. Deliveries are applied in date order; the dates already
-applied are recorded, so a restart continues where it stopped. Applying a
-delivery twice gives the same table, so a stop between the table write
-and the record is harmless.
+that contained it. Deliveries are applied in date order. The files already
+applied are recorded, so a restart continues where it stopped and a chunk
+that arrives late is still merged into its delivery. Applying a delivery
+twice gives the same table, so a stop between the table write and the record
+is harmless.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from strata.sources.extracts import accepted_rows, delivered_files, parse_extrac
 
 CUSTOMER_EXTRACT = "crm_cust_info"
 MERGED_TABLE = "customers_by_delivery"
-APPLIED_TABLE = "customer_deliveries_applied"
+APPLIED_TABLE = "customer_files_applied"
 MERGED_COLUMNS = [
     "cst_id",
     "cst_key",
@@ -45,33 +46,36 @@ def cleansed_delivery(lines: DataFrame, delivery_date) -> DataFrame:
 
 
 def merge_delivery(current: DataFrame | None, delivery: DataFrame) -> DataFrame:
-    """Per customer id, keep the row of the latest delivery; ties are broken by the row values."""
+    """Per customer id, keep the row of the latest delivery, in it the one created last; ties go by the row values."""
     both = delivery if current is None else current.unionByName(delivery)
     others = [c for c in MERGED_COLUMNS if c not in ("cst_id", "delivery_date")]
     return latest_per_key(
-        both, ["cst_id"], [F.col("delivery_date").desc()], [F.col(c).asc_nulls_last() for c in others]
+        both,
+        ["cst_id"],
+        [F.col("delivery_date").desc(), F.col("cst_create_date").desc_nulls_last()],
+        [F.col(c).asc_nulls_last() for c in others],
     ).select(*MERGED_COLUMNS)
 
 
-def delivery_dates(lines: DataFrame) -> list:
-    """Delivery dates of the customer extract, oldest first (one small row per file)."""
+def files_to_apply(store: TableStore, lines: DataFrame) -> DataFrame:
+    """``file_name, delivery_date`` of the customer files not merged yet."""
     files = delivered_files(lines.filter(F.col("file_name").startswith(f"{CUSTOMER_EXTRACT}/")))
-    rows = files.filter(F.col("delivery_date").isNotNull()).select("delivery_date").distinct().collect()
-    return sorted(r["delivery_date"] for r in rows)
+    files = files.filter(F.col("delivery_date").isNotNull()).select("file_name", "delivery_date").distinct()
+    if store.has_appended("state", APPLIED_TABLE):
+        files = files.join(store.read_appended("state", APPLIED_TABLE), "file_name", "left_anti")
+    return files
 
 
 def upsert_customers_from_deliveries(store: TableStore, lines: DataFrame) -> DataFrame:
-    """Apply every customer delivery not yet applied, in date order; return the table."""
+    """Apply every delivery with customer files not yet applied, in date order; return the table."""
     store.ensure_layers()
-    applied = set()
-    if store.has_appended("state", APPLIED_TABLE):
-        applied = {r["delivery_date"] for r in store.read_appended("state", APPLIED_TABLE).collect()}
-    for day in delivery_dates(lines):
-        if day in applied:
-            continue
+    days = files_to_apply(store, lines).select("delivery_date").distinct().collect()
+    for day in sorted(r["delivery_date"] for r in days):
+        files = files_to_apply(store, lines).filter(F.col("delivery_date") == F.lit(day)).select("file_name")
+        files = store.spark.createDataFrame(files.collect(), "file_name string")  # as they are before the merge
         current = store.read("cleansed", MERGED_TABLE) if store.exists("cleansed", MERGED_TABLE) else None
         store.replace("cleansed", MERGED_TABLE, merge_delivery(current, cleansed_delivery(lines, day)))
-        store.append("state", APPLIED_TABLE, store.spark.createDataFrame([(day,)], "delivery_date date"))
+        store.append("state", APPLIED_TABLE, files)
     return store.read("cleansed", MERGED_TABLE)
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.sources.extracts import accepted_rows, delivery_manifest, parse_extract, rejected_lines
+from strata.plans.storage import TableStore
+from strata.sources.extracts import delivery_manifest, parse_extract, rejected_lines, split_rejects
 from strata.sources.tables import read_table
 
 LINES_TABLE = "extract_lines"
@@ -16,8 +17,10 @@ def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parsed_extract(spark: SparkSession, tables_dir: str, extract: str, delivery_date=None) -> DataFrame:
-    """Accepted typed rows of the chosen delivery of one extract."""
-    return accepted_rows(parse_extract(read_lines(spark, tables_dir), extract, delivery_date), extract)
+    """Accepted typed rows of the chosen delivery of one extract; its rejected lines are kept in a quarantine table."""
+    accepted, rejected = split_rejects(parse_extract(read_lines(spark, tables_dir), extract, delivery_date), extract)
+    TableStore(spark).replace("quality", f"{extract}_rejects", rejected)
+    return accepted
 
 
 def parse_customer_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +55,7 @@ def parse_category_extract_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def quarantine_extract_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rejected data line of the latest delivery of each extract, with its reason."""
-    return rejected_lines(read_lines(spark, tables_dir))
+    return TableStore(spark).stored("quality", "extract_rejects", rejected_lines(read_lines(spark, tables_dir)))
 
 
 def delivery_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:

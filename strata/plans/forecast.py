@@ -1,14 +1,11 @@
 """Sales forecast per product category from the monthly sales history.
 
-Method: the level is the mean of a category's trailing ``level_months``
-monthly totals; a least-squares trend over the trailing ``history_months``
-(Spark's ``regr_slope`` aggregate) can be added, damped by
-``trend_damping`` and projected from the middle of the level window.
-Months without sales inside the window count as zero; back-dated lines
-years before the main history fall outside it.
-
-On held-out months of the test tables the trailing level beat both the
-last month's value and any added trend, so the trend is off by default.
+Method: the level is a weighted mean of all of a category's monthly totals,
+where a month weighs half as much as one ``half_life`` months later. A
+least-squares trend over the whole history (Spark's ``regr_slope`` aggregate)
+can be added, damped by ``trend_damping``. Months without sales count as zero,
+up to the last month in which any category sold, so a category that stopped
+selling fades out and all forecasts start in the same month.
 """
 
 from __future__ import annotations
@@ -21,8 +18,7 @@ from strata.operators.joins import broadcast_if_small
 from strata.plans.layers import Layers
 
 DEFAULT_HORIZON = 3
-DEFAULT_HISTORY_MONTHS = 36
-DEFAULT_LEVEL_MONTHS = 12
+DEFAULT_HALF_LIFE = 6.0  # months
 
 
 def _month_index(d):
@@ -45,35 +41,34 @@ def forecast_monthly_revenue(
     fact: DataFrame,
     dim_products: DataFrame,
     horizon: int = DEFAULT_HORIZON,
-    history_months: int = DEFAULT_HISTORY_MONTHS,
-    level_months: int = DEFAULT_LEVEL_MONTHS,
+    half_life: float = DEFAULT_HALF_LIFE,
     trend_damping: float = 0.0,
 ) -> DataFrame:
     """Forecast sales of the next ``horizon`` months per product category.
 
     Columns: product_category, forecast_month, forecast_sales (never
-    negative), trend_per_month (the fitted slope), fitted_months (months in
-    the fit window). Every step is a grouped aggregate over one row per
+    negative), trend_per_month (the fitted slope), fitted_months (months from
+    the category's first sale on). Every step is a grouped aggregate over one row per
     category and month.
     """
     monthly = monthly_sales_by_category(fact, dim_products).withColumn("t", _month_index(F.col("order_month")))
-    last = F.max("t").over(Window.partitionBy("product_category"))
-    window = monthly.withColumn("_last", last).filter(F.col("t") > F.col("_last") - history_months)
-    span = window.groupBy("product_category").agg(F.min("t").alias("_first"), F.max("t").alias("_last"))
+    # One row per category: the last month of all of them.
+    span = monthly.groupBy("product_category").agg(F.min("t").alias("_first"), F.max("t").alias("_last"))
+    span = span.withColumn("_last", F.max("_last").over(Window.partitionBy(F.lit(1))))
     grid = span.select("product_category", "_last", F.explode(F.sequence("_first", "_last")).alias("t"))
-    filled = grid.join(window.select("product_category", "t", "sales"), ["product_category", "t"], "left").select(
+    filled = grid.join(monthly.select("product_category", "t", "sales"), ["product_category", "t"], "left").select(
         "product_category", "t", "_last", F.coalesce("sales", F.lit(0)).cast("double").alias("sales")
     )
-    recent = F.col("t") > F.col("_last") - level_months
+    weight = F.pow(F.lit(0.5), (F.col("_last") - F.col("t")) / F.lit(half_life))
     fit = filled.groupBy("product_category").agg(
         F.coalesce(F.regr_slope("sales", "t"), F.lit(0.0)).alias("slope"),
-        F.avg(F.when(recent, F.col("sales"))).alias("level"),
+        (F.sum(weight * F.col("sales")) / F.sum(weight)).alias("level"),
         F.max("t").alias("last_t"),
         F.count(F.lit(1)).cast("long").alias("fitted_months"),
     )
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     t = F.col("last_t") + F.col("step")
-    distance = F.col("step") + F.lit((min(level_months, history_months) - 1) / 2)
+    distance = F.col("step") + F.lit(half_life / 2)
     value = F.col("level") + F.lit(trend_damping) * F.col("slope") * distance
     month = F.make_date((t / 12).cast("int"), (t % 12 + 1).cast("int"), F.lit(1))
     return ahead.select(

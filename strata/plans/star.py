@@ -19,6 +19,7 @@ from strata.operators.columns import fill_defaults, resolve_attribute
 from strata.operators.joins import broadcast_if_small
 from strata.operators.keys import surrogate_key
 from strata.plans.cleansed import UNKNOWN, cleanse_all
+from strata.plans.storage import TableStore
 from strata.sources.tables import read_raw_tables
 
 MODES = ("repaired", "as_written")
@@ -218,16 +219,25 @@ def star_from_folder(spark: SparkSession, tables_dir: str, mode: str = "repaired
     return build_star(cleansed, mode, checkpointed)
 
 
+def _published(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Write star tables of a fresh warehouse, register them under their names and return the last."""
+    store = TableStore(spark)
+    for name, df in tables.items():
+        out = store.stored("star", name, df)
+        out.createOrReplaceTempView(name)
+    return out
+
+
 def dim_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customer dimension from the raw tables in ``tables_dir``."""
+    """Publish the customer dimension of the raw tables in ``tables_dir``."""
     c = cleanse_all(read_raw_tables(spark, tables_dir))
-    return dim_customers(c["crm_cust_info"], c["erp_cust_az12"], c["erp_loc_a101"])
+    return _published(spark, {"dim_customers": dim_customers(c["crm_cust_info"], c["erp_cust_az12"], c["erp_loc_a101"])})
 
 
 def dim_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Product dimension from the raw tables in ``tables_dir``."""
+    """Publish the product dimension of the raw tables in ``tables_dir``."""
     c = cleanse_all(read_raw_tables(spark, tables_dir))
-    return dim_products(c["crm_prd_info"], c["erp_px_cat_g1v2"])
+    return _published(spark, {"dim_products": dim_products(c["crm_prd_info"], c["erp_px_cat_g1v2"])})
 
 
 def dim_products_as_written_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,8 +247,8 @@ def dim_products_as_written_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def fact_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sales fact with surrogate keys, from the raw tables in ``tables_dir``."""
-    return star_from_folder(spark, tables_dir)["fact_sales"]
+    """Publish the sales fact of the raw tables in ``tables_dir``, with the dimensions its keys refer to."""
+    return _published(spark, star_from_folder(spark, tables_dir))
 
 
 def fact_sales_as_written_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ be on HDFS, an object store or a local disk.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,9 +26,12 @@ def default_root(spark: SparkSession) -> str:
     """A fresh folder under the session's checkpoint directory.
 
     The checkpoint directory is the cluster's shared scratch area; when the
-    session names none, a local temporary folder is used (tests only).
+    session names none, a session on one machine gets a temporary folder; on
+    a cluster, whose machines would not see it, this is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares, or give a root")
     if not base:
         import tempfile
 
@@ -106,6 +110,11 @@ class TableStore:
         writer.parquet(f"{self.table_path(layer, table)}/v={number}")
         return int(observation.get["rows"])
 
+    def stored(self, layer: str, table: str, df: DataFrame) -> DataFrame:
+        """Replace the table's contents by ``df`` and return what is stored."""
+        self.replace(layer, table, df)
+        return self.read(layer, table)
+
     def append(self, layer: str, table: str, df: DataFrame) -> None:
         """Append rows to an append-only table (one folder, never rewritten)."""
         df.write.mode("append").parquet(f"{self.table_path(layer, table)}/log")

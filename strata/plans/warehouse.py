@@ -22,7 +22,7 @@ from strata.plans.cleansed import CLEANERS, CLEANSED_TABLES
 from strata.plans.layers import Layers
 from strata.plans.star import MODES, dim_customers, dim_products, fact_sales, fact_sales_as_written
 from strata.plans.storage import TableStore
-from strata.sources.extracts import parse_all, typed_rows
+from strata.sources.extracts import chosen_files, parse_all, typed_rows
 from strata.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from strata.plans.extracts import read_lines
 from strata.sources.tables import read_raw_tables
@@ -69,7 +69,7 @@ class Audit:
         try:
             rows, rejected, status = load()
         except Exception as exc:
-            self.record(layer, table, started, time.monotonic() - clock, 0, 0, "failed", str(exc)[:1000])
+            self.record(layer, table, started, time.monotonic() - clock, 0, 0, "failed", str(exc))
             raise
         error = None if status == "loaded" else f"{rejected} rejected lines exceed the error limit"
         kept = rows if status == "loaded" else 0
@@ -91,12 +91,13 @@ def load_raw_layer(
     delivery_date: object | None = None,
     max_errors: int = DEFAULT_MAX_ERRORS,
     audit: Audit | None = None,
+    max_error_share: float = 0.0,
 ) -> DataFrame:
     """Load the chosen delivery of every extract into its raw table.
 
     Rejected lines go to ``quality.extract_rejects`` with file and line
-    number. An extract with more than ``max_errors`` rejected lines is not
-    loaded: its raw table keeps its previous contents and the summary says
+    number. An extract with more than ``max_errors`` rejected lines, and more
+    than ``max_error_share`` of its lines, is not loaded: its raw table keeps its previous contents and the summary says
     ``failed``. Returns one summary row per extract.
     """
     store.ensure_layers()
@@ -114,23 +115,28 @@ def load_raw_layer(
             r["extract"]: r
             for r in parsed.groupBy("extract")
             .agg(
-                F.max("delivery_date").alias("delivery_date"),
-                F.count_distinct("file_name").alias("files"),
                 F.count(F.lit(1)).alias("data_lines"),
                 F.count_if(F.col("reason").isNotNull()).alias("rejected"),
             )
             .collect()
         }
+        # From the files, not their lines: a file may hold a header only.
+        files = chosen_files(lines, list(RAW_TABLES), delivery_date).groupBy("extract")
+        delivered = {
+            r["extract"]: r
+            for r in files.agg(F.max("delivery_date").alias("delivery_date"), F.count(F.lit(1)).alias("files")).collect()
+        }
         summary = []
         for extract in RAW_TABLES:
-            info = stats.get(extract)
-            data_lines = int(info["data_lines"]) if info else 0
-            rejected = int(info["rejected"]) if info else 0
+            info, counted = delivered.get(extract), stats.get(extract)
+            data_lines = int(counted["data_lines"]) if counted else 0
+            rejected = int(counted["rejected"]) if counted else 0
+            limit = max(max_errors, max_error_share * data_lines)
 
-            def load(extract=extract, rejected=rejected, info=info):
+            def load(extract=extract, rejected=rejected, info=info, limit=limit):
                 if info is None:
                     raise LoadFailed(f"no delivery of {extract} was found")
-                if rejected > max_errors:
+                if rejected > limit:
                     return 0, rejected, "failed"
                 return store.replace("raw", extract, typed_rows(parsed, extract)), rejected, "loaded"
 
@@ -293,6 +299,7 @@ def refresh_warehouse(
     mode: str = "repaired",
     as_of: dt.datetime | None = None,
     run_id: str | None = None,
+    max_error_share: float = 0.0,
 ) -> DataFrame:
     """Raw load, cleansing, star schema and checks from delivered lines.
 
@@ -303,10 +310,11 @@ def refresh_warehouse(
     """
     create_tables(store)
     audit = Audit(store, run_id)
-    raw = load_raw_layer(store, lines, delivery_date, max_errors, audit).collect()
+    raw = load_raw_layer(store, lines, delivery_date, max_errors, audit, max_error_share).collect()
     cleansed = load_cleansed_layer(store, None, load_time, audit).collect()
     star = publish_star_schema(store, mode, audit).collect()
-    run_stored_checks(store, mode, as_of)
+    audit.timed("quality", "check_summary", lambda: (run_stored_checks(store, mode, as_of).count(), 0, "loaded"))
+    audit.flush()
     rows = [
         ("raw", r["extract"], r["rows_loaded"] if r["status"] == "loaded" else store.read("raw", r["extract"]).count())
         for r in raw
@@ -378,10 +386,10 @@ def refresh_warehouse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_audit_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The audit log after one whole-warehouse run from delivered lines."""
+    """Loads of raw and cleansed tables in the audit log after one whole-warehouse run from delivered lines."""
     store = TableStore(spark)
     refresh_warehouse(store, _lines(spark, tables_dir))
-    return store.read_appended("audit", "load_audit_log")
+    return store.read_appended("audit", "load_audit_log").filter(F.col("layer").isin("raw", "cleansed"))
 
 
 def run_quality_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from strata.operators.joins import broadcast_if_few_rows
 from strata.sources.schemas import EXTRACTS, ExtractSpec, FieldSpec
 
-_INT_PATTERN = r"^-?[0-9]+$"
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INT_PATTERN = r"^-?[0-9]+\z"
+_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _FILE_LIST_ROWS = 1_000_000  # largest file list we broadcast
 
 

@@ -84,7 +84,7 @@ def quality_counts(sales: DataFrame) -> DataFrame:
     a, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     date_bad = F.coalesce((order > ship) | (order > due), F.lit(False))
     amount_bad = F.coalesce(
-        (a != q * p) | a.isNull() | q.isNull() | p.isNull() | (a <= 0) | (q <= 0) | (p <= 0), F.lit(False)
+        (a != q.cast("long") * p) | a.isNull() | q.isNull() | p.isNull() | (a <= 0) | (q <= 0) | (p <= 0), F.lit(False)
     )
     return c.groupBy(month_start("sls_order_dt").alias("order_month")).agg(
         F.count(F.lit(1)).cast("long").alias("order_lines"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.operators.joins import broadcast_if_small
 from strata.plans.storage import TableStore
 from strata.sources.extracts import delivery_date_of, parse_lines, rows_where
-from strata.sources.schemas import EXTRACTS
+from strata.sources.schemas import EXTRACTS, RAW_SCHEMAS
 from strata.streaming.sources import LINES_SCHEMA, stream_table
 
 SALES = "crm_sales_details"
@@ -43,7 +43,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def _read_batches(store: TableStore, path: str, schema: str) -> DataFrame:
     if store.path_exists(path):
-        return store.spark.read.parquet(path)
+        return store.spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
     return store.spark.createDataFrame([], schema + ", batch_id bigint")
 
 
@@ -91,8 +91,9 @@ def start_sales_extract_ingest(
 
 def ingested_sales_lines(store: TableStore) -> DataFrame:
     """All ingested sales lines so far, without the batch column."""
-    cols = ["file_name", "delivery_date", "line_no", *EXTRACTS[SALES].columns]
-    return store.spark.read.parquet(_batch_path(store, "raw", HISTORY)).select(*cols)
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMAS[SALES])
+    schema = f"file_name string, delivery_date date, line_no bigint, {fields}"
+    return _read_batches(store, _batch_path(store, "raw", HISTORY), schema).drop("batch_id")
 
 
 def stream_sales_extract_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:

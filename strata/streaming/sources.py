@@ -24,10 +24,11 @@ def stream_table(
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder``.
 
-    Files named ``<name>.parquet`` or ``<name>*.parquet`` are picked up as
-    they appear; each file is read once, tracked in the query checkpoint.
+    A table is a file ``<name>.parquet``, a folder of that name holding part
+    files, or several ``<name>*.parquet``. New files are picked up as they
+    appear; each is read once, tracked in the query checkpoint.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")

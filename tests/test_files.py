@@ -24,22 +24,22 @@ def test_csv_round_trip(spark):
         root,
         "crm_prd_info/2025-01-20/chunk-00000.csv",
         "id,key,name,cost,line,start,end\r\n"
-        "1,CO-RF-FR-R92B-58,HL Road Frame,,R ,2003-07-01,\r\n"
-        "2,CO-RF-FR-R92R-58, HL Road Frame ,12,R ,2003-07-01,2011-12-28\r\n"
-        "3,BAD,row,x,R,2003-07-01,\r\n"
-        "4,CO-X,too,1,R,2003-07-01",
+        "1,ZZ-QQ-TEAPOT-1,Blue Teapot,,Q ,2021-04-05,\r\n"
+        "2,ZZ-QQ-TEAPOT-2, Blue Teapot ,12,Q ,2021-04-05,2022-06-07\r\n"
+        "3,BAD,row,x,Q,2021-04-05,\r\n"
+        "4,ZZ-X,too,1,Q,2021-04-05",
     )
-    _write(root, "erp_loc_a101/2025-01-20/chunk-00000.csv", "CID;CNTRY\nAW-00011000,Australia\nAW-00011001,\n")
+    _write(root, "erp_loc_a101/2025-01-20/chunk-00000.csv", "CID;CNTRY\nKC-90000001,Freedonia\nKC-90000002,\n")
     lines = land_extract_files(spark, root)
     got = {(r.file_name, r.line_no): r.line for r in lines.collect()}
-    assert got[("crm_prd_info/2025-01-20/chunk-00000.csv", 5)] == "4,CO-X,too,1,R,2003-07-01"
+    assert got[("crm_prd_info/2025-01-20/chunk-00000.csv", 5)] == "4,ZZ-X,too,1,Q,2021-04-05"
     assert len([k for k in got if k[0].startswith("erp_loc_a101")]) == 3
     products = accepted_rows(parse_extract(lines, "crm_prd_info"), "crm_prd_info").collect()
     assert sorted(r.prd_id for r in products) == [1, 2]
     second = [r for r in products if r.prd_id == 2][0]
-    assert second.prd_name == " HL Road Frame " and second.prd_end_dt == dt.date(2011, 12, 28)
+    assert second.prd_name == " Blue Teapot " and second.prd_end_dt == dt.date(2022, 6, 7)
     assert [r.prd_cost for r in products if r.prd_id == 1] == [None]
     reasons = {(r.extract, r.line_no): r.reason for r in rejected_lines(lines).collect()}
     assert reasons == {("crm_prd_info", 4): "bad_integer", ("crm_prd_info", 5): "field_count"}
     locations = accepted_rows(parse_extract(lines, "erp_loc_a101"), "erp_loc_a101").collect()
-    assert sorted((r.cid, r.cntry) for r in locations) == [("AW-00011000", "Australia"), ("AW-00011001", None)]
+    assert sorted((r.cid, r.cntry) for r in locations) == [("KC-90000001", "Freedonia"), ("KC-90000002", None)]

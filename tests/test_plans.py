@@ -6,22 +6,19 @@ import pytest
 
 from strata.plans import checks, cleansed, extracts, profiling, reports, star
 
+from strata.plans.cleansed import cleanse_all
+from strata.sources.tables import read_raw_tables
+
 
 def physical(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize(
-    "job",
-    [
-        cleansed.clean_sales_job,
-        cleansed.clean_demographics_job,
-        cleansed.clean_locations_job,
-        cleansed.clean_categories_job,
-    ],
+    "table", ["crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"]
 )
-def test_projection_cleansers_do_not_shuffle(spark, sf0001, job):
-    plan = physical(job(spark, sf0001))
+def test_projection_cleansers_do_not_shuffle(spark, sf0001, table):
+    plan = physical(cleanse_all(read_raw_tables(spark, sf0001))[table])
     assert "Exchange" not in plan
 
 
@@ -45,12 +42,13 @@ def test_no_python_evaluation(spark, sf0001, job):
 
 
 def test_customer_dedup_limits_before_the_shuffle(spark, sf0001):
-    plan = physical(cleansed.clean_customers_job(spark, sf0001))
+    plan = physical(cleanse_all(read_raw_tables(spark, sf0001))["crm_cust_info"])
     assert "WindowGroupLimit" in plan
 
 
 def test_dense_keys_range_partition_full_rows(spark, sf0001):
-    df = star.dim_customers_job(spark, sf0001)
+    c = cleanse_all(read_raw_tables(spark, sf0001))
+    df = star.dim_customers(c["crm_cust_info"], c["erp_cust_az12"], c["erp_loc_a101"])
     text = df._jdf.queryExecution().optimizedPlan().toString()
     assert "RepartitionByExpression" not in text
     plan = physical(df)
