@@ -236,49 +236,22 @@ def standard_checks(
     }
 
 
-def _status(kind: str, rows: object) -> object:
-    return F.when(F.lit(kind) == "listing", F.lit("info")).when(rows == 0, F.lit("pass")).otherwise(F.lit("fail"))
+SUMMARY_SCHEMA = "check_name string, kind string, rows bigint, status string"
 
 
 def run_quality_suite(
-    layers: Layers, mode: str = "repaired", as_of: dt.datetime | None = None
+    layers: Layers, write: Callable[[str, DataFrame], int], mode: str = "repaired", as_of: dt.datetime | None = None
 ) -> DataFrame:
     """One summary row per standard check: check_name, kind, rows, status.
 
-    All nineteen counts run as one Spark job (a union of global counts), so
-    shared inputs are scanned by one job rather than nineteen.
+    ``write(name, rows)`` stores what a check returns and gives its number of
+    rows, so each check runs once. Checks that pass store an empty table.
     """
-    parts = []
+    summary = []
     for name, (kind, build) in standard_checks(layers, mode, as_of).items():
-        rows = F.count(F.lit(1)).cast("long")
-        parts.append(
-            build()
-            .agg(rows.alias("rows"))
-            .select(
-                F.lit(name).alias("check_name"),
-                F.lit(kind).alias("kind"),
-                "rows",
-                _status(kind, F.col("rows")).alias("status"),
-            )
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def keep_failing_checks(
-    layers: Layers,
-    summary: DataFrame,
-    write: Callable[[str, DataFrame], None],
-    mode: str = "repaired",
-    as_of: dt.datetime | None = None,
-) -> None:
-    """Hand the offending rows of every failing check to ``write(name, rows)``."""
-    failing = {r["check_name"] for r in summary.filter(F.col("status") == "fail").select("check_name").collect()}
-    for name, (_kind, build) in standard_checks(layers, mode, as_of).items():
-        if name in failing:
-            write(name, build())
+        rows = write(name, build())
+        summary.append((name, kind, rows, "info" if kind == "listing" else "fail" if rows else "pass"))
+    return layers.spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
 # ---- jobs over a folder of raw tables -------------------------------------------

@@ -9,7 +9,8 @@ product version and carries natural keys.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,10 @@ from strata.operators.joins import broadcast_if_small
 from strata.operators.keys import surrogate_key
 from strata.plans.cleansed import UNKNOWN, cleanse_all
 from strata.plans.storage import TableStore
-from strata.sources.tables import read_raw_tables
+from strata.sources.tables import LazyTables, read_raw_tables
 
 MODES = ("repaired", "as_written")
+STAR_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
 # Broadcast bounds (estimated bytes): the category extract has a fixed size;
 # the latest-version product lookup grows with the product count.
@@ -182,62 +184,52 @@ def fact_sales_as_written(sales: DataFrame, products: DataFrame, customers: Data
 
 
 def build_star(
-    cleansed: dict[str, DataFrame],
+    cleansed: Mapping[str, DataFrame],
     mode: str = "repaired",
-    materialize: Callable[[DataFrame], DataFrame] | None = None,
-) -> dict[str, DataFrame]:
-    """The three star tables from the six cleansed tables.
+    keep: Callable[[str, DataFrame], DataFrame] | None = None,
+) -> Mapping[str, DataFrame]:
+    """The three star tables from the six cleansed tables, each built when first asked for.
 
-    ``materialize`` (for instance :func:`checkpointed`) is applied to both
-    dimensions before the fact is built on them, so the fact and anything
-    else reading the dimensions share one computed set of surrogate keys.
+    ``keep(name, rows)`` stores a dimension and returns it as stored, before
+    the fact is built on it. Everything that reads it then shares one set of
+    surrogate keys, and joins are planned by its stored size.
     """
     _check_mode(mode)
-    customers = dim_customers(cleansed["crm_cust_info"], cleansed["erp_cust_az12"], cleansed["erp_loc_a101"])
-    products = dim_products(cleansed["crm_prd_info"], cleansed["erp_px_cat_g1v2"], mode)
-    if materialize is not None:
-        customers, products = materialize(customers), materialize(products)
-    build_fact = fact_sales if mode == "repaired" else fact_sales_as_written
-    fact = build_fact(cleansed["crm_sales_details"], products, customers)
-    return {"dim_customers": customers, "dim_products": products, "fact_sales": fact}
 
+    def build(name: str) -> DataFrame:
+        if name == "fact_sales":
+            build_fact = fact_sales if mode == "repaired" else fact_sales_as_written
+            return build_fact(cleansed["crm_sales_details"], star["dim_products"], star["dim_customers"])
+        if name == "dim_customers":
+            out = dim_customers(cleansed["crm_cust_info"], cleansed["erp_cust_az12"], cleansed["erp_loc_a101"])
+        else:
+            out = dim_products(cleansed["crm_prd_info"], cleansed["erp_px_cat_g1v2"], mode)
+        return out if keep is None else keep(name, out)
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the session's checkpoint directory and read back.
+    star = LazyTables(STAR_TABLES, build)
+    return star
 
-    Cuts the lineage so later plans read the stored rows instead of
-    recomputing them; without a checkpoint directory ``df`` is returned as is.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        return df
-    return df.checkpoint(eager=True)
-
-
-def star_from_folder(spark: SparkSession, tables_dir: str, mode: str = "repaired") -> dict[str, DataFrame]:
-    """Cleansed and star tables built from the raw tables of a folder; dimensions checkpointed."""
-    cleansed = cleanse_all(read_raw_tables(spark, tables_dir))
-    return build_star(cleansed, mode, checkpointed)
 
-
-def _published(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Write star tables of a fresh warehouse, register them under their names and return the last."""
+def _published(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Publish one star table of a folder's raw tables, with those it is built on, and return it as stored."""
     store = TableStore(spark)
-    for name, df in tables.items():
-        out = store.stored("star", name, df)
-        out.createOrReplaceTempView(name)
+    keep = partial(store.stored, "star")
+    with store.together("star"):
+        out = build_star(cleanse_all(read_raw_tables(spark, tables_dir)), "repaired", keep)[name]
+        if name == "fact_sales":
+            out = keep(name, out)
+    store.name_in_catalog("star", STAR_TABLES if name == "fact_sales" else (name,))
     return out
 
 
 def dim_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the customer dimension of the raw tables in ``tables_dir``."""
-    c = cleanse_all(read_raw_tables(spark, tables_dir))
-    return _published(spark, {"dim_customers": dim_customers(c["crm_cust_info"], c["erp_cust_az12"], c["erp_loc_a101"])})
+    return _published(spark, tables_dir, "dim_customers")
 
 
 def dim_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the product dimension of the raw tables in ``tables_dir``."""
-    c = cleanse_all(read_raw_tables(spark, tables_dir))
-    return _published(spark, {"dim_products": dim_products(c["crm_prd_info"], c["erp_px_cat_g1v2"])})
+    return _published(spark, tables_dir, "dim_products")
 
 
 def dim_products_as_written_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,9 +240,10 @@ def dim_products_as_written_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def fact_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the sales fact of the raw tables in ``tables_dir``, with the dimensions its keys refer to."""
-    return _published(spark, star_from_folder(spark, tables_dir))
+    return _published(spark, tables_dir, "fact_sales")
 
 
 def fact_sales_as_written_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales fact as the source view defines it."""
-    return star_from_folder(spark, tables_dir, "as_written")["fact_sales"]
+    cleansed = cleanse_all(read_raw_tables(spark, tables_dir))
+    return build_star(cleansed, "as_written", partial(TableStore(spark).stored, "star"))["fact_sales"]

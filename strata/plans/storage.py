@@ -7,6 +7,10 @@ committed version, so a load that fails or is stopped half way leaves the
 previous contents visible, and a rerun simply writes the next version.
 Earlier versions stay as history; nothing is deleted.
 
+Tables that belong together are replaced within :meth:`TableStore.together`.
+Their layer then keeps releases, small tables that say which version of each
+table is current, and one new release switches all of them at once.
+
 All file-system calls go through Hadoop's ``FileSystem``, so the root may
 be on HDFS, an object store or a local disk.
 """
@@ -15,11 +19,14 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 LAYERS = ("raw", "cleansed", "star", "quality", "audit", "state")
+RELEASES = "releases"  # per layer, the table of its current versions
 
 
 def default_root(spark: SparkSession) -> str:
@@ -49,6 +56,7 @@ class TableStore:
         self._jvm = jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(self._conf)
+        self._pending: dict[str, dict[str, int]] = {}
 
     # -- paths ---------------------------------------------------------------
     def table_path(self, layer: str, table: str) -> str:
@@ -70,10 +78,47 @@ class TableStore:
                 out.append((number, committed))
         return sorted(out)
 
-    def current_version(self, layer: str, table: str) -> int | None:
+    def _committed(self, layer: str, table: str) -> int | None:
         committed = [n for n, ok in self._versions(layer, table) if ok]
         return committed[-1] if committed else None
 
+    def _released(self, layer: str) -> dict[str, int] | None:
+        """Current version of every table of a layer that keeps releases, else None."""
+        number = self._committed(layer, RELEASES)
+        if number is None:
+            return None
+        release = self.spark.read.parquet(f"{self.table_path(layer, RELEASES)}/v={number}")
+        return {r["table_name"]: r["version"] for r in release.collect()}
+
+    def _release(self, layer: str, versions: dict[str, int]) -> None:
+        release = self.spark.createDataFrame(list(versions.items()), "table_name string, version bigint")
+        self._write(layer, RELEASES, release.coalesce(1))
+
+    def current_version(self, layer: str, table: str) -> int | None:
+        if table in self._pending.get(layer, {}):
+            return self._pending[layer][table]
+        released = self._released(layer)
+        return self._committed(layer, table) if released is None else released.get(table)
+
+    @contextmanager
+    def together(self, layer: str) -> Iterator[None]:
+        """Tables of ``layer`` replaced within the block become current at once when it ends.
+
+        Until then only this store reads them. If the block fails or is
+        stopped, every table keeps its previous contents.
+        """
+        if self._released(layer) is None:
+            folder = self._path(f"{self.root}/{layer}")
+            tables = [s.getPath().getName() for s in self._fs.listStatus(folder)] if self._fs.exists(folder) else []
+            found = {table: self._committed(layer, table) for table in tables}
+            self._release(layer, {table: version for table, version in found.items() if version is not None})
+        self._pending[layer] = {}
+        try:
+            yield
+            self._release(layer, {**self._released(layer), **self._pending[layer]})
+        finally:
+            del self._pending[layer]
+
     def exists(self, layer: str, table: str) -> bool:
         return self.current_version(layer, table) is not None
 
@@ -100,6 +145,15 @@ class TableStore:
         The count is observed during the write, so the data is read once.
         Until the write commits, readers keep seeing the previous version.
         """
+        number, rows = self._write(layer, table, df, partition_by)
+        if layer in self._pending:
+            self._pending[layer][table] = number
+        elif (released := self._released(layer)) is not None:
+            self._release(layer, {**released, table: number})
+        return rows
+
+    def _write(self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> tuple[int, int]:
+        """Write ``df`` as the table's next version; its number and row count."""
         versions = self._versions(layer, table)
         number = (versions[-1][0] + 1) if versions else 1
         observation = Observation(f"rows_{layer}_{table}_{number}_{uuid.uuid4().hex[:8]}")
@@ -108,13 +162,24 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.table_path(layer, table)}/v={number}")
-        return int(observation.get["rows"])
+        return number, int(observation.get["rows"])
 
     def stored(self, layer: str, table: str, df: DataFrame) -> DataFrame:
         """Replace the table's contents by ``df`` and return what is stored."""
         self.replace(layer, table, df)
         return self.read(layer, table)
 
+    def name_in_catalog(self, layer: str, tables: tuple[str, ...]) -> None:
+        """Give current tables catalog names that other sessions can read.
+
+        Each name is a view of one version; how long it lasts is up to the
+        session's catalog. Readers that need all tables of one release open
+        them through a store of the same root.
+        """
+        for table in tables:
+            path = f"{self.table_path(layer, table)}/v={self.current_version(layer, table)}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{table}` AS SELECT * FROM parquet.`{path}`")
+
     def append(self, layer: str, table: str, df: DataFrame) -> None:
         """Append rows to an append-only table (one folder, never rewritten)."""
         df.write.mode("append").parquet(f"{self.table_path(layer, table)}/log")

@@ -11,16 +11,16 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.checks import keep_failing_checks, run_quality_suite
+from strata.plans.checks import run_quality_suite
 from strata.plans.cleansed import CLEANERS, CLEANSED_TABLES
 from strata.plans.layers import Layers
-from strata.plans.star import MODES, dim_customers, dim_products, fact_sales, fact_sales_as_written
+from strata.plans.star import MODES, STAR_TABLES, build_star
 from strata.plans.storage import TableStore
 from strata.sources.extracts import chosen_files, parse_all, typed_rows
 from strata.sources.schemas import RAW_SCHEMAS, RAW_TABLES
@@ -198,38 +198,31 @@ def load_cleansed_layer(
 # ---- star schema -----------------------------------------------------------------
 
 STAR_SUMMARY_SCHEMA = "table_name string, rows bigint"
-STAR_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
 
 def publish_star_schema(store: TableStore, mode: str = "repaired", audit: Audit | None = None) -> DataFrame:
     """Publish ``dim_customers``, ``dim_products`` and ``fact_sales`` from the cleansed tables.
 
-    Both dimensions are written first; the fact is then built from the
-    written dimensions, so its surrogate keys refer to the published rows.
+    The fact is built from the dimensions as written, so its surrogate keys
+    refer to their rows. All three become current at once; if one fails,
+    readers keep the previous three.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     audit = audit or Audit(store)
-    c = {name: store.read("cleansed", name) for name in CLEANSED_TABLES}
-    sizes = {}
-
-    def publish(table: str, build: Callable[[], DataFrame]) -> None:
-        rows, _, _ = audit.timed("star", table, lambda: (store.replace("star", table, build()), 0, "loaded"))
-        sizes[table] = rows
-
-    publish("dim_customers", lambda: dim_customers(c["crm_cust_info"], c["erp_cust_az12"], c["erp_loc_a101"]))
-    publish("dim_products", lambda: dim_products(c["crm_prd_info"], c["erp_px_cat_g1v2"], mode))
-    build_fact = fact_sales if mode == "repaired" else fact_sales_as_written
-    publish(
-        "fact_sales",
-        lambda: build_fact(
-            c["crm_sales_details"], store.read("star", "dim_products"), store.read("star", "dim_customers")
-        ),
-    )
+    cleansed = {name: store.read("cleansed", name) for name in CLEANSED_TABLES}
+    summary = []
+
+    def keep(table: str, rows: DataFrame) -> DataFrame:
+        count, _, _ = audit.timed("star", table, lambda: (store.replace("star", table, rows), 0, "loaded"))
+        summary.append((table, count))
+        return store.read("star", table)
+
+    with store.together("star"):
+        keep("fact_sales", build_star(cleansed, mode, keep)["fact_sales"])
     audit.flush()
-    publish_views(store)
-    rows = [(t, sizes[t]) for t in ("dim_customers", "dim_products", "fact_sales")]
-    return store.spark.createDataFrame(rows, STAR_SUMMARY_SCHEMA)
+    store.name_in_catalog("star", STAR_TABLES)
+    return store.spark.createDataFrame(summary, STAR_SUMMARY_SCHEMA)
 
 
 def create_tables(store: TableStore) -> None:
@@ -246,35 +239,26 @@ def create_tables(store: TableStore) -> None:
     cleansed = {name: CLEANERS[name](empty_raw[name], dt.datetime(2000, 1, 1)) for name in CLEANSED_TABLES}
     for name in CLEANSED_TABLES:
         store.create_if_missing("cleansed", name, cleansed[name].schema)
-    customers = dim_customers(cleansed["crm_cust_info"], cleansed["erp_cust_az12"], cleansed["erp_loc_a101"])
-    products = dim_products(cleansed["crm_prd_info"], cleansed["erp_px_cat_g1v2"])
-    fact = fact_sales(cleansed["crm_sales_details"], products, customers)
-    for table, df in (("dim_customers", customers), ("dim_products", products), ("fact_sales", fact)):
+    for table, df in build_star(cleansed).items():
         store.create_if_missing("star", table, df.schema)
 
 
-def publish_views(store: TableStore, tables: tuple[str, ...] = STAR_TABLES) -> None:
-    """Register the current star tables as session views under their own names."""
-    for table in tables:
-        store.read("star", table).createOrReplaceTempView(table)
-
-
-def run_stored_checks(store: TableStore, mode: str = "repaired", as_of: dt.datetime | None = None) -> DataFrame:
-    """Run the quality suite on the stored tables and keep failing checks' rows."""
+def run_stored_checks(
+    store: TableStore,
+    mode: str = "repaired",
+    as_of: dt.datetime | None = None,
+    raw: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Run the quality suite on the stored tables and keep what each check returns."""
     layers = Layers(
         store.spark,
-        raw={n: store.read("raw", n) for n in RAW_TABLES},
+        raw=raw or {n: store.read("raw", n) for n in RAW_TABLES},
         cleansed={n: store.read("cleansed", n) for n in CLEANSED_TABLES},
         star={t: store.read("star", t) for t in STAR_TABLES},
         star_mode=mode,
     )
-    summary = run_quality_suite(layers, mode, as_of)
-    store.replace("quality", "check_summary", summary)
-    summary = store.read("quality", "check_summary")
-    keep_failing_checks(
-        layers, summary, lambda name, rows: store.replace("quality", name, rows), mode, as_of
-    )
-    return summary
+    summary = run_quality_suite(layers, lambda name, rows: store.replace("quality", name, rows), mode, as_of)
+    return store.stored("quality", "check_summary", summary)
 
 
 # ---- whole runs --------------------------------------------------------------------
@@ -349,7 +333,7 @@ def materialize_fact_by_order_year(store: TableStore, mode: str = "repaired") ->
     written partition, read back from the written folder.
     """
     publish_star_schema(store, mode)
-    fact = store.read("star", "fact_sales").withColumn("order_year", F.year("order_date"))
+    fact = store.read("star", "fact_sales").withColumn("order_year", F.year("order_date")).hint("rebalance", "order_year")
     store.replace("star", "fact_sales_by_year", fact, partition_by=["order_year"])
     written = store.read("star", "fact_sales_by_year")
     return written.groupBy("order_year").agg(
@@ -393,18 +377,14 @@ def load_audit_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_quality_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The nineteen checks over a folder's raw tables; failing checks' rows are kept.
+    """The nineteen checks over a folder's raw tables and the layers built from them, in a fresh warehouse.
 
-    The summary is one Spark job; the offending rows of every failing check
-    are then written to the ``quality`` layer of a fresh warehouse.
+    What each check returns is kept in the ``quality`` layer.
     """
-    store = TableStore(spark)
-    store.ensure_layers()
-    layers = Layers(spark, tables_dir)
-    store.replace("quality", "check_summary", run_quality_suite(layers))
-    summary = store.read("quality", "check_summary")
-    keep_failing_checks(layers, summary, lambda name, rows: store.replace("quality", name, rows))
-    return summary
+    store, raw = TableStore(spark), read_raw_tables(spark, tables_dir)
+    load_cleansed_layer(store, raw)
+    publish_star_schema(store)
+    return run_stored_checks(store, raw=raw)
 
 
 def build_warehouse_from_raw_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,12 +13,14 @@ rewritten as a new table version after each batch.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import match_key, month_start
 from strata.plans.cleansed import clean_sales, cleanse_all
-from strata.plans.star import dim_customers, dim_products, latest_product_keys
+from strata.plans.star import build_star, latest_product_keys
 from strata.plans.storage import TableStore
 from strata.sources.schemas import RAW_SCHEMAS
 from strata.sources.tables import read_raw_tables
@@ -29,10 +31,9 @@ SALES = "crm_sales_details"
 
 def publish_dimensions(store: TableStore, raw: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Build both dimensions once, store them, and return the stored tables."""
-    c = cleanse_all(raw)
-    store.replace("star", "dim_customers", dim_customers(c["crm_cust_info"], c["erp_cust_az12"], c["erp_loc_a101"]))
-    store.replace("star", "dim_products", dim_products(c["crm_prd_info"], c["erp_px_cat_g1v2"]))
-    return store.read("star", "dim_customers"), store.read("star", "dim_products")
+    with store.together("star"):
+        star = build_star(cleanse_all(raw), "repaired", partial(store.stored, "star"))
+        return star["dim_customers"], star["dim_products"]
 
 
 def keyed_fact_rows(sales: DataFrame, customers: DataFrame, products: DataFrame, load_time=None) -> DataFrame:
