@@ -23,6 +23,7 @@ from strata.plans.layers import Layers
 from strata.plans.star import MODES, STAR_TABLES, build_star
 from strata.plans.storage import TableStore
 from strata.sources.extracts import chosen_files, parse_all, typed_rows
+from strata.sources.files import land_extract_files
 from strata.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from strata.plans.extracts import read_lines
 from strata.sources.tables import read_raw_tables
@@ -89,7 +90,7 @@ def load_raw_layer(
     store: TableStore,
     lines: DataFrame,
     delivery_date: object | None = None,
-    max_errors: int = DEFAULT_MAX_ERRORS,
+    max_errors: float = DEFAULT_MAX_ERRORS,
     audit: Audit | None = None,
     max_error_share: float = 0.0,
 ) -> DataFrame:
@@ -97,8 +98,9 @@ def load_raw_layer(
 
     Rejected lines go to ``quality.extract_rejects`` with file and line
     number. An extract with more than ``max_errors`` rejected lines, and more
-    than ``max_error_share`` of its lines, is not loaded: its raw table keeps its previous contents and the summary says
-    ``failed``. Returns one summary row per extract.
+    than ``max_error_share`` of its lines, is not loaded: its raw table keeps
+    its previous contents and the summary says ``failed``. Returns one
+    summary row per extract.
     """
     store.ensure_layers()
     for name in RAW_TABLES:
@@ -278,7 +280,7 @@ def refresh_warehouse(
     store: TableStore,
     lines: DataFrame,
     delivery_date: object | None = None,
-    max_errors: int = DEFAULT_MAX_ERRORS,
+    max_errors: float = DEFAULT_MAX_ERRORS,
     load_time: dt.datetime | None = None,
     mode: str = "repaired",
     as_of: dt.datetime | None = None,
@@ -308,6 +310,31 @@ def refresh_warehouse(
     return store.spark.createDataFrame(rows, RUN_SCHEMA)
 
 
+def refresh_from_csv_files(
+    store: TableStore, paths: Mapping[str, str], max_errors: float = DEFAULT_MAX_ERRORS, pattern: str = "*.csv"
+) -> DataFrame:
+    """:func:`refresh_warehouse` from CSV files; ``paths`` names each extract's file or folder.
+
+    The files are read once, into the table ``raw.landed_lines``. An infinite
+    ``max_errors`` turns the error limit off.
+    """
+    unknown = set(paths) - set(RAW_TABLES)
+    if unknown:
+        raise ValueError(f"unknown extracts: {sorted(unknown)}")
+    lines = store.stored("raw", "landed_lines", land_extract_files(store.spark, list(paths.values()), pattern))
+    return refresh_warehouse(store, lines, max_errors=max_errors)
+
+
+def fact_with_source_ids(store: TableStore) -> DataFrame:
+    """The stored sales fact with the customer and product ids that its surrogate keys stand for."""
+    customers = store.read("star", "dim_customers").select("customer_key", "customer_id")
+    products = store.read("star", "dim_products").select("product_key", "product_id")
+    fact = store.read("star", "fact_sales").join(customers, "customer_key", "left").join(products, "product_key", "left")
+    return fact.select(
+        "order_number", "customer_id", "product_id", "order_date", "shipping_date", "due_date", "sales", "quantity", "price"
+    )
+
+
 def build_warehouse_from_raw_tables(
     store: TableStore,
     raw: dict[str, DataFrame],

@@ -1,10 +1,9 @@
 """Delivered CSV files on a file system, landed as numbered lines.
 
-Files are laid out as ``<root>/<extract>/<delivery date>/<chunk>.csv``.
-Each file is read whole (one task per file; deliveries arrive in chunks)
-and split into lines, numbered from 1, so the rows have the shape of the
-``extract_lines`` table: file_name (relative to the root), delivered_at
-(the file's modification time), line_no and line. The positional parser in
+Files lie in folders ``<extract>/<delivery date>/``. Large files are split
+over several tasks. The rows have the shape of the ``extract_lines`` table:
+file_name (from the extract's folder on), delivered_at (the file's
+modification time), line_no (from 1) and line. The positional parser in
 :mod:`strata.sources.extracts` then applies unchanged, and rejects keep
 their file and line number. Line ends may be LF or CRLF; a missing final
 newline is fine.
@@ -12,31 +11,37 @@ newline is fine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def land_extract_files(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
-    """Every file under ``root`` matching ``pattern`` as numbered lines."""
-    files = (
+def land_extract_files(spark: SparkSession, paths: str | Sequence[str], pattern: str = "*.csv") -> DataFrame:
+    """Every file matching ``pattern`` in the given files and folders as numbered lines.
+
+    Spark reads a file in blocks, each by one task and in order. A first pass
+    counts the lines of every block; a line's number is its place in its
+    block plus the lines of the blocks before it.
+    """
+    lines = (
         spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)
-        .text(root, wholetext=True)
+        .text(paths if isinstance(paths, str) else list(paths), lineSep="\n")
         .select(
             F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("modified"),
-            F.col("value"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
+            F.col("value").alias("line"),
+            F.monotonically_increasing_id().alias("at"),
         )
     )
-    relative = F.regexp_extract("path", r"([^/]+/[^/]+/[^/]+)$", 1)
-    numbered = files.select(
-        relative.alias("file_name"),
-        F.col("modified").cast("timestamp_ntz").alias("delivered_at"),
-        F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"),
-        F.size(F.split("value", "\n", -1)).alias("_lines"),
-    )
-    # A final newline leaves one empty element after it; it is not a line.
-    last_empty = (F.col("pos") == F.col("_lines") - 1) & (F.col("line") == "")
-    return numbered.filter(~last_empty).select(
-        "file_name", "delivered_at", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
+    blocks = lines.groupBy("path", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
+    up_to_here = F.sum("lines").over(Window.partitionBy("path").orderBy("block"))
+    blocks = blocks.select("path", "block", (up_to_here - F.col("lines") - F.col("first") + 1).alias("shift"))
+    return lines.join(blocks, ["path", "block"]).select(
+        F.regexp_extract("path", r"([^/]+/\d{4}-\d{2}-\d{2}/.+)$", 1).alias("file_name"),
+        "delivered_at",
+        (F.col("at") + F.col("shift")).alias("line_no"),
+        "line",
     )

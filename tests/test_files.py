@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+from strata.plans.storage import TableStore
+from strata.plans.warehouse import fact_with_source_ids, refresh_from_csv_files
 from strata.sources.extracts import accepted_rows, parse_extract, rejected_lines
 from strata.sources.files import land_extract_files
 
@@ -43,3 +45,42 @@ def test_csv_round_trip(spark):
     assert reasons == {("crm_prd_info", 4): "bad_integer", ("crm_prd_info", 5): "field_count"}
     locations = accepted_rows(parse_extract(lines, "erp_loc_a101"), "erp_loc_a101").collect()
     assert sorted((r.cid, r.cntry) for r in locations) == [("KC-90000001", "Freedonia"), ("KC-90000002", None)]
+
+
+def test_a_file_read_by_several_tasks_keeps_its_line_numbers(spark):
+    root = tempfile.mkdtemp(prefix="strata-csv-")
+    # Made-up lines of uneven length, one of them empty.
+    body = [f"{n},{'x' * (n % 50)}" if n != 700 else "" for n in range(1, 5001)]
+    for name in ("a", "b"):
+        _write(root, f"erp_loc_a101/2025-01-20/{name}.csv", "\n".join(body) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = land_extract_files(spark, f"{root}/erp_loc_a101")
+        assert spark.read.text(f"{root}/erp_loc_a101/2025-01-20").rdd.getNumPartitions() > 4
+        got = {(r.file_name, r.line_no): r.line for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {(f"erp_loc_a101/2025-01-20/{name}.csv", n): line for name in ("a", "b") for n, line in enumerate(body, 1)}
+
+
+def test_warehouse_loads_from_csv_files(spark):
+    root = tempfile.mkdtemp(prefix="strata-csv-")
+    # Made-up rows: two sales files, one line of them bad.
+    files = {
+        "crm_cust_info/2025-01-20/a.csv": "9,ZQ9,Ida,Moe,S,F,2020-01-01",
+        "crm_prd_info/2025-01-20/a.csv": "5,AB-CD-TEAPOT,Teapot,3,M,2020-01-01,",
+        "crm_sales_details/2025-01-20/a.csv": "S1,TEAPOT,9,20240105,20240106,20240107,20,2,10\nbad",
+        "crm_sales_details/2025-01-20/b.csv": "S2,KETTLE,9,20240105,20240106,20240107,20,2,10",
+        "erp_cust_az12/2025-01-20/a.csv": "NASZQ9,1980-01-01,F",
+        "erp_loc_a101/2025-01-20/a.csv": "ZQ-9,Freedonia",
+        "erp_px_cat_g1v2/2025-01-20/a.csv": "AB_CD,Kitchen,Pots,No",
+    }
+    for name, body in files.items():
+        _write(root, name, f"header\n{body}\n")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="strata-test-"))
+    refresh_from_csv_files(store, {name.split("/")[0]: f"{root}/{name.split('/')[0]}" for name in files}, float("inf"))
+    got = {r.order_number: (r.customer_id, r.product_id, r.sales) for r in fact_with_source_ids(store).collect()}
+    assert got == {"S1": (9, 5, 20), "S2": (9, None, 20)}
+    rejected = store.read("quality", "extract_rejects").collect()
+    assert [(r.file_name, r.line_no) for r in rejected] == [("crm_sales_details/2025-01-20/a.csv", 3)]
