@@ -82,6 +82,11 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, end))
 
 
+def _is_byte(digits: str) -> bool:
+    digits = digits.lstrip("0")
+    return len(digits) < 4 and int(digits or 0) <= 255
+
+
 def _only(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -103,7 +108,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     found: dict[str, list[tuple[int, int]]] = {k: [] for k in KINDS}
     found["email"] = list(_emails(text))
     if "." in text:
-        found["ip"] = [m.span() for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+        found["ip"] = [m.span() for m in _IP.finditer(text) if all(_is_byte(p) for p in m[0].split("."))]
     for m in _DIGITS.finditer(text):
         if m.end() - m.start() >= 13:
             digits = _only(m[0])
