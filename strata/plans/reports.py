@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from strata.functions import match_key, month_start
 from strata.operators.intervals import previous_value
 from strata.operators.joins import broadcast_if_small
+from strata.operators.neighbors import with_next_value
+from strata.plans.cleansed import UNKNOWN
 from strata.plans.layers import Layers
 
 DIMENSION_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -307,6 +309,121 @@ def sales_with_product_version_at_order(sales: DataFrame, products: DataFrame) -
     )
 
 
+def gross_margin_by_category_year(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Sales, cost and margin per category and order year, each line at the cost that held on its order date.
+
+    A line's version is the one that started last by then, of equal starts
+    the greatest id. Lines are first added up per product and day, so a hot
+    product is combined map-side and every day meets one version at most.
+    Lines without a version, amount or quantity count but bear no margin.
+    """
+    costed = F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull()
+    per_day = sales.groupBy(match_key("sls_prd_key").alias("_skey"), "sls_order_dt").agg(
+        _count().alias("_lines"),
+        F.count_if(costed).alias("_costed"),
+        _long_sum(F.when(costed, F.col("sls_sales"))).alias("_sales"),
+        _long_sum(F.when(costed, F.col("sls_quantity"))).alias("_quantity"),
+    )
+    dated = products.filter(F.col("prd_key").isNotNull() & F.col("prd_start_dt").isNotNull())
+    versions = dated.groupBy(match_key("prd_key").alias("_pkey"), F.col("prd_start_dt").alias("_from")).agg(
+        F.max(F.struct("prd_id", "prd_cost", "cat_id")).alias("_version")
+    )
+    versions = with_next_value(versions, F.col("_pkey"), [F.col("_from")], F.col("_from"), "_until")
+    day = F.col("sls_order_dt")
+    held = (F.col("_skey") == F.col("_pkey")) & (F.col("_from") <= day) & (F.col("_until").isNull() | (day < F.col("_until")))
+    found = F.col("_version").isNotNull()
+    per_id = (
+        per_day.join(versions, held, "left")
+        .groupBy(found.alias("_found"), match_key("_version.cat_id").alias("_ckey"), F.year(day).alias("order_year"))
+        .agg(
+            _long_sum("_lines").alias("_lines"),
+            _long_sum(F.when(found, F.col("_costed"))).alias("_costed"),
+            _long_sum(F.when(found, F.col("_sales"))).alias("_sales"),
+            _long_sum(F.col("_version.prd_cost") * F.col("_quantity")).alias("_cost"),
+        )
+    )
+    names = categories.groupBy(match_key("id").alias("_gkey")).agg(F.min("cat").alias("_cat"))
+    named = per_id.join(broadcast_if_small(names), F.col("_ckey") == F.col("_gkey"), "left")
+    category = F.when(F.col("_found"), F.coalesce("_cat", F.lit(UNKNOWN))).alias("product_category")
+    zero = F.lit(0).cast("long")
+    out = named.groupBy(category, "order_year").agg(
+        _long_sum("_lines").alias("order_lines"),
+        F.coalesce(_long_sum("_costed"), zero).alias("costed_lines"),
+        F.coalesce(_long_sum("_sales"), zero).alias("sales_total"),
+        F.coalesce(_long_sum("_cost"), zero).alias("cost_total"),
+    )
+    margin = F.col("sales_total") - F.col("cost_total")
+    share = F.when(F.col("sales_total") != 0, margin / F.col("sales_total"))
+    return out.select("*", margin.alias("gross_margin"), share.alias("margin_share"))
+
+
+def customer_retention_by_first_month(sales: DataFrame) -> DataFrame:
+    """Per month of first orders: how many of its customers ordered again in each later month, and for how much.
+
+    Lines without customer or order date are left out. After the first step
+    a customer has one row per month, however many lines it holds.
+    """
+    per_month = (
+        sales.filter(F.col("sls_cust_id").isNotNull() & F.col("sls_order_dt").isNotNull())
+        .groupBy("sls_cust_id", month_start("sls_order_dt").alias("_month"))
+        .agg(_long_sum(F.coalesce(F.col("sls_sales"), F.lit(0))).alias("_sales"))
+    )
+    first = F.min("_month").over(Window.partitionBy("sls_cust_id"))
+    later = (F.year("_month") - F.year("first_month")) * 12 + F.month("_month") - F.month("first_month")
+    active = (
+        per_month.withColumn("first_month", first)
+        .groupBy("first_month", later.cast("int").alias("months_later"))
+        .agg(_count().alias("active_customers"), _long_sum("_sales").alias("sales_total"))
+    )
+    # Every customer is active in its own first month.
+    cohort = F.max(F.when(F.col("months_later") == 0, F.col("active_customers"))).over(Window.partitionBy("first_month"))
+    return active.withColumn("cohort_customers", cohort).select(
+        "first_month",
+        "months_later",
+        "cohort_customers",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention"),
+        "sales_total",
+    )
+
+
+def product_version_gaps(products: DataFrame) -> DataFrame:
+    """Product histories with versions that are never valid, overlap or leave days without a valid one.
+
+    A history is every version of a product number, ignoring case and
+    trailing spaces. Versions with equal intervals are counted first, so the
+    window over a history sees each interval once.
+    """
+    forever = F.lit("9999-12-31").cast("date")
+    spans = (
+        products.filter(F.col("prd_key").isNotNull())
+        .groupBy(
+            match_key("prd_key").alias("prd_key"),
+            F.col("prd_start_dt").alias("_from"),
+            F.coalesce("prd_end_dt", forever).alias("_to"),
+        )
+        .agg(_count().alias("_rows"))
+        .withColumn("_valid", F.coalesce(F.col("_from") <= F.col("_to"), F.lit(False)))
+    )
+    history = Window.partitionBy("prd_key", "_valid").orderBy("_from", "_to")
+    spans = spans.select(
+        "*",
+        F.max("_to").over(history.rowsBetween(Window.unboundedPreceding, -1)).alias("_covered"),
+        F.lead("_from").over(history).alias("_next"),
+    )
+    shared = (F.col("_rows") > 1) | (F.col("_covered") >= F.col("_from")) | (F.col("_next") <= F.col("_to"))
+    zero = F.lit(0)
+    out = spans.groupBy("prd_key").agg(
+        _long_sum("_rows").alias("versions"),
+        _long_sum(F.when(F.col("_valid"), zero).otherwise(F.col("_rows"))).alias("never_valid"),
+        _long_sum(F.when(F.col("_valid") & shared, F.col("_rows")).otherwise(zero)).alias("overlapping"),
+        _long_sum(
+            F.when(F.col("_valid"), F.greatest(F.date_diff("_from", "_covered") - 1, zero)).otherwise(zero)
+        ).alias("gap_days"),
+    )
+    return out.filter("never_valid > 0 OR overlapping > 0 OR gap_days > 0")
+
+
 def reconcile_sales_across_layers(raw_sales: DataFrame, sales: DataFrame, fact: DataFrame) -> DataFrame:
     """Line counts, orders and sales totals of the raw, cleansed and fact layers."""
     def totals(df: DataFrame, layer: str, order: str, amount: str) -> DataFrame:
@@ -401,3 +518,19 @@ def reconcile_sales_across_layers_job(spark: SparkSession, tables_dir: str) -> D
     return reconcile_sales_across_layers(
         layers.raw["crm_sales_details"], layers.cleansed["crm_sales_details"], layers.star["fact_sales"]
     )
+
+
+def gross_margin_by_category_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross margin per category and order year."""
+    c = Layers(spark, tables_dir).cleansed
+    return gross_margin_by_category_year(c["crm_sales_details"], c["crm_prd_info"], c["erp_px_cat_g1v2"])
+
+
+def customer_retention_by_first_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers who order again, by the month of their first order."""
+    return customer_retention_by_first_month(Layers(spark, tables_dir).cleansed["crm_sales_details"])
+
+
+def product_version_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product histories whose validity intervals overlap, leave gaps or are empty."""
+    return product_version_gaps(Layers(spark, tables_dir).cleansed["crm_prd_info"])

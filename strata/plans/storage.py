@@ -170,15 +170,34 @@ class TableStore:
         return self.read(layer, table)
 
     def name_in_catalog(self, layer: str, tables: tuple[str, ...]) -> None:
-        """Give current tables catalog names that other sessions can read.
+        """Give tables of a layer that keeps releases catalog names that other sessions can read.
 
-        Each name is a view of one version; how long it lasts is up to the
-        session's catalog. Readers that need all tables of one release open
-        them through a store of the same root.
+        Each name is a view that looks up its version in the latest release
+        whenever it is read, so one new release switches all names at once.
+        How long the names last is up to the session's catalog.
         """
+        releases = self.table_path(layer, RELEASES)
         for table in tables:
-            path = f"{self.table_path(layer, table)}/v={self.current_version(layer, table)}"
-            self.spark.sql(f"CREATE OR REPLACE VIEW `{table}` AS SELECT * FROM parquet.`{path}`")
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW `{table}` AS SELECT * EXCEPT (v) FROM parquet.`{self.table_path(layer, table)}` "
+                f"WHERE v = (SELECT max_by(version, v) FROM parquet.`{releases}` WHERE table_name = '{table}')"
+            )
+
+    def _drop_names(self, layer: str) -> None:
+        """Drop the catalog names of this store's tables; a view of the same name on other data stays."""
+        for table in self._released(layer) or {}:
+            if self.spark.catalog.tableExists(table):
+                about = {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED `{table}`").collect()}
+                if f"`{self.table_path(layer, table)}`" in about.get("View Text", ""):
+                    self.spark.sql(f"DROP VIEW `{table}`")
+
+    def forget(self, layer: str) -> None:
+        """Empty a layer: by one new release, none of its tables exists any more, nor its catalog name.
+
+        The files of earlier versions stay on disk.
+        """
+        self._drop_names(layer)
+        self._release(layer, {})
 
     def append(self, layer: str, table: str, df: DataFrame) -> None:
         """Append rows to an append-only table (one folder, never rewritten)."""

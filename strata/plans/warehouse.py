@@ -12,11 +12,13 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.joins import broadcast_if_small
 from strata.plans.checks import run_quality_suite
 from strata.plans.cleansed import CLEANERS, CLEANSED_TABLES
 from strata.plans.layers import Layers
@@ -233,6 +235,12 @@ def create_tables(store: TableStore) -> None:
     Cleansed and star layouts come from the plans themselves, built over
     empty raw tables, so they cannot drift from what the loads write.
     """
+    for table, df in build_star(_create_inputs(store)).items():
+        store.create_if_missing("star", table, df.schema)
+
+
+def _create_inputs(store: TableStore) -> dict[str, DataFrame]:
+    """Create missing raw and cleansed tables, empty; return the plans of empty cleansed ones."""
     store.ensure_layers()
     spark = store.spark
     empty_raw = {name: spark.createDataFrame([], RAW_SCHEMAS[name]) for name in RAW_TABLES}
@@ -241,8 +249,44 @@ def create_tables(store: TableStore) -> None:
     cleansed = {name: CLEANERS[name](empty_raw[name], dt.datetime(2000, 1, 1)) for name in CLEANSED_TABLES}
     for name in CLEANSED_TABLES:
         store.create_if_missing("cleansed", name, cleansed[name].schema)
-    for table, df in build_star(cleansed).items():
-        store.create_if_missing("star", table, df.schema)
+    return cleansed
+
+
+def reset_warehouse(store: TableStore, drop_contents: bool = False) -> DataFrame:
+    """Drop the raw, cleansed and star layers and create their raw and cleansed tables anew, empty.
+
+    Only with ``drop_contents``; without it, existing tables keep their rows.
+    The star tables are gone until they are published again. Returns
+    ``layer, table_name, rows_before, rows_after`` per raw and cleansed table.
+    """
+    layers = [("raw", RAW_TABLES), ("cleansed", CLEANSED_TABLES)]
+    before = _table_rows(store, layers).withColumnRenamed("rows", "rows_before")
+    if drop_contents:
+        for layer in ("star", "cleansed", "raw"):
+            store.forget(layer)
+    with store.together("raw"), store.together("cleansed"):
+        _create_inputs(store)
+    return before.join(_table_rows(store, layers).withColumnRenamed("rows", "rows_after"), ["layer", "table_name"])
+
+
+def sales_mart(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The fact with the attributes of the customer and product that its keys refer to; NULL without a key."""
+    c = customers.select("customer_key", "customer_id", "country", "marital_status", "gender", "birthdate")
+    p = products.select(
+        "product_key", "product_id", "product_number", "product_name", "product_line", "product_category", "product_subcategory"
+    )
+    joined = fact.join(broadcast_if_small(p), "product_key", "left").join(broadcast_if_small(c), "customer_key", "left")
+    return joined.select(*[n for n in fact.columns if n not in ("product_key", "customer_key")], *c.columns[1:], *p.columns[1:])
+
+
+def publish_sales_mart(store: TableStore) -> None:
+    """Publish the star tables and the wide table ``sales_mart`` from the cleansed tables, all four at once."""
+    star = ("fact_sales", "dim_customers", "dim_products")
+    with store.together("star"):
+        built = build_star({n: store.read("cleansed", n) for n in CLEANSED_TABLES}, "repaired", partial(store.stored, "star"))
+        store.replace("star", "fact_sales", built["fact_sales"])
+        store.replace("star", "sales_mart", sales_mart(*[store.read("star", t) for t in star]))
+    store.name_in_catalog("star", (*star, "sales_mart"))
 
 
 def run_stored_checks(
@@ -424,3 +468,21 @@ def materialize_fact_by_order_year_job(spark: SparkSession, tables_dir: str) ->
     store = TableStore(spark)
     load_cleansed_layer(store, read_raw_tables(spark, tables_dir))
     return materialize_fact_by_order_year(store)
+
+
+def reset_warehouse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill a fresh warehouse from a folder's raw tables and reset it; rows per table before and after."""
+    store, raw = TableStore(spark), read_raw_tables(spark, tables_dir)
+    for name in RAW_TABLES:
+        store.replace("raw", name, raw[name])
+    load_cleansed_layer(store)
+    publish_star_schema(store)
+    return reset_warehouse(store, drop_contents=True)
+
+
+def publish_sales_mart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the wide sales table of a folder's raw tables; its rows, as a new session reads them by name."""
+    store = TableStore(spark)
+    load_cleansed_layer(store, read_raw_tables(spark, tables_dir))
+    publish_sales_mart(store)
+    return spark.newSession().table("sales_mart")

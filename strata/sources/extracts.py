@@ -234,7 +234,12 @@ def split_rejects(parsed: DataFrame, extract: str) -> tuple[DataFrame, DataFrame
 
 def accepted_rows(parsed: DataFrame, extract: str) -> DataFrame:
     """Typed rows of the accepted lines, in the extract's column order."""
-    return rows_where(parsed, accepted=True).select(*EXTRACTS[extract].columns)
+    return accepted_lines(parsed).select(*EXTRACTS[extract].columns)
+
+
+def accepted_lines(parsed: DataFrame) -> DataFrame:
+    """Accepted lines with all columns of the parsed ones."""
+    return rows_where(parsed, accepted=True)
 
 
 def parse_all(
