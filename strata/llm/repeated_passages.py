@@ -106,8 +106,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     filed = write_scratch(texts.mapInArrow(_file, "doc_id long, key long"))
     shared = filed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     pairs = filed.join(shared.drop("last"), "key").where("doc_id <> first").select("doc_id", "first").distinct()
-    other = texts.select(F.col("doc_id").alias("first"), F.col("text").alias("first_text"))
-    compared = cut_lineage(pairs).join(texts, "doc_id").join(other, "first")
+    # Both joins take the texts under the same names, so that Spark shuffles them once and reads that twice.
+    pairs = cut_lineage(pairs).select(F.col("doc_id").alias("own"), "first")
+    compared = pairs.join(texts.alias("t"), F.col("own") == F.col("t.doc_id")).select("own", "first", F.col("t.text").alias("own_text"))
+    compared = compared.join(texts.alias("o"), F.col("first") == F.col("o.doc_id")).select(
+        F.col("own").alias("doc_id"), "first", F.col("own_text").alias("text"), F.col("o.text").alias("first_text")
+    )
     schema = "doc_id long, start long, end long, n_words long, other_id long, stays boolean"
     found = cut_lineage(compared.mapInPandas(_compare, schema))
     clusters = connected_components(found.where("NOT stays").select(F.col("doc_id").alias("a"), F.col("other_id").alias("b")))
