@@ -8,12 +8,21 @@ at least one whole paragraph that is cut alike wherever it is copied.
 Paragraphs are filed under bands of MinHash values. A document that shares a
 band with others is compared with the first of them, on the whole texts: a
 passage counts if it has at least 50 words and every 50 words of it reach a
-Jaccard similarity of 0.75 on five-word shingles. Documents linked by passages
-form clusters; in each, the first copy stays.
+Jaccard similarity of 0.75 on five-word shingles.
+
+Documents whose paragraph lies in no passage of the first may still share one
+with each other. Such a passage holds a shingle near the paragraph that the
+first lacks, so they are filed again under the band together with each of the
+nearest such shingles, and compared with the first of those, until no two are
+filed alike. A line that many documents hold in different surroundings so falls
+apart at once instead of being compared pair by pair.
+
+Documents linked by passages form clusters; in each, the first copy stays.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -25,12 +34,16 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import WORD_PATTERN, cut_lineage, read_table, write_scratch
 from strata.llm.graph import connected_components
-from strata.llm.shingles import SHINGLE_WORDS, MinHash, part_keys, rolling, word_hashes
+from strata.llm.shingles import SHINGLE_WORDS, MinHash, joined_keys, part_keys, rolling, word_hashes
 
 MIN_WORDS = 50
 STRETCH = 23  # two stretches of shingles fit into a passage of 51 words
 BANDS, ROWS = 2, 2
 SIMILARITY = 0.75
+WINDOW = MIN_WORDS - SHINGLE_WORDS + 1  # shingles of the shortest passage
+# A passage lacks fewer than this of any window's shingles, so one of so many nearest is in it.
+NEAREST = WINDOW - math.ceil(2 * WINDOW * SIMILARITY / (1 + SIMILARITY)) + 1
+SENT_IDS = 1_000_000  # ids, at most, that every executor gets to pick the texts to compare
 _WORD = re.compile(WORD_PATTERN)
 
 
@@ -45,17 +58,35 @@ def paragraph_starts(shingles: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(found))
 
 
-def paragraph_keys(text: str | None, minhash: MinHash) -> np.ndarray:
-    """Distinct band keys of a text's paragraphs; none for texts shorter than a passage."""
+def paragraph_keys(text: str | None, minhash: MinHash) -> tuple[np.ndarray, np.ndarray]:
+    """Band keys of a text's paragraphs and the shingles where these begin; none for texts shorter than a passage.
+
+    A key that repeats within a stretch is given once.
+    """
     shingles = rolling(word_hashes(text), SHINGLE_WORDS)
-    if len(shingles) < MIN_WORDS - SHINGLE_WORDS + 1:
-        return np.empty(0, np.int64)
-    return part_keys(shingles, paragraph_starts(shingles), minhash, BANDS)
+    if len(shingles) < WINDOW:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    starts = paragraph_starts(shingles)
+    keys = part_keys(shingles, starts, minhash, BANDS).ravel()
+    places = np.tile(starts, BANDS)
+    order = np.lexsort((places, keys))
+    keys, places = keys[order], places[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (np.diff(keys) != 0) | (np.diff(places // STRETCH) != 0)
+    return keys[new], places[new]
+
+
+def finer_keys(shingles: np.ndarray, known: np.ndarray, key: int, place: int) -> np.ndarray:
+    """``key`` together with each of the nearest shingles, before and after ``place``, that are not ``known``."""
+    first = max(0, place - WINDOW)
+    new = first + np.flatnonzero(~known[first : place + WINDOW])
+    middle = int(np.searchsorted(new, place))
+    return np.unique(joined_keys(key, shingles[new[max(0, middle - NEAREST) : middle + NEAREST]]))
 
 
 def shared_passages(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
     """Passages ``(first word, end)`` of one text that the other holds too; both given as hashed shingles."""
-    size = MIN_WORDS - SHINGLE_WORDS + 1
+    size = WINDOW
     if min(len(own), len(other)) < size:
         return []
     found = np.isin(own, other)
@@ -74,22 +105,53 @@ def shared_passages(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]
 def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     minhash = MinHash(BANDS * ROWS)
     for batch in batches:
-        keys = [paragraph_keys(text.as_py(), minhash) for text in batch.column(1)]
-        ids = np.repeat(np.array(batch.column(0)), [len(k) for k in keys])
-        yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "key": pa.array(np.concatenate(keys), pa.int64())})
+        filed = [paragraph_keys(text.as_py(), minhash) for text in batch.column(1)]
+        ids = np.repeat(np.array(batch.column(0)), [len(keys) for keys, _ in filed])
+        keys, places = (np.concatenate(column) for column in zip(*filed, strict=True)) if filed else (ids, ids)
+        yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "key": pa.array(keys, pa.int64()), "place": pa.array(places, pa.int32())})
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The passages that two documents share, once as they lie in either."""
+    """The passages that two documents share, once as they lie in either.
+
+    Rows without words are finer keys of the paragraphs outside of them, which
+    begin at the shingle ``start``.
+    """
     for batch in batches:
         rows = []
-        for doc, first, text, first_text in batch[["doc_id", "first", "text", "first_text"]].itertuples(index=False):
+        for doc, first, keys, places, text, first_text in batch[["doc_id", "first", "keys", "places", "text", "first_text"]].itertuples(index=False):
             own, other = (rolling(word_hashes(t), SHINGLE_WORDS) for t in (text, first_text))
+            inside = np.zeros(len(own), bool)
             for a, b, of, x, y, stays in ((doc, first, text, own, other, False), (first, doc, first_text, other, own, True)):
                 passages = shared_passages(x, y)
-                places = [m.span() for m in _WORD.finditer(of)] if passages else []
-                rows += [(a, places[s][0], places[e - 1][1], e - s, b, stays) for s, e in passages]
-        yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "n_words", "other_id", "stays"])
+                spans = [m.span() for m in _WORD.finditer(of)] if passages else []
+                rows += [(a, spans[s][0], spans[e - 1][1], e - s, b, stays, 0) for s, e in passages]
+                if not stays:
+                    for s, e in passages:
+                        inside[s : e - SHINGLE_WORDS + 1] = True
+            # Rows that share an id may hold a shorter text than the one that was filed.
+            left = [(k, p) for k, p in zip(keys, places, strict=True) if p < len(own) and not inside[p]]
+            known = np.isin(own, other) if left else inside
+            rows += [(doc, p, 0, 0, first, False, finer) for k, p in left for finer in finer_keys(own, known, k, p)]
+        yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "n_words", "other_id", "stays", "key"])
+
+
+def _compare_with_first(filed: DataFrame, texts: DataFrame) -> DataFrame:
+    """What ``_compare`` finds between every document and the first one under each of its keys."""
+    shared = filed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    pairs = filed.join(shared.drop("last"), "key").where("doc_id <> first").groupBy(F.col("doc_id").alias("own"), "first")
+    pairs = cut_lineage(pairs.agg(F.collect_list(F.struct("key", "place")).alias("keys")))
+    ids = cut_lineage(pairs.select(F.explode(F.array("own", "first")).alias("doc_id")).distinct())
+    if ids.count() <= SENT_IDS:
+        texts = texts.join(F.broadcast(ids), "doc_id", "left_semi")
+    # Both joins take the texts under the same names, so that Spark shuffles them once and reads that twice.
+    compared = pairs.join(texts.alias("t"), F.col("own") == F.col("t.doc_id")).select("own", "first", "keys", F.col("t.text").alias("own_text"))
+    compared = compared.join(texts.alias("o"), F.col("first") == F.col("o.doc_id")).select(
+        F.col("own").alias("doc_id"), "first", F.col("keys.key").alias("keys"), F.col("keys.place").alias("places"),
+        F.col("own_text").alias("text"), F.col("o.text").alias("first_text"),
+    )
+    schema = "doc_id long, start long, end long, n_words long, other_id long, stays boolean, key long"
+    return cut_lineage(compared.mapInPandas(_compare, schema))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -103,17 +165,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     a ``doc_id`` count as one document.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
-    filed = write_scratch(texts.mapInArrow(_file, "doc_id long, key long"))
-    shared = filed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    pairs = filed.join(shared.drop("last"), "key").where("doc_id <> first").select("doc_id", "first").distinct()
-    # Both joins take the texts under the same names, so that Spark shuffles them once and reads that twice.
-    pairs = cut_lineage(pairs).select(F.col("doc_id").alias("own"), "first")
-    compared = pairs.join(texts.alias("t"), F.col("own") == F.col("t.doc_id")).select("own", "first", F.col("t.text").alias("own_text"))
-    compared = compared.join(texts.alias("o"), F.col("first") == F.col("o.doc_id")).select(
-        F.col("own").alias("doc_id"), "first", F.col("own_text").alias("text"), F.col("o.text").alias("first_text")
-    )
-    schema = "doc_id long, start long, end long, n_words long, other_id long, stays boolean"
-    found = cut_lineage(compared.mapInPandas(_compare, schema))
+    filed = write_scratch(texts.mapInArrow(_file, "doc_id long, key long, place int"))
+    found = None
+    while found is None or not filed.isEmpty():
+        compared = _compare_with_first(filed, texts)
+        passages = compared.where("n_words > 0").drop("key")
+        found = passages if found is None else found.unionByName(passages)
+        filed = compared.where("n_words = 0").select("doc_id", "key", F.col("start").cast("int").alias("place"))
     clusters = connected_components(found.where("NOT stays").select(F.col("doc_id").alias("a"), F.col("other_id").alias("b")))
     found = found.groupBy("doc_id", "start", "end", "n_words").agg(F.min("other_id").alias("other_id"), F.min("stays").alias("stays"))
     return found.join(clusters.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster_id")), "doc_id")

@@ -70,7 +70,7 @@ def band_keys(minima: np.ndarray, bands: int) -> np.ndarray:
 
 
 def part_keys(shingles: np.ndarray, starts: np.ndarray, minhash: MinHash, bands: int) -> np.ndarray:
-    """Distinct band keys of the parts of a text that begin at ``starts``; each part holds the next one's start too."""
+    """Band keys of the parts of a text that begin at ``starts``, a row per band; each part holds the next one's start too."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     keys = []
     for band, rows in enumerate(np.split(np.arange(len(minhash.flip)), bands)):
@@ -81,4 +81,10 @@ def part_keys(shingles: np.ndarray, starts: np.ndarray, minhash: MinHash, bands:
             least[:-1] = np.minimum(least[:-1], hashed[starts[1:]])
             key = (key ^ (key >> np.uint64(29))) * _MIX + least
         keys.append((key ^ (key >> np.uint64(32))) * _MIX)
-    return np.unique(np.concatenate(keys)).view(np.int64)
+    return np.stack(keys).view(np.int64)
+
+
+def joined_keys(key: int, shingles: np.ndarray) -> np.ndarray:
+    """One 64-bit key for ``key`` together with each of the shingles."""
+    mixed = (shingles ^ (shingles >> np.uint64(29))) * _MIX + np.array([key], np.int64).view(np.uint64)
+    return ((mixed ^ (mixed >> np.uint64(32))) * _MIX).view(np.int64)

@@ -134,3 +134,19 @@ def test_repeated_passages(spark):
     found = repeated_passages(spark.createDataFrame([*rows, rows[-1]], "doc_id long, text string")).collect()
     assert {(r.doc_id, dict(rows)[r.doc_id][r.start : r.end]) for r in found} == wanted
     assert all(r.cluster_id == min(r.doc_id, r.other_id) and r.stays == (r.doc_id < r.other_id) for r in found)
+
+
+def test_passages_that_the_first_document_breaks_off(spark):
+    """Later documents share what the first holds too little of, also where a line of it recurs everywhere."""
+    ship_library(spark)
+    draw = random.Random(12)
+    some = lambda count: [f"w{draw.randrange(10**6)}" for _ in range(count)]
+    rows, wanted, line = [], set(), some(45)
+    for i in range(0, 120, 4):
+        passage = some(55)
+        texts = [[*some(30), *passage[:45], *some(30)], [*some(30), *passage, *some(30)], [*some(30), *passage, *some(30)], [*some(30), *line, *some(30)]]
+        rows += [(i + n, " ".join(text)) for n, text in enumerate(texts)]
+        wanted |= {(i + n, " ".join(passage), i + 1) for n in (1, 2)}
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, dict(rows)[r.doc_id][r.start : r.end], r.cluster_id) for r in found} == wanted
+    assert all(r.stays == (r.doc_id == r.cluster_id) for r in found)
