@@ -38,7 +38,7 @@ from strata.llm.shingles import SHINGLE_WORDS, MinHash, joined_keys, part_keys,
 
 MIN_WORDS = 50
 STRETCH = 23  # two stretches of shingles fit into a passage of 51 words
-BANDS, ROWS = 2, 2
+BANDS, ROWS = 6, 2  # two paragraphs at the stated similarity share no band in 0.7 % of cases
 SIMILARITY = 0.75
 WINDOW = MIN_WORDS - SHINGLE_WORDS + 1  # shingles of the shortest passage
 # A passage lacks fewer than this of any window's shingles, so one of so many nearest is in it.

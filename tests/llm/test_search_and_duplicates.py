@@ -13,7 +13,8 @@ from strata.llm.common import ship_library
 from strata.llm.exact_search import exact_top_k
 from strata.llm.graph import connected_components
 from strata.llm.near_search import approximate_top_k
-from strata.llm.repeated_passages import repeated_passages
+from strata.llm.repeated_passages import BANDS, ROWS, paragraph_keys, repeated_passages
+from strata.llm.shingles import MinHash
 from strata.llm.vectors import finite_vectors
 
 
@@ -150,3 +151,16 @@ def test_passages_that_the_first_document_breaks_off(spark):
     found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, dict(rows)[r.doc_id][r.start : r.end], r.cluster_id) for r in found} == wanted
     assert all(r.stays == (r.doc_id == r.cluster_id) for r in found)
+
+
+def test_passages_with_a_changed_word_share_a_key():
+    draw, minhash = random.Random(1), MinHash(BANDS * ROWS)
+    some = lambda count: [f"w{draw.randrange(10**6)}" for _ in range(count)]
+    missed = 0
+    for _ in range(1500):
+        passage = some(51)
+        changed = list(passage)
+        changed[draw.randrange(5, 46)] = "changed"
+        one, other = (paragraph_keys(" ".join([*some(draw.randrange(80)), *p, *some(draw.randrange(80))]), minhash)[0] for p in (passage, changed))
+        missed += not np.isin(one, other).any()
+    assert missed <= 0.005 * 1500
