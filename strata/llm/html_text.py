@@ -46,6 +46,7 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 UNSEEN_TAGS = frozenset(
     "head title script style template noscript svg math iframe object canvas audio video select button textarea datalist".split()
 )
+HEAD_TAGS = frozenset("html head base basefont bgsound link meta title script style template noscript noframes".split())
 CONTENT_TAGS = frozenset(("article", "main"))
 BOILERPLATE_TAGS = frozenset(("nav", "footer", "aside", "form", "dialog", "menu"))
 NAMED_TAGS = UNSEEN_TAGS | CONTENT_TAGS | BOILERPLATE_TAGS | {"header"}
@@ -71,6 +72,7 @@ class _Element:
     boilerplate: bool = False
     only_named: bool = False  # boilerplate by a class or id that a wrapper of the article may carry too
     holds_article: bool = False
+    words: int = 0  # counted for parts that are only named as boilerplate
 
 
 @dataclass(eq=False, slots=True)
@@ -79,11 +81,24 @@ class Block:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
-    def place(self) -> str:
-        """Where the block lies; a part named as boilerplate counts unless it wraps the article."""
+    def count(self, words: int) -> int:
+        """Add the block's words to the named parts around it; returns how many count, none in firm boilerplate."""
+        named, element = [], self.inside
+        while element:
+            if element.only_named:
+                named.append(element)
+            elif element.boilerplate:
+                return 0
+            element = element.parent
+        for element in named:
+            element.words += words
+        return words
+
+    def place(self, page_words: float = np.inf) -> str:
+        """Where the block lies; a part named as boilerplate counts unless it wraps the article or most of ``page_words``."""
         place, element = "elsewhere", self.inside
         while element:
-            if element.boilerplate and not (element.only_named and element.holds_article):
+            if element.boilerplate and not (element.only_named and (element.holds_article or 2 * element.words > page_words)):
                 return "boilerplate"
             if element.tag in CONTENT_TAGS:
                 place = "article"
@@ -106,7 +121,14 @@ class _Blocks(HTMLParser):
         else:
             self.blocks[-1].inside = self.top
 
+    def _end_head(self) -> None:
+        """Its end tag may be left out; what can't stand in a head ends it."""
+        self._close("head")
+        self._cut()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open["head"] and (tag == "body" or self.top.tag == "head" and tag not in HEAD_TAGS):
+            self._end_head()
         if tag in ("p", "li") and self.open[tag]:
             self._close(tag, within=("ul", "ol"))
         if tag not in VOID_TAGS:
@@ -159,6 +181,8 @@ class _Blocks(HTMLParser):
             self._cut()
 
     def handle_data(self, data: str) -> None:
+        if self.top and self.top.tag == "head" and data.strip():
+            self._end_head()
         if not (self.top and self.top.unseen):
             self.blocks[-1].parts.append(data)
             if self.open["a"]:
@@ -220,7 +244,11 @@ def main_text(html: str | None) -> str:
     blocks = [(block, text) for block, text in blocks if text]
     if not blocks:
         return ""
-    rows = _features([(block.place(), text.count(" ") + 1, block.linked) for block, text in blocks])
+    places = [block.place() for block, _ in blocks]
+    if "article" not in places:  # then a named part may be the wrapper of the text
+        page_words = sum(block.count(text.count(" ") + 1) for block, text in blocks)
+        places = [block.place(page_words) for block, _ in blocks]
+    rows = _features([(place, text.count(" ") + 1, block.linked) for place, (block, text) in zip(places, blocks, strict=True)])
     tree = trained_tree()
     return " ".join(text for (_, text), row in zip(blocks, rows.tolist(), strict=True) if _is_text(tree, row))
 

@@ -93,6 +93,13 @@ def test_main_text():
     assert main_text("<div>" + "<b>" * 5000 + "long text " * 40) == ("long text " * 40).strip()
 
 
+def test_main_text_without_end_of_head_or_article():
+    text = "A made-up sentence that is long enough to count as text. " * 4
+    for start in ("<body>", "<div>", "", "<body class='has-sidebar'><div class='page has-sidebar'>"):
+        page = f"<html><head><meta charset='utf-8'><title>No</title>{start}<p>{text}</p><div class='sidebar'><a href='/'>Home</a></div>"
+        assert main_text(page) == text.strip(), start
+
+
 @pytest.fixture(scope="module")
 def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
