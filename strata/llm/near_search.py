@@ -6,7 +6,10 @@ A query also looks under the next nearest axes of every table, and what it
 finds is ranked by the exact inner product of the original vectors.
 
 Vectors are brought to unit length by one more component, so that nearest
-means largest inner product whatever their lengths.
+means largest inner product whatever their lengths. That component would hide
+the direction of vectors much shorter than the longest, so each range of
+lengths is scaled by its own longest vector and has its own tables; a query
+looks in all of them.
 """
 
 from __future__ import annotations
@@ -53,9 +56,14 @@ def nearest_axes(rows: np.ndarray, table: int, count: int) -> np.ndarray:
     return np.argpartition(-both, min(count, both.shape[1]) - 1, axis=1)[:, :count]
 
 
-def _filed(found: DataFrame, width: int, longest: float, tables: int, probes: int, with_vectors: bool) -> DataFrame:
-    """``bucket, rep, asking`` and the vector: candidates under their own axis, queries under all they look at."""
+def _filed(found: DataFrame, width: int, longest: list[float], tables: int, probes: int, with_vectors: bool) -> DataFrame:
+    """``bucket, rep, asking`` and the vector: candidates under their own axis, queries under all they look at.
+
+    ``longest`` holds the largest squared length of each range of lengths, in rising order.
+    """
     padded = 1 << math.ceil(math.log2(width + 1))
+    limits = np.array(longest)
+    step = tables * 2 * padded  # buckets of a range
     kept = ["rep", "vector"] if with_vectors else ["rep"]
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -63,22 +71,25 @@ def _filed(found: DataFrame, width: int, longest: float, tables: int, probes: in
             original = stacked(batch["vector"], width)
             asked = np.flatnonzero(batch["asked"])
             unit = np.zeros((len(batch), padded))
-            unit[:, :width] = original / math.sqrt(longest)
+            # Sums may differ in their last digits from those the limits were taken from.
+            own = np.searchsorted(limits * (1 + 1e-9), (original**2).sum(1)).clip(max=len(limits) - 1)
+            unit[:, :width] = original / np.sqrt(limits[own])[:, None]
             unit[:, width] = np.sqrt(np.maximum(1 - (unit**2).sum(1), 0))
             turned = np.zeros((len(asked), padded))
             turned[:, :width] = original[asked] / np.linalg.norm(original[asked], axis=1)[:, None]
             for table in range(tables):
                 first = table * 2 * padded
-                yield batch[kept].assign(asking=False, bucket=first + nearest_axes(unit, table, 1)[:, 0])
+                yield batch[kept].assign(asking=False, bucket=own * step + first + nearest_axes(unit, table, 1)[:, 0])
                 axes = nearest_axes(turned, table, probes)
                 asking = batch[kept].iloc[np.repeat(asked, axes.shape[1])]
-                yield asking.assign(asking=True, bucket=first + axes.ravel())
+                for at in range(len(limits)):
+                    yield asking.assign(asking=True, bucket=at * step + first + axes.ravel())
 
     return found.mapInPandas(file, f"rep long,{' vector array<double>,' * with_vectors} asking boolean, bucket long")
 
 
 def _found_in_buckets(
-    found: DataFrame, width: int, longest: float, k: int, tables: int = TABLES, probes: int = PROBES
+    found: DataFrame, width: int, longest: list[float], k: int, tables: int = TABLES, probes: int = PROBES
 ) -> DataFrame:
     """``query, rep, score``: the ``k`` best candidates of each query among those it shares a bucket with.
 
@@ -139,8 +150,10 @@ def approximate_top_k(rows: DataFrame, k: int, tables: int = TABLES, probes: int
     """
     found, members = distinct_vectors(rows.where(F.exists("vector", lambda x: x != 0)))
     length = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
-    width, longest = found.agg(F.max(F.size("vector")), F.max(length)).first()
-    width, longest = width or 1, longest or 1.0
+    # Within a range, squared lengths differ by a factor of two at most; 1, which is common, lies amid one.
+    ranges = found.select(F.size("vector").alias("width"), length.alias("length")).groupBy(F.round(F.log2("length")))
+    ranges = ranges.agg(F.max("width").alias("width"), F.max("length").alias("longest")).collect()
+    width, longest = max((r.width for r in ranges), default=1), sorted(r.longest for r in ranges) or [1.0]
     best = _found_in_buckets(found, width, longest, k + 1, tables, probes)
     full = best.groupBy("query").count().where(F.col("count") > k).select(F.col("query").alias("rep"))
     short = found.where("asked").join(full, "rep", "left_anti").select("rep")

@@ -54,6 +54,19 @@ def test_approximate_search(spark, rows):
     assert approximate_top_k(vectors(spark, []), 20).count() == 0
 
 
+def test_approximate_search_beside_very_long_vectors(spark):
+    draw = np.random.default_rng(3)
+    found = draw.normal(size=(6000, 64))
+    found *= np.where(np.arange(6000) % 1501 == 1, 10, 1)[:, None] / np.linalg.norm(found, axis=1)[:, None]
+    rows = [(i if i % 5 or i < 1000 else i + 10_001, v.tolist()) for i, v in enumerate(found)]
+    near = {(r.query_id, r.vec_id) for r in approximate_top_k(vectors(spark, rows), 10).collect()}
+    ids = np.array([i for i, _ in rows])
+    scores = found[:1000:5] @ found.T
+    scores[np.arange(200), np.arange(0, 1000, 5)] = -np.inf
+    wanted = {(5 * q, int(i)) for q, best in enumerate(np.argsort(-scores, axis=1)[:, :10]) for i in ids[best]}
+    assert len(near & wanted) >= 0.9 * len(wanted), len(near & wanted) / len(wanted)
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 7), (200, 201), (202, 201), (300, 300)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
