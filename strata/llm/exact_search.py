@@ -28,6 +28,9 @@ QUERIES_PER_BLOCK = 4_096
 EXACT = 2.0**53  # integers below are exact in double precision
 
 
+_integers = np.vectorize(int, otypes=[object])  # of any size
+
+
 def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     squared = (points**2).sum(1)[:, None] + (pivots**2).sum(1) - 2 * points @ pivots.T
     return np.sqrt(np.maximum(squared, 0))
@@ -66,7 +69,7 @@ def pivot_search(queries: np.ndarray, candidates: np.ndarray, ids: np.ndarray, k
             if integral:
                 scores = queries[asking] @ candidates[part].T
             else:
-                scores = (queries[asking].astype(object) @ candidates[part].astype(object).T).astype(float)
+                scores = (_integers(queries[asking]) @ _integers(candidates[part]).T).astype(float)
             best.add(asking, ids[part], scores)
     return best
 
@@ -102,9 +105,15 @@ def exact_top_k(rows: DataFrame, k: int) -> DataFrame:
     return ranked_neighbours(best, members, k)
 
 
+def scaled(x: Column, factor: int) -> Column:
+    """``floor(factor * x)`` as a double; NaN and infinity stay what they are."""
+    x = x.cast("double") * factor
+    return F.when(F.abs(x) < EXACT, F.floor(x).cast("double")).otherwise(x)
+
+
 def exact_top_k_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 20 best of all vectors, scaled to whole numbers, for every twentieth id."""
+    """The 20 best of all vectors, scaled to whole numbers, for every twentieth id; a score beyond 63 bits is NULL."""
     rows = read_table(spark, tables_dir, "embeddings")
-    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double"))
-    found = exact_top_k(finite_vectors(rows, scaled, F.col("vec_id") % 20 == 0), 20)
-    return found.withColumn("score", F.col("score").cast("long"))
+    vector = F.transform("embedding", lambda x: scaled(x, 64))
+    found = exact_top_k(finite_vectors(rows, vector, F.col("vec_id") % 20 == 0), 20)
+    return found.withColumn("score", F.col("score").try_cast("long"))

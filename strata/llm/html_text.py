@@ -9,6 +9,7 @@ on the small table of labelled blocks below, tells text from the rest.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -69,10 +70,11 @@ class _Element:
     tag: str
     parent: _Element | None
     unseen: bool = False
-    boilerplate: bool = False
-    only_named: bool = False  # boilerplate by a class or id that a wrapper of the article may carry too
+    firm: bool = False  # boilerplate whatever it holds, or inside of such
+    named: bool = False  # boilerplate by a class or id that a wrapper of the text may carry too
     holds_article: bool = False
-    words: int = 0  # counted for parts that are only named as boilerplate
+    words: int = 0  # without those in firm boilerplate
+    place: str = "elsewhere"
 
 
 @dataclass(eq=False, slots=True)
@@ -81,29 +83,39 @@ class Block:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
-    def count(self, words: int) -> int:
-        """Add the block's words to the named parts around it; returns how many count, none in firm boilerplate."""
-        named, element = [], self.inside
-        while element:
-            if element.only_named:
-                named.append(element)
-            elif element.boilerplate:
-                return 0
-            element = element.parent
-        for element in named:
-            element.words += words
-        return words
-
-    def place(self, page_words: float = np.inf) -> str:
-        """Where the block lies; a part named as boilerplate counts unless it wraps the article or most of ``page_words``."""
-        place, element = "elsewhere", self.inside
-        while element:
-            if element.boilerplate and not (element.only_named and (element.holds_article or 2 * element.words > page_words)):
-                return "boilerplate"
-            if element.tag in CONTENT_TAGS:
-                place = "article"
-            element = element.parent
-        return place
+
+def find_places(elements: list[_Element], blocks: list[tuple[Block, int]]) -> None:
+    """Set the place of every element, given in the order of their start tags; blocks come with their words.
+
+    A part named as boilerplate is none if it wraps an article, or most of the
+    words of the article it lies in. On a page without articles, the page
+    takes the article's part.
+    """
+    page_words = 0
+    for block, words in blocks:
+        if block.inside:
+            block.inside.words += words
+        else:
+            page_words += words
+    for element in reversed(elements):
+        if element.parent is None:
+            page_words += element.words * (not element.firm)
+        elif not element.firm:
+            element.parent.words += element.words
+    if any(e.tag in CONTENT_TAGS and e.words and not e.firm for e in elements):
+        page_words = math.inf
+    article_words: dict[_Element | None, float] = {None: page_words}
+    for element in elements:
+        parent = element.parent
+        around = article_words[parent]
+        wraps = element.holds_article or 2 * element.words > around
+        if element.firm or parent and parent.place == "boilerplate" or element.named and not wraps:
+            element.place = "boilerplate"
+        elif element.tag in CONTENT_TAGS:
+            element.place = "article"
+        elif parent:
+            element.place = parent.place
+        article_words[element] = element.words if element.tag in CONTENT_TAGS else around
 
 
 class _Blocks(HTMLParser):
@@ -113,6 +125,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.top: _Element | None = None
         self.open: Counter[str] = Counter()
+        self.elements: list[_Element] = []
         self.blocks = [Block(None)]
 
     def _cut(self) -> None:
@@ -136,7 +149,8 @@ class _Blocks(HTMLParser):
             if attrs or tag in NAMED_TAGS:
                 self.top = self._element(tag, dict(attrs))
             else:
-                self.top = _Element(tag, parent, parent is not None and parent.unseen)
+                self.top = _Element(tag, parent, bool(parent and parent.unseen), bool(parent and parent.firm))
+            self.elements.append(self.top)
             self.open[tag] += 1
         if tag not in INLINE_TAGS:
             self._cut()
@@ -146,7 +160,7 @@ class _Blocks(HTMLParser):
 
     def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
         parent = self.top
-        element = _Element(tag, parent, unseen=tag in UNSEEN_TAGS or bool(parent and parent.unseen))
+        element = _Element(tag, parent, tag in UNSEEN_TAGS or bool(parent and parent.unseen), bool(parent and parent.firm))
         if tag in ("html", "body") or tag in INLINE_TAGS and not attrs.keys() & {"class", "id", "role", "hidden", "style"}:
             return element
         names = {n.lower() for k in ("class", "id") for n in _NAME.findall(attrs.get(k) or "")}
@@ -156,8 +170,8 @@ class _Blocks(HTMLParser):
         hidden = "hidden" in attrs or re.search(r"display\s*:\s*none", attrs.get("style") or "")
         firm = tag in BOILERPLATE_TAGS or (attrs.get("role") or "").lower() in BOILERPLATE_ROLES
         firm = firm or bool(hidden) or bool(names & COMMENT_NAMES) or (tag == "header" and not in_article)
-        element.only_named = not firm and bool(names & BOILERPLATE_NAMES)
-        element.boilerplate = firm or element.only_named
+        element.firm = element.firm or firm
+        element.named = tag not in CONTENT_TAGS and bool(names & BOILERPLATE_NAMES)
         if tag in CONTENT_TAGS:
             while parent and not parent.holds_article:
                 parent.holds_article = True
@@ -244,11 +258,9 @@ def main_text(html: str | None) -> str:
     blocks = [(block, text) for block, text in blocks if text]
     if not blocks:
         return ""
-    places = [block.place() for block, _ in blocks]
-    if "article" not in places:  # then a named part may be the wrapper of the text
-        page_words = sum(block.count(text.count(" ") + 1) for block, text in blocks)
-        places = [block.place(page_words) for block, _ in blocks]
-    rows = _features([(place, text.count(" ") + 1, block.linked) for place, (block, text) in zip(places, blocks, strict=True)])
+    counted = [(block, text.count(" ") + 1) for block, text in blocks]
+    find_places(parser.elements, counted)
+    rows = _features([(block.inside.place if block.inside else "elsewhere", words, block.linked) for block, words in counted])
     tree = trained_tree()
     return " ".join(text for (_, text), row in zip(blocks, rows.tolist(), strict=True) if _is_text(tree, row))
 

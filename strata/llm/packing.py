@@ -35,7 +35,7 @@ EXTRA_SEQUENCE_PENALTY = 4
 CUT_SPACING = 16  # cuts inside a document lie at least this far apart ...
 FORCED_SPACING = 64  # ... and at most this far
 BLOCK_TOKENS = 1 << 18  # tokens that one run of the dynamic program covers
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 # How this family of byte-level vocabularies splits text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -77,11 +77,11 @@ class WordEncoder:
             self.width[i] = len(token)
             self.ends_sentence[i] = token.rstrip(b"\"')").endswith((b".", b"!", b"?", b"\n"))
         self.added = re.compile("|".join(map(re.escape, added))) if added else None
-        self.words: dict[str, bytes] = {}
+        self.words = {"": b""}  # a text that starts with a space has an empty first part
 
     def _learn(self, new: list[str]) -> None:
         if len(self.words) + len(new) > CACHED_WORDS:
-            self.words.clear()
+            self.words = {"": b""}
         ids = np.array(self.encode_ordinary("".join(new)), "<u4")
         ends = np.cumsum(self.width[ids])
         stops = np.searchsorted(ends, np.cumsum([len(w.encode()) for w in new])) + 1
@@ -96,15 +96,14 @@ class WordEncoder:
         if _WIDE_SPACE.search(text) or "\0" in text:  # words can't be told apart by single spaces
             return np.array(self.encode_ordinary(text), "<u4")
         parts = text.replace(" ", "\0 ").split("\0")
-        known = self.words
-        new = [w for w in dict.fromkeys(parts) if w not in known]
+        new = [w for w in dict.fromkeys(parts) if w not in self.words]
         if len(new) > CACHED_WORDS // 2:
             return np.array(self.encode_ordinary(text), "<u4")
         if new:
             self._learn(new)
-            if any(w not in known for w in parts):  # the store was emptied in between
-                self._learn([w for w in dict.fromkeys(parts) if w not in known])
-        return np.frombuffer(b"".join(map(known.__getitem__, parts)), "<u4")
+            if missing := [w for w in dict.fromkeys(parts) if w not in self.words]:  # the store was emptied in between
+                self._learn(missing)
+        return np.frombuffer(b"".join(map(self.words.__getitem__, parts)), "<u4")
 
 
 @lru_cache(maxsize=2)

@@ -1,21 +1,21 @@
-"""Passages that repeat across documents, by MinHash over content-defined paragraphs.
+"""Passages that repeat across documents, by MinHash over paragraphs of 50 words.
 
-Line breaks don't tell where a copied passage begins, so texts are cut at
-places that depend on the words around them only: the shingle with the
-smallest hash in any stretch of 23. A passage of more than 50 words then holds
-at least one whole paragraph that is cut alike wherever it is copied.
+Line breaks don't tell where a copied passage begins, so every run of 50 words
+counts as a paragraph. It is filed under its minimum for each of four hash
+functions. Neighbouring paragraphs mostly share their minima, so a text has one
+key for about six words.
 
-Paragraphs are filed under bands of MinHash values. A document that shares a
-band with others is compared with the first of them, on the whole texts: a
-passage counts if it has at least 50 words and every 50 words of it reach a
-Jaccard similarity of 0.75 on five-word shingles.
+A document that shares a key with others is compared with the first of them, on
+the whole texts: a passage counts if it has at least 50 words and every 50 words
+of it reach a Jaccard similarity of 0.75 on five-word shingles.
 
-Documents whose paragraph lies in no passage of the first may still share one
-with each other. Such a passage holds a shingle near the paragraph that the
-first lacks, so they are filed again under the band together with each of the
-nearest such shingles, and compared with the first of those, until no two are
-filed alike. A line that many documents hold in different surroundings so falls
-apart at once instead of being compared pair by pair.
+The other documents under a key may share more with each other than with the
+first: a passage that the first lacks, or one that goes on where the first breaks
+off. Either holds a shingle that the first lacks near the key, or near the end of
+the passage. So documents are filed again under each of the nearest such
+shingles, and compared with the first of those, until no two are filed alike. A
+line that many documents hold in different surroundings so falls apart at once
+instead of being compared pair by pair.
 
 Documents linked by passages form clusters; in each, the first copy stays.
 """
@@ -34,11 +34,10 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import WORD_PATTERN, cut_lineage, read_table, write_scratch
 from strata.llm.graph import connected_components
-from strata.llm.shingles import SHINGLE_WORDS, MinHash, joined_keys, part_keys, rolling, word_hashes
+from strata.llm.shingles import SHINGLE_WORDS, MinHash, joined_keys, rolling, stretch_minima, word_hashes
 
 MIN_WORDS = 50
-STRETCH = 23  # two stretches of shingles fit into a passage of 51 words
-BANDS, ROWS = 6, 2  # two paragraphs at the stated similarity share no band in 0.7 % of cases
+HASHES = 4  # two paragraphs at the stated similarity share no key in 0.4 % of cases
 SIMILARITY = 0.75
 WINDOW = MIN_WORDS - SHINGLE_WORDS + 1  # shingles of the shortest passage
 # A passage lacks fewer than this of any window's shingles, so one of so many nearest is in it.
@@ -47,32 +46,20 @@ SENT_IDS = 1_000_000  # ids, at most, that every executor gets to pick the texts
 _WORD = re.compile(WORD_PATTERN)
 
 
-def paragraph_starts(shingles: np.ndarray) -> np.ndarray:
-    """Positions of the smallest shingle of every stretch."""
-    if len(shingles) <= STRETCH:
-        return np.array([int(shingles.argmin())])
-    found = []
-    for at in range(0, len(shingles) - STRETCH + 1, 1 << 16):
-        windows = np.lib.stride_tricks.sliding_window_view(shingles[at : at + (1 << 16) + STRETCH - 1], STRETCH)
-        found.append(at + np.arange(len(windows)) + windows.argmin(axis=1))
-    return np.unique(np.concatenate(found))
-
-
 def paragraph_keys(text: str | None, minhash: MinHash) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys of a text's paragraphs and the shingles where these begin; none for texts shorter than a passage.
+    """Keys of a text's paragraphs and the places of their shingles; none for texts shorter than a passage.
 
-    A key that repeats within a stretch is given once.
+    A key that repeats within the length of a paragraph is given once.
     """
     shingles = rolling(word_hashes(text), SHINGLE_WORDS)
     if len(shingles) < WINDOW:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    starts = paragraph_starts(shingles)
-    keys = part_keys(shingles, starts, minhash, BANDS).ravel()
-    places = np.tile(starts, BANDS)
+    places = stretch_minima(shingles, WINDOW, minhash)
+    keys = shingles[places].view(np.int64)
     order = np.lexsort((places, keys))
     keys, places = keys[order], places[order]
     new = np.ones(len(keys), bool)
-    new[1:] = (np.diff(keys) != 0) | (np.diff(places // STRETCH) != 0)
+    new[1:] = (np.diff(keys) != 0) | (np.diff(places // WINDOW) != 0)
     return keys[new], places[new]
 
 
@@ -84,6 +71,12 @@ def finer_keys(shingles: np.ndarray, known: np.ndarray, key: int, place: int) ->
     return np.unique(joined_keys(key, shingles[new[max(0, middle - NEAREST) : middle + NEAREST]]))
 
 
+def next_to(known: np.ndarray, start: int, end: int) -> np.ndarray:
+    """The nearest places before ``start`` and from ``end`` on, within a paragraph's length, that are not ``known``."""
+    before = start - 1 - np.flatnonzero(~known[max(0, start - WINDOW) : start][::-1])[:NEAREST]
+    return np.concatenate([before, end + np.flatnonzero(~known[end : end + WINDOW])[:NEAREST]])
+
+
 def shared_passages(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
     """Passages ``(first word, end)`` of one text that the other holds too; both given as hashed shingles."""
     size = WINDOW
@@ -103,7 +96,7 @@ def shared_passages(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]
 
 
 def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    minhash = MinHash(BANDS * ROWS)
+    minhash = MinHash(HASHES)
     for batch in batches:
         filed = [paragraph_keys(text.as_py(), minhash) for text in batch.column(1)]
         ids = np.repeat(np.array(batch.column(0)), [len(keys) for keys, _ in filed])
@@ -114,8 +107,8 @@ def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The passages that two documents share, once as they lie in either.
 
-    Rows without words are finer keys of the paragraphs outside of them, which
-    begin at the shingle ``start``.
+    Rows without words are finer keys, filed at the shingle ``start``: of the
+    paragraphs outside of all passages, and of what lies next to a passage.
     """
     for batch in batches:
         rows = []
@@ -127,11 +120,15 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 spans = [m.span() for m in _WORD.finditer(of)] if passages else []
                 rows += [(a, spans[s][0], spans[e - 1][1], e - s, b, stays, 0) for s, e in passages]
                 if not stays:
-                    for s, e in passages:
-                        inside[s : e - SHINGLE_WORDS + 1] = True
+                    shared = passages
+            for s, e in shared:
+                inside[s : e - SHINGLE_WORDS + 1] = True
             # Rows that share an id may hold a shorter text than the one that was filed.
             left = [(k, p) for k, p in zip(keys, places, strict=True) if p < len(own) and not inside[p]]
-            known = np.isin(own, other) if left else inside
+            known = np.isin(own, other) if left or shared else inside
+            for s, e in shared:
+                beside = next_to(known, s, e - SHINGLE_WORDS + 1)
+                rows += [(doc, p, 0, 0, first, False, k) for k, p in zip(joined_keys(first, own[beside]), beside, strict=True)]
             rows += [(doc, p, 0, 0, first, False, finer) for k, p in left for finer in finer_keys(own, known, k, p)]
         yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "n_words", "other_id", "stays", "key"])
 

@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 SHINGLE_WORDS = 5
-CACHED_WORDS = 500_000
+CACHED_WORDS = 50_000  # per worker process; more would save little time
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -69,19 +69,22 @@ def band_keys(minima: np.ndarray, bands: int) -> np.ndarray:
     return ((keys ^ (keys >> np.uint64(32))) * _MIX).view(np.int64)
 
 
-def part_keys(shingles: np.ndarray, starts: np.ndarray, minhash: MinHash, bands: int) -> np.ndarray:
-    """Band keys of the parts of a text that begin at ``starts``, a row per band; each part holds the next one's start too."""
-    short = (shingles >> np.uint64(32)).astype(np.uint32)
-    keys = []
-    for band, rows in enumerate(np.split(np.arange(len(minhash.flip)), bands)):
-        key = np.full(len(starts), band + 1, np.uint64)
-        for row in rows:
-            hashed = (short ^ minhash.flip[row]) * minhash.factor[row]
-            least = np.minimum.reduceat(hashed, starts)
-            least[:-1] = np.minimum(least[:-1], hashed[starts[1:]])
-            key = (key ^ (key >> np.uint64(29))) * _MIX + least
-        keys.append((key ^ (key >> np.uint64(32))) * _MIX)
-    return np.stack(keys).view(np.int64)
+def stretch_minima(shingles: np.ndarray, size: int, minhash: MinHash) -> np.ndarray:
+    """Places of the minima of every run of ``size`` shingles, for all hash functions together.
+
+    Runs that overlap mostly share their minimum, so there are few. Of equal
+    shingles in a run the first one counts.
+    """
+    short, places = (shingles >> np.uint64(32)).astype(np.uint32), np.arange(len(shingles), dtype=np.uint64)
+    found = []
+    for flip, factor in zip(minhash.flip, minhash.factor, strict=True):
+        least, covered = ((short ^ flip) * factor).astype(np.uint64) << np.uint64(32) | places, 1
+        while covered < size:
+            step = min(covered, size - covered)
+            least = np.minimum(least[:-step], least[step:])
+            covered += step
+        found.append(least[np.diff(least, prepend=~least[:1]) != 0] & np.uint64(0xFFFFFFFF))
+    return np.unique(np.concatenate(found)).astype(np.int64)
 
 
 def joined_keys(key: int, shingles: np.ndarray) -> np.ndarray:

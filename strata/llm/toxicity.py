@@ -29,7 +29,7 @@ SAMPLE_PER_LABEL = 4_000  # labelled documents, at most, that training sees of e
 EPOCHS = 6
 RATE = 0.1
 THRESHOLD = 0.3
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 STRETCH = 1 << 16  # words of a text that are convolved at once
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -177,11 +177,12 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL)
     """A model and a threshold per language from at most ``per_label`` documents of either label.
 
     ``labels`` holds ``doc_id`` and ``toxic``; rows without either are left
-    out. The sample is drawn by a hash of the id. A fifth of it is kept from
+    out, and one toxic label outweighs others of the same document. The sample is drawn by a hash of the id. A fifth of it is kept from
     training; each language's threshold is set there, halfway between the
     scores that its labels separate best, if it has at least ten toxic texts.
     """
-    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna().dropDuplicates(["doc_id"])
+    known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")).dropna()
+    counts = dict(map(tuple, known.groupBy("toxic").count().collect()))
     order = F.xxhash64("doc_id", F.lit(5))
     drawn = [known.where(F.col("toxic") == t).orderBy(order, "doc_id").limit(per_label) for t in (0, 1)]
     sample = F.broadcast(drawn[0].unionByName(drawn[1]))  # bounded by the limit
@@ -189,20 +190,24 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL)
     rows = rows.drop_duplicates("doc_id")
     apart = rows["doc_id"].map(lambda d: zlib.crc32(f"apart {d}".encode()) % 5 == 0).to_numpy(bool)
     fitted = ToxicityModel().fit(rows["text"][~apart].tolist(), rows["toxic"][~apart].tolist())
+    # The limit may hold back more of one label than of the other; scores and thresholds follow the true shares.
+    weight = {t: counts.get(t, 0) / max(min(counts.get(t, 0), per_label), 1) for t in (0, 1)}
+    if all(weight.values()):
+        fitted.level += np.float32(np.log(weight[1] / weight[0]))
     kept = rows[apart].assign(score=[fitted.score(t) for t in rows["text"][apart]])
     thresholds = {
-        str(lang): best_threshold(part["score"].to_numpy(), part["toxic"].to_numpy())
+        str(lang): best_threshold(part["score"].to_numpy(), part["toxic"].to_numpy(), part["toxic"].map(weight).to_numpy())
         for lang, part in kept.groupby("lang")
         if part["toxic"].sum() >= 10
     }
     return fitted, thresholds
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
+def best_threshold(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
     """The score from which on texts are called toxic with the highest F1, between 0.1 and 0.9."""
     order = np.argsort(-scores)
-    ranked, hits = scores[order], np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(ranked) + 1) + labels.sum())
+    ranked, hits = scores[order], np.cumsum((labels * weights)[order])
+    f1 = 2 * hits / (np.cumsum(weights[order]) + (labels * weights).sum())
     at = int(f1.argmax())
     below = ranked[at + 1] if at + 1 < len(ranked) else 0.0
     return float(np.clip((ranked[at] + below) / 2, 0.1, 0.9))

@@ -35,7 +35,7 @@ PARTS = 4
 ENTRIES = 256
 ROUNDS = 4
 SCALE = 1024
-BLOCK = 2048  # vectors that share a tree per part
+BLOCK = 512  # vectors that share a tree per part; building one takes time in proportion to its square
 # Longer vectors could lie farther from an entry, squared, than 63 bits hold.
 LONGEST = 2.0**29 / SCALE
 

@@ -32,9 +32,9 @@ def distinct_vectors(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct vectors ``rep, vector, asked`` and members ``vec_id, rep, is_query``.
 
     ``rep`` is the smallest id of a vector; ``asked`` tells whether any of its
-    rows is a query.
+    rows is a query. Of different vectors under one id the smallest counts.
     """
-    rows = rows.dropDuplicates(["vec_id"])
+    rows = rows.groupBy("vec_id").agg(F.min("vector").alias("vector"), F.max("is_query").alias("is_query"))
     found = cut_lineage(rows.groupBy("vector").agg(F.min("vec_id").alias("rep"), F.max("is_query").alias("asked"), F.count(F.lit(1)).alias("rows")))
     # Only repeated vectors need a join to find their members.
     single = found.where("rows = 1").select(F.col("rep").alias("vec_id"), "rep", F.col("asked").alias("is_query"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 
 from strata.llm import near_duplicates as near
 from strata.llm.common import ship_library
-from strata.llm.exact_search import exact_top_k
+from strata.llm.exact_search import exact_top_k, exact_top_k_job
 from strata.llm.graph import connected_components
 from strata.llm.near_search import approximate_top_k
-from strata.llm.repeated_passages import BANDS, ROWS, paragraph_keys, repeated_passages
+from strata.llm.repeated_passages import HASHES, paragraph_keys, repeated_passages
 from strata.llm.shingles import MinHash
 from strata.llm.vectors import finite_vectors
 
@@ -45,6 +46,20 @@ def test_exact_search(spark, rows):
     assert exact_top_k(vectors(spark, []), 7).count() == 0
 
 
+def test_exact_search_over_a_stored_table(spark, tmp_path):
+    """Components are scaled to whole numbers; NULL, NaN and infinity take no part, very long vectors do."""
+    draw = np.random.default_rng(8)
+    rows = [(i, draw.normal(size=4).tolist()) for i in range(300)]
+    rows += [(300, None), (320, [math.nan] * 4), (340, [1.0, math.inf, 0.0, 0.0]), (360, [1.0, None, 0.0, 0.0]), (361, [1e12, 0.0, 0.0, -1e3])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    whole = {i: [math.floor(64 * x) for x in v] for i, v in rows if v and None not in v and np.isfinite(v).all()}
+    wanted = []
+    for q in (i for i in whole if i % 20 == 0):
+        scored = sorted((-sum(a * b for a, b in zip(whole[q], v, strict=True)), i) for i, v in whole.items() if i != q)
+        wanted += [(q, rank, i, -s) for rank, (s, i) in enumerate(scored[:20], 1)]
+    assert sorted(map(tuple, exact_top_k_job(spark, str(tmp_path)).collect())) == sorted(wanted)
+
+
 def test_approximate_search(spark, rows):
     found = {(r.query_id, r.vec_id) for r in approximate_top_k(vectors(spark, rows), 7).collect()}
     wanted = {(q, i) for q, _, i, _ in brute([r for r in rows if r[1] != [0.0] * 6], 7)}
@@ -166,8 +181,23 @@ def test_passages_that_the_first_document_breaks_off(spark):
     assert all(r.stays == (r.doc_id == r.cluster_id) for r in found)
 
 
+def test_passages_that_go_on_where_the_first_document_breaks_off(spark):
+    """Documents 2 and 3 share 140 words, of which document 1 holds 60 in the middle."""
+    ship_library(spark)
+    draw = random.Random(13)
+    some = lambda count: [f"w{draw.randrange(10**6)}" for _ in range(count)]
+    rows, wanted = [], set()
+    for i in range(1, 121, 3):
+        passage = some(140)
+        texts = [[*some(30), *passage[40:100], *some(30)], [*some(20), *passage, *some(30)], [*some(30), *passage, *some(9)]]
+        rows += [(i + n, " ".join(text)) for n, text in enumerate(texts)]
+        wanted |= {(i + n, " ".join(passage)) for n in (1, 2)}
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert wanted <= {(r.doc_id, dict(rows)[r.doc_id][r.start : r.end]) for r in found}
+
+
 def test_passages_with_a_changed_word_share_a_key():
-    draw, minhash = random.Random(1), MinHash(BANDS * ROWS)
+    draw, minhash = random.Random(1), MinHash(HASHES)
     some = lambda count: [f"w{draw.randrange(10**6)}" for _ in range(count)]
     missed = 0
     for _ in range(1500):

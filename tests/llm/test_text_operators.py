@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -13,7 +14,7 @@ import pytest
 from strata.llm.common import ship_library
 from strata.llm.html_text import main_text
 from strata.llm.mixing import document_sizes, mix_sources, mixing_rates
-from strata.llm.packing import best_cuts, pack_documents
+from strata.llm.packing import WordEncoder, best_cuts, pack_documents
 from strata.llm.pii import BASE_KINDS, find_spans, luhn, mask, mod97
 from strata.llm.token_counts import TokenCounter
 from strata.llm.toxicity import ToxicityModel, drop_toxic
@@ -100,6 +101,27 @@ def test_main_text_without_end_of_head_or_article():
         assert main_text(page) == text.strip(), start
 
 
+@pytest.mark.parametrize("name", ["category-social", "with-sidebar", "article-ads-enabled"])
+def test_main_text_in_parts_with_misleading_names(name):
+    text = "A made-up sentence that is long enough to count as text. " * 4
+    rest = "<div class='ad'>Buy this now.</div>"
+    for page in (
+        f"<article class='{name}'><h1>Headline</h1><p>{text}</p>{rest}</article>",
+        f"<article><h1>Headline</h1><div class='{name}'><p>{text}</p></div>{rest}</article>",
+        f"<main class='{name}'><h1>Headline</h1><article><div id='{name}'><p>{text}</p></div></article>{rest}</main>",
+    ):
+        assert main_text(page) == f"Headline {text.strip()}", page
+
+
+def test_main_text_of_deeply_nested_pages_takes_time_in_proportion():
+    def seconds(tags):
+        start = time.process_time()
+        main_text("<body>" + "<div class='a'>word </p>" * tags)
+        return time.process_time() - start
+
+    assert seconds(16_000) < 6 * max(seconds(4_000), 0.02)
+
+
 @pytest.fixture(scope="module")
 def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -125,6 +147,19 @@ def test_pieces_join_to_the_tokenizers_ids(spark, tokenizer_path):
     assert pack_documents(documents(spark, []), tokenizer_path).count() == 0
 
 
+def test_one_encoder_gives_every_text_the_tokenizers_ids(tokenizer_path, monkeypatch):
+    """What earlier texts left in the store of words never changes later ones, also once it has been emptied."""
+    from tokenizers import Tokenizer
+
+    with open(tokenizer_path, encoding="utf-8") as file:
+        encoder, plain = WordEncoder(file.read()), Tokenizer.from_file(tokenizer_path)
+    monkeypatch.setattr("strata.llm.packing.CACHED_WORDS", 40)
+    draw = random.Random(8)
+    parts = [" ", "hello", " world", "we", " say", ".", "\n", "é", "1", " to", " you", "'s", "<|endoftext|>", "_", "  "]
+    for text in [" hello world", "we say hello to you"] + ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(5000)]:
+        assert encoder.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_cuts_cost_as_little_as_any():
     draw = random.Random(1)
     for _ in range(200):
