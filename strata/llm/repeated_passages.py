@@ -1,9 +1,10 @@
 """Passages that repeat across documents, by MinHash over paragraphs of 50 words.
 
 Line breaks don't tell where a copied passage begins, so every run of 50 words
-counts as a paragraph. It is filed under its minimum for each of four hash
-functions. Neighbouring paragraphs mostly share their minima, so a text has one
-key for about six words.
+counts as a paragraph. Its minimum is taken for each of a few hash functions;
+neighbouring paragraphs mostly share their minima, so there are few. A paragraph
+is filed under its minimum together with the smallest shingle just before, and
+again with the one just after. So a phrase alone, however common, joins nothing.
 
 A document that shares a key with others is compared with the first of them, on
 the whole texts: a passage counts if it has at least 50 words and every 50 words
@@ -34,10 +35,11 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import WORD_PATTERN, cut_lineage, read_table, write_scratch
 from strata.llm.graph import connected_components
-from strata.llm.shingles import SHINGLE_WORDS, MinHash, joined_keys, rolling, stretch_minima, word_hashes
+from strata.llm.shingles import SHINGLE_WORDS, MinHash, joined_keys, paired_keys, rolling, stretch_minima, word_hashes
 
 MIN_WORDS = 50
-HASHES = 4  # two paragraphs at the stated similarity share no key in 0.4 % of cases
+HASHES = 4
+BESIDE = 10  # shingles before or after a minimum that a key covers too
 SIMILARITY = 0.75
 WINDOW = MIN_WORDS - SHINGLE_WORDS + 1  # shingles of the shortest passage
 # A passage lacks fewer than this of any window's shingles, so one of so many nearest is in it.
@@ -47,7 +49,7 @@ _WORD = re.compile(WORD_PATTERN)
 
 
 def paragraph_keys(text: str | None, minhash: MinHash) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of a text's paragraphs and the places of their shingles; none for texts shorter than a passage.
+    """Keys of a text's paragraphs and the places of their minima; none for texts shorter than a passage.
 
     A key that repeats within the length of a paragraph is given once.
     """
@@ -55,7 +57,10 @@ def paragraph_keys(text: str | None, minhash: MinHash) -> tuple[np.ndarray, np.n
     if len(shingles) < WINDOW:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     places = stretch_minima(shingles, WINDOW, minhash)
-    keys = shingles[places].view(np.int64)
+    beside = np.lib.stride_tricks.sliding_window_view(shingles, BESIDE).min(axis=1)
+    before, after = places[places >= BESIDE], places[places < len(beside) - 1]
+    keys = np.concatenate([paired_keys(beside[before - BESIDE], shingles[before]), paired_keys(shingles[after], beside[after + 1])])
+    places = np.concatenate([before, after])
     order = np.lexsort((places, keys))
     keys, places = keys[order], places[order]
     new = np.ones(len(keys), bool)
@@ -77,12 +82,18 @@ def next_to(known: np.ndarray, start: int, end: int) -> np.ndarray:
     return np.concatenate([before, end + np.flatnonzero(~known[end : end + WINDOW])[:NEAREST]])
 
 
+def held(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Which of the shingles another text has too."""
+    other = np.sort(other)
+    return other[np.searchsorted(other, own).clip(max=len(other) - 1)] == own
+
+
 def shared_passages(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
     """Passages ``(first word, end)`` of one text that the other holds too; both given as hashed shingles."""
     size = WINDOW
     if min(len(own), len(other)) < size:
         return []
-    found = np.isin(own, other)
+    found = held(own, other)
     counts = np.concatenate([[0], np.cumsum(found)])
     shared = counts[size:] - counts[:-size]
     starts = np.flatnonzero(shared >= SIMILARITY * (2 * size - shared))
@@ -111,9 +122,11 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     paragraphs outside of all passages, and of what lies next to a passage.
     """
     for batch in batches:
-        rows = []
+        rows, last, other = [], None, np.empty(0, np.uint64)
         for doc, first, keys, places, text, first_text in batch[["doc_id", "first", "keys", "places", "text", "first_text"]].itertuples(index=False):
-            own, other = (rolling(word_hashes(t), SHINGLE_WORDS) for t in (text, first_text))
+            own = rolling(word_hashes(text), SHINGLE_WORDS)
+            if first_text != last:  # the same first document often comes many times in a row
+                last, other = first_text, rolling(word_hashes(first_text), SHINGLE_WORDS)
             inside = np.zeros(len(own), bool)
             for a, b, of, x, y, stays in ((doc, first, text, own, other, False), (first, doc, first_text, other, own, True)):
                 passages = shared_passages(x, y)
@@ -125,7 +138,7 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 inside[s : e - SHINGLE_WORDS + 1] = True
             # Rows that share an id may hold a shorter text than the one that was filed.
             left = [(k, p) for k, p in zip(keys, places, strict=True) if p < len(own) and not inside[p]]
-            known = np.isin(own, other) if left or shared else inside
+            known = held(own, other) if (left or shared) and len(other) else inside
             for s, e in shared:
                 beside = next_to(known, s, e - SHINGLE_WORDS + 1)
                 rows += [(doc, p, 0, 0, first, False, k) for k, p in zip(joined_keys(first, own[beside]), beside, strict=True)]
