@@ -14,7 +14,8 @@ The other documents under a key may share more with each other than with the
 first: a passage that the first lacks, or one that goes on where the first breaks
 off. Either holds a shingle that the first lacks near the key, or near the end of
 the passage. So documents are filed again under each of the nearest such
-shingles, and compared with the first of those, until no two are filed alike. A
+shingles, and compared with the first of those, until no two are filed alike.
+What goes on next to a passage is looked for once, after the first comparison. A
 line that many documents hold in different surroundings so falls apart at once
 instead of being compared pair by pair.
 
@@ -115,11 +116,11 @@ def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "key": pa.array(keys, pa.int64()), "place": pa.array(places, pa.int32())})
 
 
-def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _compare(batches: Iterator[pd.DataFrame], go_on: bool = True) -> Iterator[pd.DataFrame]:
     """The passages that two documents share, once as they lie in either.
 
     Rows without words are finer keys, filed at the shingle ``start``: of the
-    paragraphs outside of all passages, and of what lies next to a passage.
+    paragraphs outside of all passages and, to ``go_on``, of what lies next to a passage.
     """
     for batch in batches:
         rows, last, other = [], None, np.empty(0, np.uint64)
@@ -139,14 +140,14 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             # Rows that share an id may hold a shorter text than the one that was filed.
             left = [(k, p) for k, p in zip(keys, places, strict=True) if p < len(own) and not inside[p]]
             known = held(own, other) if (left or shared) and len(other) else inside
-            for s, e in shared:
+            for s, e in shared if go_on else ():
                 beside = next_to(known, s, e - SHINGLE_WORDS + 1)
                 rows += [(doc, p, 0, 0, first, False, k) for k, p in zip(joined_keys(first, own[beside]), beside, strict=True)]
             rows += [(doc, p, 0, 0, first, False, finer) for k, p in left for finer in finer_keys(own, known, k, p)]
         yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "n_words", "other_id", "stays", "key"])
 
 
-def _compare_with_first(filed: DataFrame, texts: DataFrame) -> DataFrame:
+def _compare_with_first(filed: DataFrame, texts: DataFrame, go_on: bool) -> DataFrame:
     """What ``_compare`` finds between every document and the first one under each of its keys."""
     shared = filed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     pairs = filed.join(shared.drop("last"), "key").where("doc_id <> first").groupBy(F.col("doc_id").alias("own"), "first")
@@ -161,7 +162,7 @@ def _compare_with_first(filed: DataFrame, texts: DataFrame) -> DataFrame:
         F.col("own_text").alias("text"), F.col("o.text").alias("first_text"),
     )
     schema = "doc_id long, start long, end long, n_words long, other_id long, stays boolean, key long"
-    return cut_lineage(compared.mapInPandas(_compare, schema))
+    return cut_lineage(compared.mapInPandas(lambda batches: _compare(batches, go_on), schema))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -178,7 +179,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     filed = write_scratch(texts.mapInArrow(_file, "doc_id long, key long, place int"))
     found = None
     while found is None or not filed.isEmpty():
-        compared = _compare_with_first(filed, texts)
+        compared = _compare_with_first(filed, texts, go_on=found is None)
         passages = compared.where("n_words > 0").drop("key")
         found = passages if found is None else found.unionByName(passages)
         filed = compared.where("n_words = 0").select("doc_id", "key", F.col("start").cast("int").alias("place"))
