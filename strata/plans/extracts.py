@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.plans.storage import TableStore
-from strata.sources.extracts import delivery_manifest, parse_extract, rejected_lines, split_rejects
+from strata.sources.extracts import delivery_manifest, parse_extract, rejected_lines
+from strata.sources.schemas import EXTRACTS
 from strata.sources.tables import read_table
 
 LINES_TABLE = "extract_lines"
@@ -17,10 +19,15 @@ def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parsed_extract(spark: SparkSession, tables_dir: str, extract: str, delivery_date=None) -> DataFrame:
-    """Accepted typed rows of the chosen delivery of one extract; its rejected lines are kept in a quarantine table."""
-    accepted, rejected = split_rejects(parse_extract(read_lines(spark, tables_dir), extract, delivery_date), extract)
-    TableStore(spark).replace("quality", f"{extract}_rejects", rejected)
-    return accepted
+    """Accepted typed rows of the chosen delivery of one extract; its rejected lines are kept in a quarantine table.
+
+    The lines are parsed once, into a table that both parts are read from.
+    """
+    store = TableStore(spark)
+    parsed = store.stored("raw", f"{extract}_lines", parse_extract(read_lines(spark, tables_dir), extract, delivery_date))
+    rejected = parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    store.replace("quality", f"{extract}_rejects", rejected)
+    return parsed.filter(F.col("reason").isNull()).select(*EXTRACTS[extract].columns)
 
 
 def parse_customer_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -218,7 +218,7 @@ def _published(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
         out = build_star(cleanse_all(read_raw_tables(spark, tables_dir)), "repaired", keep)[name]
         if name == "fact_sales":
             out = keep(name, out)
-    store.name_in_catalog("star", STAR_TABLES if name == "fact_sales" else (name,))
+    store.publish("star", STAR_TABLES if name == "fact_sales" else (name,))
     return out
 
 

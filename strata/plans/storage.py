@@ -1,18 +1,12 @@
-"""Versioned Parquet tables under one warehouse root.
+"""The tables of a warehouse: Parquet folders, named in Spark's catalog.
 
-Each table is a folder of versions ``v=<number>``. A refresh writes a new
-version beside the current one; Spark's job commit drops a ``_SUCCESS``
-marker into it only when every task has committed. Readers take the highest
-committed version, so a load that fails or is stopped half way leaves the
-previous contents visible, and a rerun simply writes the next version.
-Earlier versions stay as history; nothing is deleted.
+Every layer is a database of the session's catalog, every table a view in it.
+A load writes its rows to a new folder; once Spark has committed the write, one
+catalog statement points the view there. A load that fails or is stopped half
+way leaves the previous contents in place, and a rerun simply writes again.
 
-Tables that belong together are replaced within :meth:`TableStore.together`.
-Their layer then keeps releases, small tables that say which version of each
-table is current, and one new release switches all of them at once.
-
-All file-system calls go through Hadoop's ``FileSystem``, so the root may
-be on HDFS, an object store or a local disk.
+How long the names last is up to the catalog: Spark's default one ends with the
+application, a metastore keeps them for all that follow.
 """
 
 from __future__ import annotations
@@ -21,12 +15,12 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 LAYERS = ("raw", "cleansed", "star", "quality", "audit", "state")
-RELEASES = "releases"  # per layer, the table of its current versions
 
 
 def default_root(spark: SparkSession) -> str:
@@ -47,158 +41,124 @@ def default_root(spark: SparkSession) -> str:
 
 
 class TableStore:
-    """Versioned tables of one warehouse root."""
+    """Tables of one warehouse; ``name`` starts the names of its databases and by default follows from the root."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str | None = None, name: str | None = None) -> None:
         self.spark = spark
         self.root = (root or default_root(spark)).rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._jvm = jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(self._conf)
-        self._pending: dict[str, dict[str, int]] = {}
+        self.name = name or f"strata_{sha256(self.root.encode()).hexdigest()[:12]}"
+        self._pending: dict[str, dict[str, str]] = {}
+        self._written: dict[tuple[str, str], list[str]] = {}
+        self._current: dict[tuple[str, str], str] = {}
 
-    # -- paths ---------------------------------------------------------------
+    # -- names ---------------------------------------------------------------
     def table_path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def _path(self, p: str):
-        return self._jvm.org.apache.hadoop.fs.Path(p)
-
-    def _versions(self, layer: str, table: str) -> list[tuple[int, bool]]:
-        folder = self._path(self.table_path(layer, table))
-        if not self._fs.exists(folder):
-            return []
-        out = []
-        for status in self._fs.listStatus(folder):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v="):
-                number = int(name[2:])
-                committed = self._fs.exists(self._path(f"{status.getPath().toString()}/_SUCCESS"))
-                out.append((number, committed))
-        return sorted(out)
-
-    def _committed(self, layer: str, table: str) -> int | None:
-        committed = [n for n, ok in self._versions(layer, table) if ok]
-        return committed[-1] if committed else None
-
-    def _released(self, layer: str) -> dict[str, int] | None:
-        """Current version of every table of a layer that keeps releases, else None."""
-        number = self._committed(layer, RELEASES)
-        if number is None:
-            return None
-        release = self.spark.read.parquet(f"{self.table_path(layer, RELEASES)}/v={number}")
-        return {r["table_name"]: r["version"] for r in release.collect()}
-
-    def _release(self, layer: str, versions: dict[str, int]) -> None:
-        release = self.spark.createDataFrame(list(versions.items()), "table_name string, version bigint")
-        self._write(layer, RELEASES, release.coalesce(1))
-
-    def current_version(self, layer: str, table: str) -> int | None:
-        if table in self._pending.get(layer, {}):
-            return self._pending[layer][table]
-        released = self._released(layer)
-        return self._committed(layer, table) if released is None else released.get(table)
+    def table_name(self, layer: str, table: str) -> str:
+        """The table's name in the catalog."""
+        return f"`{self.name}_{layer}`.`{table}`"
+
+    def ensure_layers(self) -> None:
+        """Create the databases of all layers if missing."""
+        for layer in LAYERS:
+            self._ensure_layer(layer)
+
+    def _ensure_layer(self, layer: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}_{layer}` LOCATION '{self.root}/{layer}/names'")
+
+    def _point(self, layer: str, table: str, folder: str) -> None:
+        self._ensure_layer(layer)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(layer, table)} AS SELECT * FROM parquet.`{folder}`")
+        self._current[layer, table] = folder
+
+    def exists(self, layer: str, table: str) -> bool:
+        return table in self._pending.get(layer, {}) or self.spark.catalog.tableExists(self.table_name(layer, table))
 
     @contextmanager
     def together(self, layer: str) -> Iterator[None]:
-        """Tables of ``layer`` replaced within the block become current at once when it ends.
+        """Tables of ``layer`` replaced within the block get their new contents when it ends.
 
         Until then only this store reads them. If the block fails or is
         stopped, every table keeps its previous contents.
         """
-        if self._released(layer) is None:
-            folder = self._path(f"{self.root}/{layer}")
-            tables = [s.getPath().getName() for s in self._fs.listStatus(folder)] if self._fs.exists(folder) else []
-            found = {table: self._committed(layer, table) for table in tables}
-            self._release(layer, {table: version for table, version in found.items() if version is not None})
         self._pending[layer] = {}
         try:
             yield
-            self._release(layer, {**self._released(layer), **self._pending[layer]})
+            for table, folder in self._pending[layer].items():
+                self._point(layer, table, folder)
         finally:
             del self._pending[layer]
 
-    def exists(self, layer: str, table: str) -> bool:
-        return self.current_version(layer, table) is not None
+    def publish(self, layer: str, tables: tuple[str, ...]) -> None:
+        """Give tables of a layer their plain names in the current database; they follow every later load.
 
-    def ensure_layers(self) -> None:
-        """Create the layer folders if missing."""
-        for layer in LAYERS:
-            self._fs.mkdirs(self._path(f"{self.root}/{layer}"))
+        A name is taken anew by each call, since a table's columns may have
+        changed.
+        """
+        for table in tables:
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{table}` AS SELECT * FROM {self.table_name(layer, table)}")
 
-    def create_if_missing(self, layer: str, table: str, schema) -> None:
-        """Give a table an empty first version if it has no committed one."""
-        if not self.exists(layer, table):
-            self.replace(layer, table, self.spark.createDataFrame([], schema))
+    def forget(self, layer: str) -> None:
+        """Drop the names of all tables of a layer, and their plain names; other views of the same name stay.
+
+        The files stay until they are removed.
+        """
+        self._ensure_layer(layer)
+        for row in self.spark.sql(f"SHOW VIEWS IN `{self.name}_{layer}`").where("NOT isTemporary").collect():
+            table = row["viewName"]
+            if self.spark.catalog.tableExists(table):
+                about = {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED `{table}`").collect()}
+                if self.table_name(layer, table) in (about.get("View Text") or ""):
+                    self.spark.sql(f"DROP VIEW `{table}`")
+            self.spark.sql(f"DROP VIEW {self.table_name(layer, table)}")
 
     # -- reading and writing -------------------------------------------------
     def read(self, layer: str, table: str) -> DataFrame:
-        version = self.current_version(layer, table)
-        if version is None:
-            raise FileNotFoundError(f"{layer}.{table} has no committed version under {self.root}")
-        return self.spark.read.parquet(f"{self.table_path(layer, table)}/v={version}")
+        if folder := self._pending.get(layer, {}).get(table):
+            return self.spark.read.parquet(folder)
+        if not self.exists(layer, table):
+            raise FileNotFoundError(f"{layer}.{table} has not been loaded under {self.root}")
+        return self.spark.table(self.table_name(layer, table))
 
     def replace(self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the table's new contents and return its row count.
 
         The count is observed during the write, so the data is read once.
-        Until the write commits, readers keep seeing the previous version.
         """
-        number, rows = self._write(layer, table, df, partition_by)
+        folder = f"{self.table_path(layer, table)}/{uuid.uuid4().hex}"
+        self._written.setdefault((layer, table), []).append(folder)
+        observation = Observation(f"rows_{uuid.uuid4().hex}")
+        writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write
+        writer.parquet(folder, partitionBy=partition_by)
         if layer in self._pending:
-            self._pending[layer][table] = number
-        elif (released := self._released(layer)) is not None:
-            self._release(layer, {**released, table: number})
-        return rows
-
-    def _write(self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> tuple[int, int]:
-        """Write ``df`` as the table's next version; its number and row count."""
-        versions = self._versions(layer, table)
-        number = (versions[-1][0] + 1) if versions else 1
-        observation = Observation(f"rows_{layer}_{table}_{number}_{uuid.uuid4().hex[:8]}")
-        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.table_path(layer, table)}/v={number}")
-        return number, int(observation.get["rows"])
+            self._pending[layer][table] = folder
+        else:
+            self._point(layer, table, folder)
+        return int(observation.get["rows"])
 
     def stored(self, layer: str, table: str, df: DataFrame) -> DataFrame:
         """Replace the table's contents by ``df`` and return what is stored."""
         self.replace(layer, table, df)
         return self.read(layer, table)
 
-    def name_in_catalog(self, layer: str, tables: tuple[str, ...]) -> None:
-        """Give tables of a layer that keeps releases catalog names that other sessions can read.
-
-        Each name is a view that looks up its version in the latest release
-        whenever it is read, so one new release switches all names at once.
-        How long the names last is up to the session's catalog.
-        """
-        releases = self.table_path(layer, RELEASES)
-        for table in tables:
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW `{table}` AS SELECT * EXCEPT (v) FROM parquet.`{self.table_path(layer, table)}` "
-                f"WHERE v = (SELECT max_by(version, v) FROM parquet.`{releases}` WHERE table_name = '{table}')"
-            )
-
-    def _drop_names(self, layer: str) -> None:
-        """Drop the catalog names of this store's tables; a view of the same name on other data stays."""
-        for table in self._released(layer) or {}:
-            if self.spark.catalog.tableExists(table):
-                about = {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED `{table}`").collect()}
-                if f"`{self.table_path(layer, table)}`" in about.get("View Text", ""):
-                    self.spark.sql(f"DROP VIEW `{table}`")
+    def create_if_missing(self, layer: str, table: str, schema) -> None:
+        """Create a table without rows unless it exists."""
+        if not self.exists(layer, table):
+            self.replace(layer, table, self.spark.createDataFrame([], schema))
 
-    def forget(self, layer: str) -> None:
-        """Empty a layer: by one new release, none of its tables exists any more, nor its catalog name.
+    def remove_replaced(self, layer: str) -> None:
+        """Delete the folders that this object wrote to tables of ``layer`` and has replaced since.
 
-        The files of earlier versions stay on disk.
+        Whatever others wrote stays. Readers that still use an old folder fail.
         """
-        self._drop_names(layer)
-        self._release(layer, {})
+        for (own, table), folders in self._written.items():
+            for folder in [f for f in folders if own == layer and f != self._current.get((layer, table))]:
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+                folders.remove(folder)
 
+    # -- append-only tables ----------------------------------------------------
     def append(self, layer: str, table: str, df: DataFrame) -> None:
         """Append rows to an append-only table (one folder, never rewritten)."""
         df.write.mode("append").parquet(f"{self.table_path(layer, table)}/log")
@@ -207,7 +167,8 @@ class TableStore:
         return self.spark.read.parquet(f"{self.table_path(layer, table)}/log")
 
     def path_exists(self, path: str) -> bool:
-        return bool(self._fs.exists(self._path(path)))
+        found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return bool(found.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(found))
 
     def has_appended(self, layer: str, table: str) -> bool:
-        return bool(self._fs.exists(self._path(f"{self.table_path(layer, table)}/log")))
+        return self.path_exists(f"{self.table_path(layer, table)}/log")

@@ -12,9 +12,8 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import partial, reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,7 +98,7 @@ def load_raw_layer(
     """Load the chosen delivery of every extract into its raw table.
 
     Rejected lines go to ``quality.extract_rejects`` with file and line
-    number. An extract with more than ``max_errors`` rejected lines, and more
+    number; every line is parsed once, into ``quality.parsed_lines``. An extract with more than ``max_errors`` rejected lines, and more
     than ``max_error_share`` of its lines, is not loaded: its raw table keeps
     its previous contents and the summary says ``failed``. Returns one
     summary row per extract.
@@ -108,7 +107,8 @@ def load_raw_layer(
     for name in RAW_TABLES:
         store.create_if_missing("raw", name, RAW_SCHEMAS[name])
     audit = audit or Audit(store)
-    parsed = parse_all(lines, delivery_date).persist(StorageLevel.MEMORY_AND_DISK)
+    store.replace("quality", "parsed_lines", parse_all(lines, delivery_date), partition_by=["extract"])
+    parsed = store.read("quality", "parsed_lines")
     try:
         store.replace(
             "quality",
@@ -161,7 +161,6 @@ def load_raw_layer(
             )
     finally:
         audit.flush()
-        parsed.unpersist()
     return store.spark.createDataFrame(summary, RAW_SUMMARY_SCHEMA)
 
 
@@ -208,8 +207,8 @@ def publish_star_schema(store: TableStore, mode: str = "repaired", audit: Audit
     """Publish ``dim_customers``, ``dim_products`` and ``fact_sales`` from the cleansed tables.
 
     The fact is built from the dimensions as written, so its surrogate keys
-    refer to their rows. All three become current at once; if one fails,
-    readers keep the previous three.
+    refer to their rows. Their names are pointed at the new tables after the
+    last one is written; if one fails, all keep the previous contents.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
@@ -225,7 +224,7 @@ def publish_star_schema(store: TableStore, mode: str = "repaired", audit: Audit
     with store.together("star"):
         keep("fact_sales", build_star(cleansed, mode, keep)["fact_sales"])
     audit.flush()
-    store.name_in_catalog("star", STAR_TABLES)
+    store.publish("star", STAR_TABLES)
     return store.spark.createDataFrame(summary, STAR_SUMMARY_SCHEMA)
 
 
@@ -280,13 +279,13 @@ def sales_mart(fact: DataFrame, customers: DataFrame, products: DataFrame) -> Da
 
 
 def publish_sales_mart(store: TableStore) -> None:
-    """Publish the star tables and the wide table ``sales_mart`` from the cleansed tables, all four at once."""
+    """Publish the star tables and the wide table ``sales_mart`` from the cleansed tables, once all four are written."""
     star = ("fact_sales", "dim_customers", "dim_products")
     with store.together("star"):
         built = build_star({n: store.read("cleansed", n) for n in CLEANSED_TABLES}, "repaired", partial(store.stored, "star"))
         store.replace("star", "fact_sales", built["fact_sales"])
         store.replace("star", "sales_mart", sales_mart(*[store.read("star", t) for t in star]))
-    store.name_in_catalog("star", (*star, "sales_mart"))
+    store.publish("star", (*star, "sales_mart"))
 
 
 def run_stored_checks(
@@ -355,17 +354,24 @@ def refresh_warehouse(
 
 
 def refresh_from_csv_files(
-    store: TableStore, paths: Mapping[str, str], max_errors: float = DEFAULT_MAX_ERRORS, pattern: str = "*.csv"
+    store: TableStore,
+    paths: Mapping[str, str],
+    max_errors: float = DEFAULT_MAX_ERRORS,
+    pattern: str = "*",
+    delivery_date: dt.date | None = None,
 ) -> DataFrame:
     """:func:`refresh_warehouse` from CSV files; ``paths`` names each extract's file or folder.
 
-    The files are read once, into the table ``raw.landed_lines``. An infinite
-    ``max_errors`` turns the error limit off.
+    Files may have any name. Of files in folders named by date, the latest
+    date is loaded; all others are one delivery of ``delivery_date``, by
+    default today. The files are read once, into the table
+    ``raw.landed_lines``. An infinite ``max_errors`` turns the error limit off.
     """
     unknown = set(paths) - set(RAW_TABLES)
     if unknown:
         raise ValueError(f"unknown extracts: {sorted(unknown)}")
-    lines = store.stored("raw", "landed_lines", land_extract_files(store.spark, list(paths.values()), pattern))
+    landed = [land_extract_files(store.spark, path, pattern, extract, delivery_date) for extract, path in paths.items()]
+    lines = store.stored("raw", "landed_lines", reduce(DataFrame.unionByName, landed))
     return refresh_warehouse(store, lines, max_errors=max_errors)
 
 

@@ -247,9 +247,8 @@ def parse_all(
 ) -> DataFrame:
     """Data lines of the chosen deliveries of several extracts, in one pass.
 
-    Columns: extract, delivery_date, file_name, line_no, line, reason and
-    ``_fields`` (the split line), from which :func:`typed_rows` reads the
-    typed values of one extract.
+    Columns: extract, delivery_date, file_name, line_no, line and reason.
+    :func:`typed_rows` reads the typed values of one extract from them.
     """
     names = list(EXTRACTS) if extracts is None else extracts
     chosen = chosen_delivery_lines(lines, names, delivery_date)
@@ -261,15 +260,14 @@ def parse_all(
         "line_no",
         "line",
         reject_reason_by_extract(F.col("extract"), fields).alias("reason"),
-        "_fields",
     )
 
 
 def typed_rows(parsed: DataFrame, extract: str) -> DataFrame:
-    """Accepted rows of one extract from :func:`parse_all` output, typed by position."""
+    """Accepted rows of one extract from stored :func:`parse_all` output, typed by position."""
     spec = EXTRACTS[extract]
     fields = F.col("_fields")
-    mine = rows_where(parsed.filter(F.col("extract") == extract), accepted=True)
+    mine = with_fields(parsed.filter((F.col("extract") == extract) & F.col("reason").isNull()))
     return mine.select(*[_typed(_field(fields, i), f).alias(f.name) for i, f in enumerate(spec.fields)])
 
 

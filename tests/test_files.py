@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from strata.plans.storage import TableStore
 from strata.plans.warehouse import fact_with_source_ids, refresh_from_csv_files
 from strata.sources.extracts import accepted_rows, parse_extract, rejected_lines
@@ -84,3 +86,34 @@ def test_warehouse_loads_from_csv_files(spark):
     assert got == {"S1": (9, 5, 20), "S2": (9, None, 20)}
     rejected = store.read("quality", "extract_rejects").collect()
     assert [(r.file_name, r.line_no) for r in rejected] == [("crm_sales_details/2025-01-20/a.csv", 3)]
+
+
+def test_files_with_any_name_load_by_path(spark):
+    """No folder names an extract or a date; customers lie in two files of the same name."""
+    root = tempfile.mkdtemp(prefix="strata-csv-")
+    files = {
+        "in/customers/1/people.csv": "9,ZQ9,Ida,Moe,S,F,2020-01-01",
+        "in/customers/2/people.csv": "8,ZQ8,Una,Moe,S,F,2020-01-01",
+        "in/products.txt": "5,AB-CD-TEAPOT,Teapot,3,M,2020-01-01,",
+        "in/sold": "S1,TEAPOT,9,20240105,20240106,20240107,20,2,10\nS2,TEAPOT,8,20240105,20240106,20240107,10,1,10",
+        "in/born.csv": "NASZQ9,1980-01-01,F",
+        "in/where.csv": "ZQ-9,Freedonia",
+        "in/CATEGORIES.CSV": "AB_CD,Kitchen,Pots,No",
+    }
+    for name, body in files.items():
+        _write(root, name, f"header\n{body}\n")
+    paths = {
+        "crm_cust_info": "in/customers", "crm_prd_info": "in/products.txt", "crm_sales_details": "in/sold",
+        "erp_cust_az12": "in/born.csv", "erp_loc_a101": "in/where.csv", "erp_px_cat_g1v2": "in/CATEGORIES.CSV",
+    }
+    paths = {extract: f"{root}/{path}" for extract, path in paths.items()}
+    store = TableStore(spark, tempfile.mkdtemp(prefix="strata-test-"))
+    refresh_from_csv_files(store, paths)
+    got = {r.order_number: (r.customer_id, r.product_id, r.sales) for r in fact_with_source_ids(store).collect()}
+    assert got == {"S1": (9, 5, 20), "S2": (8, 5, 10)}
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        refresh_from_csv_files(store, paths | {"erp_loc_a101": f"{root}/missing.csv"})
+    with pytest.raises(FileNotFoundError):
+        land_extract_files(spark, f"{root}/in", "*.parquet", "erp_loc_a101")
+    with pytest.raises(Exception, match="lies in no folder"):
+        land_extract_files(spark, f"{root}/in").collect()

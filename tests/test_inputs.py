@@ -56,9 +56,9 @@ def test_late_customer_chunks_are_merged(spark):
     files[CUSTOMERS.format(day="06", chunk=2)] = [customer(1, "Late"), customer(2, "New"), customer(3, "Cy")]
     got = upsert_customers_from_deliveries(store, lines(spark, files)).collect()
     assert {r.cst_id: r.cst_firstname for r in got} == {1: "Anna", 2: "New", 3: "Cy"}
-    assert store.current_version("cleansed", "customers_by_delivery") == 3
+    before = store.read("cleansed", "customers_by_delivery").inputFiles()
     upsert_customers_from_deliveries(store, lines(spark, files))
-    assert store.current_version("cleansed", "customers_by_delivery") == 3
+    assert store.read("cleansed", "customers_by_delivery").inputFiles() == before
 
 
 def test_ingest_starts_with_a_batch_without_sales(spark):

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from strata.plans import checks, cleansed, extracts, profiling, reports, star
-
+from strata.plans import checks, extracts, profiling, reports, star
 from strata.plans.cleansed import cleanse_all
+from strata.sources.extracts import parse_extract
 from strata.sources.tables import read_raw_tables
 
 
@@ -25,9 +25,9 @@ def test_projection_cleansers_do_not_shuffle(spark, sf0001, table):
 @pytest.mark.parametrize(
     "job",
     [
-        cleansed.clean_customers_job,
-        cleansed.clean_products_job,
-        star.fact_sales_job,
+        lambda spark, folder: cleanse_all(read_raw_tables(spark, folder))["crm_cust_info"],
+        lambda spark, folder: cleanse_all(read_raw_tables(spark, folder))["crm_prd_info"],
+        lambda spark, folder: star.build_star(cleanse_all(read_raw_tables(spark, folder)))["fact_sales"],
         checks.check_fact_orphans_job,
         reports.revenue_by_country_month_job,
         reports.product_pair_cooccurrence_job,
@@ -58,5 +58,5 @@ def test_dense_keys_range_partition_full_rows(spark, sf0001):
 
 
 def test_filters_reach_the_scan(spark, sf0001):
-    plan = physical(extracts.parse_sales_extract_job(spark, sf0001))
+    plan = physical(parse_extract(extracts.read_lines(spark, sf0001), "crm_sales_details"))
     assert "StringStartsWith(file_name,crm_sales_details/)" in plan

@@ -72,3 +72,33 @@ def test_the_suite_counts_what_each_check_returns(spark, sf0001):
         assert row.status == ("info" if row.kind == "listing" else "fail" if row.rows else "pass")
     assert summary["check_customer_surrogate_duplicates"].rows == 0
     assert summary["check_sales_amounts_inconsistent"].kind == "violation"
+
+
+def test_names_can_be_read_after_every_change_of_mode(spark, sf0001):
+    """The two modes give the fact's keys different types."""
+    store = TableStore(spark, tempfile.mkdtemp(prefix="strata-test-"))
+    load_cleansed_layer(store, read_raw_tables(spark, sf0001))
+    for mode in ("repaired", "as_written", "repaired"):
+        sizes = {r.table_name: r.rows for r in publish_star_schema(store, mode).collect()}
+        for table, rows in sizes.items():
+            assert len(spark.newSession().table(table).collect()) == rows
+        keys = dict(spark.table("fact_sales").dtypes)["product_key"]
+        assert keys == ("string" if mode == "as_written" else "bigint")
+
+
+def test_replaced_folders_are_removed_on_request_only(spark):
+    root = tempfile.mkdtemp(prefix="strata-test-")
+    store, other = TableStore(spark, root), TableStore(spark, root)
+    other.replace("star", "a", spark.range(7))
+    for rows in (2, 3):
+        store.replace("star", "a", spark.range(rows))
+    store.replace("raw", "b", spark.range(4))
+
+    def stored(layer, table):
+        return spark.read.option("recursiveFileLookup", True).parquet(store.table_path(layer, table)).count()
+
+    assert stored("star", "a") == 12
+    store.remove_replaced("star")
+    assert stored("star", "a") == 10 and store.read("star", "a").count() == 3  # what another object wrote stays
+    store.remove_replaced("star")
+    assert stored("star", "a") == 10 and stored("raw", "b") == 4
