@@ -134,16 +134,21 @@ def orphans(fact: DataFrame, lookups: Sequence[tuple[str, DataFrame, str, Sequen
     Each lookup is left-joined once; a row is kept when any lookup side is
     unmatched (a NULL key counts as unmatched), so a row missing several
     lookups is reported once. The carried columns come from the lookup
-    rows, NULL on the unmatched side.
+    rows, NULL on the unmatched side. Rows without a key, which may be many,
+    are spread over the tasks of the join.
     """
     out = fact
     unmatched = []
     for i, (fact_key, lookup, lookup_key, carried) in enumerate(lookups):
         flag = f"_hit{i}"
         side = lookup.select(
-            F.col(lookup_key).alias(f"_key{i}"), *[F.col(c) for c in carried], F.lit(True).alias(flag)
+            F.col(lookup_key).alias(f"_key{i}"), *[F.col(c) for c in carried], F.lit(True).alias(flag),
+            F.when(F.col(lookup_key).isNull(), 1).otherwise(0).alias(f"_spread{i}"),
         )
-        out = out.join(side, F.col(fact_key) == F.col(f"_key{i}"), "left").drop(f"_key{i}")
+        apart = F.when(F.col(fact_key).isNull(), F.pmod(F.xxhash64(*fact.columns), F.lit(1024)).cast("int")).otherwise(0)
+        out = out.withColumn("_apart", apart)
+        match = (F.col(fact_key) == F.col(f"_key{i}")) & (F.col("_apart") == F.col(f"_spread{i}"))
+        out = out.join(side, match, "left").drop(f"_key{i}", f"_spread{i}", "_apart")
         unmatched.append(F.col(flag).isNull())
     flags = [f"_hit{i}" for i in range(len(lookups))]
     return out.filter(_any(unmatched)).drop(*flags)

@@ -78,7 +78,12 @@ def clean_customers(raw: DataFrame, load_time: dt.datetime | None = None) -> Dat
         [F.col("cst_create_date").desc_nulls_last()],
         [F.col(c).asc_nulls_last() for c in others],
     )
-    return latest.select(
+    return shaped_customers(latest, load_time)
+
+
+def shaped_customers(customers: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
+    """Raw customer rows with trimmed names and decoded codes, none left out."""
+    return customers.select(
         "cst_id",
         "cst_key",
         strip_spaces("cst_firstname").alias("cst_firstname"),

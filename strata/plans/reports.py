@@ -344,7 +344,8 @@ def gross_margin_by_category_year(sales: DataFrame, products: DataFrame, categor
     )
     names = categories.groupBy(match_key("id").alias("_gkey")).agg(F.min("cat").alias("_cat"))
     named = per_id.join(broadcast_if_small(names), F.col("_ckey") == F.col("_gkey"), "left")
-    category = F.when(F.col("_found"), F.coalesce("_cat", F.lit(UNKNOWN))).alias("product_category")
+    # A category without a name stays NULL; only an id without a category is unknown.
+    category = F.when(F.col("_gkey").isNotNull(), F.col("_cat")).when(F.col("_found"), UNKNOWN).alias("product_category")
     zero = F.lit(0).cast("long")
     out = named.groupBy(category, "order_year").agg(
         _long_sum("_lines").alias("order_lines"),

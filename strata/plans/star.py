@@ -37,7 +37,7 @@ def _check_mode(mode: str) -> None:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+def customer_attributes(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Cleansed customers enriched with ERP demographics and location.
 
     Customer numbers match ignoring case and trailing spaces. Both ERP
@@ -53,7 +53,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     loc = locations.select(match_key("cid").alias("_lkey"), "cntry")
     joined = c.join(d, c["_key"] == d["_dkey"], "left").join(loc, c["_key"] == loc["_lkey"], "left")
     gender = resolve_attribute(F.col("cst_gndr"), F.col("gen"), F.col("_has_demographics"), UNKNOWN)
-    rows = joined.select(
+    return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -64,6 +64,11 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
+
+
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """The rows of :func:`customer_attributes`, numbered by customer id."""
+    rows = customer_attributes(customers, demographics, locations)
     keyed = surrogate_key(rows, "customer_key", [F.col("customer_id").asc_nulls_first()])
     return keyed.select("customer_key", *rows.columns)
 

@@ -158,6 +158,10 @@ class TableStore:
                 path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
                 folders.remove(folder)
 
+    def stored_rows(self, layer: str, table: str) -> int:
+        """Rows in all files kept for a table, whichever load wrote them."""
+        return self.spark.read.option("recursiveFileLookup", True).parquet(self.table_path(layer, table)).count()
+
     # -- append-only tables ----------------------------------------------------
     def append(self, layer: str, table: str, df: DataFrame) -> None:
         """Append rows to an append-only table (one folder, never rewritten)."""

@@ -23,7 +23,7 @@ from strata.plans.cleansed import CLEANERS, CLEANSED_TABLES
 from strata.plans.layers import Layers
 from strata.plans.star import MODES, STAR_TABLES, build_star
 from strata.plans.storage import TableStore
-from strata.sources.extracts import chosen_files, parse_all, typed_rows
+from strata.sources.extracts import chosen_files, delivery_date_of, parse_all, typed_rows
 from strata.sources.files import land_extract_files
 from strata.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from strata.plans.extracts import read_lines
@@ -98,7 +98,7 @@ def load_raw_layer(
     """Load the chosen delivery of every extract into its raw table.
 
     Rejected lines go to ``quality.extract_rejects`` with file and line
-    number; every line is parsed once, into ``quality.parsed_lines``. An extract with more than ``max_errors`` rejected lines, and more
+    number; every line is parsed once, into ``raw.parsed_lines``. An extract with more than ``max_errors`` rejected lines, and more
     than ``max_error_share`` of its lines, is not loaded: its raw table keeps
     its previous contents and the summary says ``failed``. Returns one
     summary row per extract.
@@ -107,8 +107,8 @@ def load_raw_layer(
     for name in RAW_TABLES:
         store.create_if_missing("raw", name, RAW_SCHEMAS[name])
     audit = audit or Audit(store)
-    store.replace("quality", "parsed_lines", parse_all(lines, delivery_date), partition_by=["extract"])
-    parsed = store.read("quality", "parsed_lines")
+    store.replace("raw", "parsed_lines", parse_all(lines, delivery_date), partition_by=["extract"])
+    parsed = store.read("raw", "parsed_lines")
     try:
         store.replace(
             "quality",
@@ -353,6 +353,27 @@ def refresh_warehouse(
     return store.spark.createDataFrame(rows, RUN_SCHEMA)
 
 
+def refresh_by_delivery(store: TableStore, lines: DataFrame, remove_replaced: bool = False) -> DataFrame:
+    """:func:`refresh_warehouse` once per delivery date, earliest first, without an error limit.
+
+    An extract that a date lacks keeps its raw table. With ``remove_replaced``,
+    what this store wrote for tables of the raw, cleansed and star layers and
+    has replaced since is deleted afterwards; the audit log and the rejected
+    lines stay. Returns ``layer, table_name``, the ``rows`` that the table's name leads
+    to, and the ``stored_rows`` in all files kept for it.
+    """
+    day = delivery_date_of(F.col("file_name"))
+    for row in sorted(lines.select(day.alias("day")).where("day IS NOT NULL").distinct().collect()):
+        refresh_warehouse(store, lines.where(day == F.lit(row["day"])), max_errors=float("inf"))
+    layers = [("raw", RAW_TABLES), ("cleansed", CLEANSED_TABLES), ("star", STAR_TABLES)]
+    if remove_replaced:
+        for layer, _ in layers:
+            store.remove_replaced(layer)
+    stored = [(layer, table, store.stored_rows(layer, table)) for layer, tables in layers for table in tables]
+    stored = store.spark.createDataFrame(stored, "layer string, table_name string, stored_rows bigint")
+    return _table_rows(store, layers).join(stored, ["layer", "table_name"])
+
+
 def refresh_from_csv_files(
     store: TableStore,
     paths: Mapping[str, str],
@@ -446,6 +467,11 @@ def refresh_warehouse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_warehouse(TableStore(spark), _lines(spark, tables_dir))
 
 
+def remove_replaced_loads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load a folder's deliveries one after the other and delete what each has replaced; rows per table and on disk."""
+    return refresh_by_delivery(TableStore(spark), _lines(spark, tables_dir), remove_replaced=True)
+
+
 def load_audit_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads of raw and cleansed tables in the audit log after one whole-warehouse run from delivered lines."""
     store = TableStore(spark)
