@@ -34,10 +34,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import WORD_PATTERN, cut_lineage, read_table, write_scratch
+from strata.llm.common import WORD_PATTERN, cut_lineage, read_table
 from strata.llm.graph import connected_components
 from strata.llm.shingles import SHINGLE_WORDS, MinHash, joined_keys, paired_keys, rolling, stretch_minima, word_hashes
-from strata.operators.joins import broadcast_if_few_rows
 
 MIN_WORDS = 50
 HASHES = 4
@@ -46,7 +45,6 @@ SIMILARITY = 0.75
 WINDOW = MIN_WORDS - SHINGLE_WORDS + 1  # shingles of the shortest passage
 # A passage lacks fewer than this of any window's shingles, so one of so many nearest is in it.
 NEAREST = WINDOW - math.ceil(2 * WINDOW * SIMILARITY / (1 + SIMILARITY)) + 1
-SENT_KEYS = 2_000_000  # keys, at most, that every executor gets to pick what is filed under them; more are joined by a shuffle
 SENT_IDS = 1_000_000  # ids, at most, that every executor gets to pick the texts to compare
 _WORD = re.compile(WORD_PATTERN)
 
@@ -151,9 +149,11 @@ def _compare(batches: Iterator[pd.DataFrame], go_on: bool = True) -> Iterator[pd
 
 def _compare_with_first(filed: DataFrame, texts: DataFrame, go_on: bool) -> DataFrame:
     """What ``_compare`` finds between every document and the first one under each of its keys."""
-    shared = filed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    shared = broadcast_if_few_rows(write_scratch(shared.drop("last")), SENT_KEYS)
-    pairs = filed.join(shared, "key").where("doc_id <> first").groupBy(F.col("doc_id").alias("own"), "first")
+    # Dealt by key once: the firsts and the join read the same columns, so that Spark uses that shuffle for both.
+    filed = filed.where("doc_id IS NOT NULL AND key IS NOT NULL").repartition("key")
+    first, last = (least(F.struct("doc_id", "place"))["doc_id"] for least in (F.min, F.max))
+    shared = filed.groupBy("key").agg(first.alias("first"), last.alias("last")).where("first < last")
+    pairs = filed.join(shared.drop("last").hint("merge"), "key").where("doc_id <> first").groupBy(F.col("doc_id").alias("own"), "first")
     pairs = cut_lineage(pairs.agg(F.collect_list(F.struct("key", "place")).alias("keys")))
     ids = cut_lineage(pairs.select(F.explode(F.array("own", "first")).alias("doc_id")).distinct())
     if ids.count() <= SENT_IDS:
@@ -179,7 +179,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     a ``doc_id`` count as one document.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
-    filed = write_scratch(texts.mapInArrow(_file, "doc_id long, key long, place int"))
+    filed = texts.mapInArrow(_file, "doc_id long, key long, place int")
     found = None
     while found is None or not filed.isEmpty():
         compared = _compare_with_first(filed, texts, go_on=found is None)
