@@ -11,13 +11,14 @@ the whole texts: a passage counts if it has at least 50 words and every 50 words
 of it reach a Jaccard similarity of 0.75 on five-word shingles.
 
 The other documents under a key may share more with each other than with the
-first: a passage that the first lacks, or one that goes on where the first breaks
-off. Either holds a shingle that the first lacks near the key, or near the end of
-the passage. So documents are filed again under each of the nearest such
-shingles, and compared with the first of those, until no two are filed alike.
-What goes on next to a passage is looked for once, after the first comparison. A
-line that many documents hold in different surroundings so falls apart at once
-instead of being compared pair by pair.
+first. A passage among them that covers the key's place reaches far enough to one
+side of it. So each of them is filed again under the run of shingles that goes on
+from the place to the left, and under the one to the right, both long enough to
+hold something that the first lacks. Runs grow until they are as long as a passage,
+which takes six rounds at most, and a line that many documents hold in different
+surroundings falls apart instead of being compared pair by pair. A passage that
+goes on in others where the first breaks off is looked for once, by the paragraphs
+that reach just beyond its ends.
 
 Documents linked by passages form clusters; in each, the first copy stays.
 """
@@ -31,20 +32,20 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.common import WORD_PATTERN, cut_lineage, read_table
 from strata.llm.graph import connected_components
-from strata.llm.shingles import SHINGLE_WORDS, MinHash, joined_keys, paired_keys, rolling, stretch_minima, word_hashes
+from strata.llm.shingles import SHINGLE_WORDS, MinHash, paired_keys, rolling, stretch_minima, word_hashes
 
 MIN_WORDS = 50
 HASHES = 4
 BESIDE = 10  # shingles before or after a minimum that a key covers too
 SIMILARITY = 0.75
 WINDOW = MIN_WORDS - SHINGLE_WORDS + 1  # shingles of the shortest passage
-# A passage lacks fewer than this of any window's shingles, so one of so many nearest is in it.
-NEAREST = WINDOW - math.ceil(2 * WINDOW * SIMILARITY / (1 + SIMILARITY)) + 1
+FIRST_STEP = 15  # shingles that a single one is extended by; a changed word leaves more than that on one side
 SENT_IDS = 1_000_000  # ids, at most, that every executor gets to pick the texts to compare
 _WORD = re.compile(WORD_PATTERN)
 
@@ -69,18 +70,29 @@ def paragraph_keys(text: str | None, minhash: MinHash) -> tuple[np.ndarray, np.n
     return keys[new], places[new]
 
 
-def finer_keys(shingles: np.ndarray, known: np.ndarray, key: int, place: int) -> np.ndarray:
-    """``key`` together with each of the nearest shingles, before and after ``place``, that are not ``known``."""
-    first = max(0, place - WINDOW)
-    new = first + np.flatnonzero(~known[first : place + WINDOW])
-    middle = int(np.searchsorted(new, place))
-    return np.unique(joined_keys(key, shingles[new[max(0, middle - NEAREST) : middle + NEAREST]]))
+def longer_runs(known: np.ndarray, start: int, end: int) -> set[tuple[int, int]]:
+    """Runs around the shingles from ``start`` to ``end`` that hold something not ``known``.
+
+    ``known`` counts the known shingles before each place. Every passage that
+    covers the given run covers one of these too, as it goes on by at least half
+    of what the run lacks on one side.
+    """
+    found, open_ = set(), {(start, end)}
+    while open_:
+        start, end = open_.pop()
+        if end - start >= WINDOW:
+            continue
+        step = FIRST_STEP if end - start == 1 else math.ceil((WINDOW - end + start) / 2)
+        for first, last in ((start - step, end), (start, end + step)):
+            if first >= 0 and last < len(known):
+                (open_ if known[last] - known[first] == last - first else found).add((first, last))
+    return found
 
 
-def next_to(known: np.ndarray, start: int, end: int) -> np.ndarray:
-    """The nearest places before ``start`` and from ``end`` on, within a paragraph's length, that are not ``known``."""
-    before = start - 1 - np.flatnonzero(~known[max(0, start - WINDOW) : start][::-1])[:NEAREST]
-    return np.concatenate([before, end + np.flatnonzero(~known[end : end + WINDOW])[:NEAREST]])
+def run_keys(shingles: np.ndarray, runs: set[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """``(start, end, key)`` of runs of shingles; equal runs have equal keys."""
+    data = shingles.tobytes()
+    return [(a, b, xxhash.xxh3_64_intdigest(data[8 * a : 8 * b]) - (1 << 63)) for a, b in runs]
 
 
 def held(own: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -119,12 +131,13 @@ def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compare(batches: Iterator[pd.DataFrame], go_on: bool = True) -> Iterator[pd.DataFrame]:
     """The passages that two documents share, once as they lie in either.
 
-    Rows without words are finer keys, filed at the shingle ``start``: of the
-    paragraphs outside of all passages and, to ``go_on``, of what lies next to a passage.
+    Rows without words are keys of runs of shingles to file the document under
+    next: around the keys outside of all passages and, to ``go_on``, of the
+    paragraphs that reach one shingle beyond a passage.
     """
     for batch in batches:
         rows, last, other = [], None, np.empty(0, np.uint64)
-        for doc, first, keys, places, text, first_text in batch[["doc_id", "first", "keys", "places", "text", "first_text"]].itertuples(index=False):
+        for doc, first, starts, ends, text, first_text in batch[["doc_id", "first", "starts", "ends", "text", "first_text"]].itertuples(index=False):
             own = rolling(word_hashes(text), SHINGLE_WORDS)
             if first_text != last:  # the same first document often comes many times in a row
                 last, other = first_text, rolling(word_hashes(first_text), SHINGLE_WORDS)
@@ -138,12 +151,15 @@ def _compare(batches: Iterator[pd.DataFrame], go_on: bool = True) -> Iterator[pd
             for s, e in shared:
                 inside[s : e - SHINGLE_WORDS + 1] = True
             # Rows that share an id may hold a shorter text than the one that was filed.
-            left = [(k, p) for k, p in zip(keys, places, strict=True) if p < len(own) and not inside[p]]
-            known = held(own, other) if (left or shared) and len(other) else inside
-            for s, e in shared if go_on else ():
-                beside = next_to(known, s, e - SHINGLE_WORDS + 1)
-                rows += [(doc, p, 0, 0, first, False, k) for k, p in zip(joined_keys(first, own[beside]), beside, strict=True)]
-            rows += [(doc, p, 0, 0, first, False, finer) for k, p in left for finer in finer_keys(own, known, k, p)]
+            left = {(a, b) for a, b in zip(starts, ends, strict=True) if b <= len(own) and not inside[a:b].all()}
+            runs = set()
+            if left:
+                known = np.concatenate([[0], np.cumsum(held(own, other))]) if len(other) else np.zeros(len(own) + 1, int)
+                runs.update(*(longer_runs(known, a, b) for a, b in left))
+            if go_on:
+                beyond = [a for s, e in shared for a in (s - 1, e - SHINGLE_WORDS + 2 - WINDOW)]
+                runs.update((a, a + WINDOW) for a in beyond if 0 <= a <= len(own) - WINDOW)
+            rows += [(doc, a, b, 0, first, False, key) for a, b, key in run_keys(own, runs)]
         yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "n_words", "other_id", "stays", "key"])
 
 
@@ -151,17 +167,17 @@ def _compare_with_first(filed: DataFrame, texts: DataFrame, go_on: bool) -> Data
     """What ``_compare`` finds between every document and the first one under each of its keys."""
     # Dealt by key once: the firsts and the join read the same columns, so that Spark uses that shuffle for both.
     filed = filed.where("doc_id IS NOT NULL AND key IS NOT NULL").repartition("key")
-    first, last = (least(F.struct("doc_id", "place"))["doc_id"] for least in (F.min, F.max))
+    first, last = (least(F.struct("doc_id", "place", "end"))["doc_id"] for least in (F.min, F.max))
     shared = filed.groupBy("key").agg(first.alias("first"), last.alias("last")).where("first < last")
     pairs = filed.join(shared.drop("last").hint("merge"), "key").where("doc_id <> first").groupBy(F.col("doc_id").alias("own"), "first")
-    pairs = cut_lineage(pairs.agg(F.collect_list(F.struct("key", "place")).alias("keys")))
+    pairs = cut_lineage(pairs.agg(F.collect_list(F.struct("place", "end")).alias("runs")))
     ids = cut_lineage(pairs.select(F.explode(F.array("own", "first")).alias("doc_id")).distinct())
     if ids.count() <= SENT_IDS:
         texts = texts.join(F.broadcast(ids), "doc_id", "left_semi")
     # Both joins take the texts under the same names, so that Spark shuffles them once and reads that twice.
-    compared = pairs.join(texts.alias("t"), F.col("own") == F.col("t.doc_id")).select("own", "first", "keys", F.col("t.text").alias("own_text"))
+    compared = pairs.join(texts.alias("t"), F.col("own") == F.col("t.doc_id")).select("own", "first", "runs", F.col("t.text").alias("own_text"))
     compared = compared.join(texts.alias("o"), F.col("first") == F.col("o.doc_id")).select(
-        F.col("own").alias("doc_id"), "first", F.col("keys.key").alias("keys"), F.col("keys.place").alias("places"),
+        F.col("own").alias("doc_id"), "first", F.col("runs.place").alias("starts"), F.col("runs.end").alias("ends"),
         F.col("own_text").alias("text"), F.col("o.text").alias("first_text"),
     )
     schema = "doc_id long, start long, end long, n_words long, other_id long, stays boolean, key long"
@@ -179,13 +195,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     a ``doc_id`` count as one document.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
-    filed = texts.mapInArrow(_file, "doc_id long, key long, place int")
+    filed = texts.mapInArrow(_file, "doc_id long, key long, place int").withColumn("end", F.col("place") + 1)
     found = None
     while found is None or not filed.isEmpty():
         compared = _compare_with_first(filed, texts, go_on=found is None)
         passages = compared.where("n_words > 0").drop("key")
         found = passages if found is None else found.unionByName(passages)
-        filed = compared.where("n_words = 0").select("doc_id", "key", F.col("start").cast("int").alias("place"))
+        filed = compared.where("n_words = 0").select("doc_id", "key", F.col("start").cast("int").alias("place"), F.col("end").cast("int"))
     clusters = connected_components(found.where("NOT stays").select(F.col("doc_id").alias("a"), F.col("other_id").alias("b")))
     found = found.groupBy("doc_id", "start", "end", "n_words").agg(F.min("other_id").alias("other_id"), F.min("stays").alias("stays"))
     return found.join(clusters.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster_id")), "doc_id")

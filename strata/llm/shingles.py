@@ -91,8 +91,3 @@ def paired_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """One 64-bit key for each shingle together with another; their order counts."""
     mixed = (first ^ (first >> np.uint64(29))) * _MIX + second
     return ((mixed ^ (mixed >> np.uint64(32))) * _MIX).view(np.int64)
-
-
-def joined_keys(key: int, shingles: np.ndarray) -> np.ndarray:
-    """One 64-bit key for ``key`` together with each of the shingles."""
-    return paired_keys(shingles, np.array([key], np.int64).view(np.uint64))

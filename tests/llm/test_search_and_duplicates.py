@@ -14,7 +14,7 @@ from strata.llm.common import ship_library
 from strata.llm.exact_search import exact_top_k, exact_top_k_job
 from strata.llm.graph import connected_components
 from strata.llm.near_search import approximate_top_k
-from strata.llm.repeated_passages import HASHES, paragraph_keys, repeated_passages
+from strata.llm.repeated_passages import HASHES, WINDOW, longer_runs, paragraph_keys, repeated_passages
 from strata.llm.shingles import MinHash
 from strata.llm.vectors import finite_vectors
 
@@ -196,6 +196,18 @@ def test_passages_that_go_on_where_the_first_document_breaks_off(spark):
     assert wanted <= {(r.doc_id, dict(rows)[r.doc_id][r.start : r.end]) for r in found}
 
 
+def test_longer_runs_reach_into_every_passage():
+    """Whatever a passage covers around a shared phrase, it covers one of the runs that go on from it."""
+    for phrase in (1, 15, 20, 41, 45):
+        for before in range(WINDOW - phrase + 1):
+            known = np.zeros(200, int)
+            known[80 : 80 + phrase] = 1
+            runs = longer_runs(np.concatenate([[0], np.cumsum(known)]), 85 if phrase > 5 else 80, 86 if phrase > 5 else 81)
+            start, end = 80 - before, 80 - before + WINDOW
+            assert any(start <= a and b <= end for a, b in runs)
+            assert all(b - a <= WINDOW and not known[a:b].all() for a, b in runs)
+
+
 def test_passages_with_a_changed_word_share_a_key():
     draw, minhash = random.Random(1), MinHash(HASHES)
     some = lambda count: [f"w{draw.randrange(10**6)}" for _ in range(count)]
