@@ -26,8 +26,8 @@ Documents linked by passages form clusters; in each, the first copy stays.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -36,7 +36,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import WORD_PATTERN, cut_lineage, read_table
+from strata.llm.common import cut_lineage, read_table
 from strata.llm.graph import connected_components
 from strata.llm.shingles import SHINGLE_WORDS, MinHash, paired_keys, rolling, stretch_minima, word_hashes
 
@@ -47,7 +47,6 @@ SIMILARITY = 0.75
 WINDOW = MIN_WORDS - SHINGLE_WORDS + 1  # shingles of the shortest passage
 FIRST_STEP = 15  # shingles that a single one is extended by; a changed word leaves more than that on one side
 SENT_IDS = 1_000_000  # ids, at most, that every executor gets to pick the texts to compare
-_WORD = re.compile(WORD_PATTERN)
 
 
 def paragraph_keys(text: str | None, minhash: MinHash) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +69,7 @@ def paragraph_keys(text: str | None, minhash: MinHash) -> tuple[np.ndarray, np.n
     return keys[new], places[new]
 
 
-def longer_runs(known: np.ndarray, start: int, end: int) -> set[tuple[int, int]]:
+def longer_runs(known: list[int], start: int, end: int) -> set[tuple[int, int]]:
     """Runs around the shingles from ``start`` to ``end`` that hold something not ``known``.
 
     ``known`` counts the known shingles before each place. Every passage that
@@ -95,18 +94,38 @@ def run_keys(shingles: np.ndarray, runs: set[tuple[int, int]]) -> list[tuple[int
     return [(a, b, xxhash.xxh3_64_intdigest(data[8 * a : 8 * b]) - (1 << 63)) for a, b in runs]
 
 
-def held(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Which of the shingles another text has too."""
-    other = np.sort(other)
-    return other[np.searchsorted(other, own).clip(max=len(other) - 1)] == own
+class Words:
+    """A text's hashed shingles, and what comparisons derive from them, each computed once."""
 
+    def __init__(self, text: str | None) -> None:
+        self.text = text or ""
+        self.shingles = rolling(word_hashes(text), SHINGLE_WORDS)
 
-def shared_passages(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
-    """Passages ``(first word, end)`` of one text that the other holds too; both given as hashed shingles."""
+    @cached_property
+    def ordered(self) -> np.ndarray:
+        return np.sort(self.shingles)
+
+    @cached_property
+    def spans(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where every word starts and ends, in code points."""
+        letters = np.frombuffer(self.text.encode("utf-32-le"), "<u4")
+        inside = np.zeros(len(letters) + 2, np.int8)
+        inside[1:-1] = (letters != 32) & ((letters < 9) | (letters > 13))
+        turns = np.diff(inside)
+        return np.flatnonzero(turns == 1), np.flatnonzero(turns == -1)
+
+    def held_by(self, other: Words) -> np.ndarray:
+        """Which of the shingles another text has too."""
+        if not len(other.shingles):
+            return np.zeros(len(self.shingles), bool)
+        return other.ordered[np.searchsorted(other.ordered, self.shingles).clip(max=len(other.ordered) - 1)] == self.shingles
+
+
+def shared_passages(found: np.ndarray) -> list[tuple[int, int]]:
+    """Passages ``(first word, end)`` of a text that another holds too, given which shingles are ``found`` there."""
     size = WINDOW
-    if min(len(own), len(other)) < size:
+    if len(found) < size:
         return []
-    found = held(own, other)
     counts = np.concatenate([[0], np.cumsum(found)])
     shared = counts[size:] - counts[:-size]
     starts = np.flatnonzero(shared >= SIMILARITY * (2 * size - shared))
@@ -136,30 +155,31 @@ def _compare(batches: Iterator[pd.DataFrame], go_on: bool = True) -> Iterator[pd
     paragraphs that reach one shingle beyond a passage.
     """
     for batch in batches:
-        rows, last, other = [], None, np.empty(0, np.uint64)
+        rows, other = [], Words(None)
         for doc, first, starts, ends, text, first_text in batch[["doc_id", "first", "starts", "ends", "text", "first_text"]].itertuples(index=False):
-            own = rolling(word_hashes(text), SHINGLE_WORDS)
-            if first_text != last:  # the same first document often comes many times in a row
-                last, other = first_text, rolling(word_hashes(first_text), SHINGLE_WORDS)
-            inside = np.zeros(len(own), bool)
-            for a, b, of, x, y, stays in ((doc, first, text, own, other, False), (first, doc, first_text, other, own, True)):
-                passages = shared_passages(x, y)
-                spans = [m.span() for m in _WORD.finditer(of)] if passages else []
-                rows += [(a, spans[s][0], spans[e - 1][1], e - s, b, stays, 0) for s, e in passages]
-                if not stays:
-                    shared = passages
+            own = Words(text)
+            if first_text != other.text:  # the same first document often comes many times in a row
+                other = Words(first_text)
+            known = own.held_by(other)
+            shared = shared_passages(known)
+            inside = np.zeros(len(known), bool)
+            for a, b, words, passages, stays in (
+                (doc, first, own, shared, False),
+                (first, doc, other, shared_passages(other.held_by(own)), True),
+            ):
+                rows += [(a, words.spans[0][s], words.spans[1][e - 1], e - s, b, stays, 0) for s, e in passages]
             for s, e in shared:
                 inside[s : e - SHINGLE_WORDS + 1] = True
             # Rows that share an id may hold a shorter text than the one that was filed.
-            left = {(a, b) for a, b in zip(starts, ends, strict=True) if b <= len(own) and not inside[a:b].all()}
+            left = {(a, b) for a, b in zip(starts, ends, strict=True) if b <= len(known) and not inside[a:b].all()}
             runs = set()
             if left:
-                known = np.concatenate([[0], np.cumsum(held(own, other))]) if len(other) else np.zeros(len(own) + 1, int)
-                runs.update(*(longer_runs(known, a, b) for a, b in left))
+                before = np.concatenate([[0], np.cumsum(known)]).tolist()
+                runs.update(*(longer_runs(before, a, b) for a, b in left))
             if go_on:
                 beyond = [a for s, e in shared for a in (s - 1, e - SHINGLE_WORDS + 2 - WINDOW)]
-                runs.update((a, a + WINDOW) for a in beyond if 0 <= a <= len(own) - WINDOW)
-            rows += [(doc, a, b, 0, first, False, key) for a, b, key in run_keys(own, runs)]
+                runs.update((a, a + WINDOW) for a in beyond if 0 <= a <= len(known) - WINDOW)
+            rows += [(doc, a, b, 0, first, False, key) for a, b, key in run_keys(own.shingles, runs)]
         yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "n_words", "other_id", "stays", "key"])
 
 

@@ -202,7 +202,7 @@ def test_longer_runs_reach_into_every_passage():
         for before in range(WINDOW - phrase + 1):
             known = np.zeros(200, int)
             known[80 : 80 + phrase] = 1
-            runs = longer_runs(np.concatenate([[0], np.cumsum(known)]), 85 if phrase > 5 else 80, 86 if phrase > 5 else 81)
+            runs = longer_runs(np.concatenate([[0], np.cumsum(known)]).tolist(), 85 if phrase > 5 else 80, 86 if phrase > 5 else 81)
             start, end = 80 - before, 80 - before + WINDOW
             assert any(start <= a and b <= end for a, b in runs)
             assert all(b - a <= WINDOW and not known[a:b].all() for a, b in runs)
