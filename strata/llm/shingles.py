@@ -2,29 +2,39 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
-import xxhash
 
 SHINGLE_WORDS = 5
-CACHED_WORDS = 50_000  # per worker process; more would save little time
+WORDS_AT_ONCE = 1 << 16  # bounds the memory that a long text takes
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+# A random number for every byte; white space counts nothing.
+_BYTE = np.random.default_rng(5).integers(1, 1 << 64, 256, np.uint64)
+_BYTE[[9, 10, 11, 12, 13, 32]] = 0
 
 
-_hashes = _WordHashes()
+@lru_cache(maxsize=4)
+def _place_factors(longest: int) -> np.ndarray:
+    return np.multiply.accumulate(np.full(longest, _MIX))
 
 
 def word_hashes(text: str | None) -> np.ndarray:
     """A 64-bit hash per word; words are split at ASCII white space, A-Z count as a-z."""
-    words = (text or "").encode().lower().split()
-    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    letters = np.frombuffer((text or "").encode().lower(), np.uint8)
+    filled = np.concatenate([[False], _BYTE[letters] != 0])
+    starts = np.flatnonzero(filled[1:] & ~filled[:-1])
+    out = np.empty(len(starts), np.uint64)
+    for at in range(0, len(starts), WORDS_AT_ONCE):
+        first = starts[at : at + WORDS_AT_ONCE]
+        end = starts[at + WORDS_AT_ONCE] if at + WORDS_AT_ONCE < len(starts) else len(letters)
+        lengths = np.diff(first, append=end)
+        places = np.arange(first[0], end) - np.repeat(first, lengths)
+        factors = _place_factors(1 << int(lengths.max()).bit_length())
+        out[at : at + WORDS_AT_ONCE] = np.add.reduceat(_BYTE[letters[first[0] : end]] * factors[places], first - first[0])
+    return (out ^ (out >> np.uint64(32))) * _MIX
 
 
 def rolling(words: np.ndarray, size: int) -> np.ndarray:

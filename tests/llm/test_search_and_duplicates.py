@@ -15,7 +15,7 @@ from strata.llm.exact_search import exact_top_k, exact_top_k_job
 from strata.llm.graph import connected_components
 from strata.llm.near_search import approximate_top_k
 from strata.llm.repeated_passages import HASHES, WINDOW, longer_runs, paragraph_keys, repeated_passages
-from strata.llm.shingles import MinHash
+from strata.llm.shingles import MinHash, word_hashes
 from strata.llm.vectors import finite_vectors
 
 
@@ -196,6 +196,18 @@ def test_passages_that_go_on_where_the_first_document_breaks_off(spark):
     assert wanted <= {(r.doc_id, dict(rows)[r.doc_id][r.start : r.end]) for r in found}
 
 
+def test_equal_words_alone_have_equal_hashes():
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abAB\0é\u00a0中", k=draw.choice([1, 2, 3, 9, 70]))) for _ in range(70_000)]
+    text = "".join(word + draw.choice([" ", "\n", "\t \r", "\x0b\x0c"]) for word in words)
+    lowered = [word.encode().lower() for word in words]
+    for given in (text, " " + text[:-1].rstrip(" ")):
+        found = word_hashes(given).tolist()
+        assert len(found) == len(words)
+        assert len(set(zip(lowered, found, strict=True))) == len(set(lowered)) == len(set(found))
+    assert len(word_hashes(None)) == len(word_hashes("")) == len(word_hashes(" \n")) == 0
+
+
 def test_longer_runs_reach_into_every_passage():
     """Whatever a passage covers around a shared phrase, it covers one of the runs that go on from it."""
     for phrase in (1, 15, 20, 41, 45):
