@@ -19,6 +19,7 @@ from strata.operators.joins import broadcast_if_small
 from strata.plans.storage import TableStore
 from strata.sources.extracts import delivery_date_of, parse_lines, rows_where
 from strata.sources.schemas import EXTRACTS, RAW_SCHEMAS
+from strata.streaming.batches import batch_path, read_batches, write_batch
 from strata.streaming.sources import LINES_SCHEMA, stream_table
 
 SALES = "crm_sales_details"
@@ -27,36 +28,16 @@ REJECTS = "sales_lines_rejects"
 INGESTED = "sales_files_ingested"
 
 
-def _batch_path(store: TableStore, layer: str, table: str) -> str:
-    return f"{store.table_path(layer, table)}/batches"
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
-
-
-def _read_batches(store: TableStore, path: str, schema: str) -> DataFrame:
-    if store.path_exists(path):
-        return store.spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
-    return store.spark.createDataFrame([], schema + ", batch_id bigint")
-
-
-def ingest_batch(store: TableStore, lines: DataFrame, batch_id: int) -> None:
-    """Ingest one micro-batch of delivered lines (idempotent per batch id).
+def first_copies(store: TableStore, lines: DataFrame, batch_id: int, registry: str) -> tuple[DataFrame, DataFrame]:
+    """Lines of the first copy of each sales file, and the files that this batch is the first to bring.
 
     The first copy of a file to arrive (smallest delivered_at within its
-    batch) is adopted and recorded; its lines are kept in this and any later
-    batch, while lines of other copies of the same file are dropped.
+    batch) is adopted; its lines are kept in this and any later batch, while
+    lines of other copies of the same file are dropped. ``registry`` holds the
+    files of earlier batches.
     """
-    registry_path = _batch_path(store, "state", INGESTED)
     adopted_before = (
-        _read_batches(store, registry_path, "file_name string, delivered_at timestamp_ntz")
+        read_batches(store, registry, "file_name string, delivered_at timestamp_ntz")
         .filter(F.col("batch_id") < batch_id)
         .select("file_name", "delivered_at")
     )
@@ -64,15 +45,21 @@ def ingest_batch(store: TableStore, lines: DataFrame, batch_id: int) -> None:
     first = sales.groupBy("file_name").agg(F.min("delivered_at").alias("delivered_at"))
     new_files = first.join(adopted_before.select("file_name"), "file_name", "left_anti")
     adopted = broadcast_if_small(adopted_before.unionByName(new_files))
-    kept = sales.join(adopted, ["file_name", "delivered_at"], "left_semi")
+    return sales.join(adopted, ["file_name", "delivered_at"], "left_semi"), new_files
+
+
+def ingest_batch(store: TableStore, lines: DataFrame, batch_id: int) -> None:
+    """Ingest one micro-batch of delivered lines (idempotent per batch id)."""
+    registry = batch_path(store, "state", INGESTED)
+    kept, new_files = first_copies(store, lines, batch_id, registry)
     parsed = parse_lines(kept, EXTRACTS[SALES]).withColumn("delivery_date", delivery_date_of(F.col("file_name")))
     accepted = rows_where(parsed, accepted=True).select(
         "file_name", "delivery_date", "line_no", *EXTRACTS[SALES].columns
     )
     rejected = rows_where(parsed, accepted=False).select("file_name", "line_no", "line", "reason")
-    _write_batch(accepted, _batch_path(store, "raw", HISTORY), batch_id)
-    _write_batch(rejected, _batch_path(store, "quality", REJECTS), batch_id)
-    _write_batch(new_files, registry_path, batch_id)
+    write_batch(accepted, batch_path(store, "raw", HISTORY), batch_id)
+    write_batch(rejected, batch_path(store, "quality", REJECTS), batch_id)
+    write_batch(new_files, registry, batch_id)
 
 
 def start_sales_extract_ingest(
@@ -93,7 +80,7 @@ def ingested_sales_lines(store: TableStore) -> DataFrame:
     """All ingested sales lines so far, without the batch column."""
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMAS[SALES])
     schema = f"file_name string, delivery_date date, line_no bigint, {fields}"
-    return _read_batches(store, _batch_path(store, "raw", HISTORY), schema).drop("batch_id")
+    return read_batches(store, batch_path(store, "raw", HISTORY), schema).drop("batch_id")
 
 
 def stream_sales_extract_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:

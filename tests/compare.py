@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = (
+TABLES = (
     "crm_cust_info",
     "crm_prd_info",
     "crm_sales_details",
@@ -17,12 +17,13 @@ RAW_TABLES = (
     "erp_loc_a101",
     "erp_px_cat_g1v2",
     "extract_lines",
+    "events",
 )
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in RAW_TABLES:
+    for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
