@@ -1,39 +1,13 @@
-"""Connected components of a large graph of links."""
+"""Connected components, with every round kept in the shared checkpoint folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strata.llm.common import cut_lineage
-
-
-def _to_smallest(links: DataFrame, only_larger: bool) -> DataFrame:
-    """Link the neighbours of every node to the smallest of them (or to the node, if that is smaller)."""
-    smallest = links.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-    moved = links.join(smallest, "a")
-    if only_larger:
-        return moved.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return moved.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
-        smallest.select("a", F.col("least").alias("b"))
-    )
+from strata.operators import components
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``id, component`` for every node of ``links`` (columns ``a`` and ``b``): the smallest id it can reach.
-
-    Alternates two steps until nothing moves: every node links its larger
-    neighbours, then its smaller ones, to the smallest it knows. The number
-    of links never grows, and the rounds grow with the logarithm of the
-    component's size.
-    """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links, before = cut_lineage(links), None
-    state = [F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))]
-    while (now := links.agg(*state).first()) != before:
-        before = now
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        links = _to_smallest(both, only_larger=True).distinct()
-        links = cut_lineage(_to_smallest(links, only_larger=False).where("a <> b").distinct())
-    roots = links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
-    return links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
+    """``id, component`` for every node of ``links`` (columns ``a`` and ``b``): the smallest id it can reach."""
+    return components.connected_components(links, cut_lineage)
