@@ -46,6 +46,7 @@ BESIDE = 10  # shingles before or after a minimum that a key covers too
 SIMILARITY = 0.75
 WINDOW = MIN_WORDS - SHINGLE_WORDS + 1  # shingles of the shortest passage
 FIRST_STEP = 15  # shingles that a single one is extended by; a changed word leaves more than that on one side
+RUN_LENGTHS = 64  # a run is kept as one number, its start times this plus its length, as most of what is shuffled are runs
 SENT_IDS = 1_000_000  # ids, at most, that every executor gets to pick the texts to compare
 
 
@@ -144,7 +145,7 @@ def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filed = [paragraph_keys(text.as_py(), minhash) for text in batch.column(1)]
         ids = np.repeat(np.array(batch.column(0)), [len(keys) for keys, _ in filed])
         keys, places = (np.concatenate(column) for column in zip(*filed, strict=True)) if filed else (ids, ids)
-        yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "key": pa.array(keys, pa.int64()), "place": pa.array(places, pa.int32())})
+        yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "key": pa.array(keys, pa.int64()), "run": pa.array(places * RUN_LENGTHS + 1, pa.int64())})
 
 
 def _compare(batches: Iterator[pd.DataFrame], go_on: bool = True) -> Iterator[pd.DataFrame]:
@@ -156,7 +157,7 @@ def _compare(batches: Iterator[pd.DataFrame], go_on: bool = True) -> Iterator[pd
     """
     for batch in batches:
         rows, other = [], Words(None)
-        for doc, first, starts, ends, text, first_text in batch[["doc_id", "first", "starts", "ends", "text", "first_text"]].itertuples(index=False):
+        for doc, first, filed, text, first_text in batch[["doc_id", "first", "runs", "text", "first_text"]].itertuples(index=False):
             own = Words(text)
             if first_text != other.text:  # the same first document often comes many times in a row
                 other = Words(first_text)
@@ -171,7 +172,8 @@ def _compare(batches: Iterator[pd.DataFrame], go_on: bool = True) -> Iterator[pd
             for s, e in shared:
                 inside[s : e - SHINGLE_WORDS + 1] = True
             # Rows that share an id may hold a shorter text than the one that was filed.
-            left = {(a, b) for a, b in zip(starts, ends, strict=True) if b <= len(known) and not inside[a:b].all()}
+            filed = [(run // RUN_LENGTHS, run // RUN_LENGTHS + run % RUN_LENGTHS) for run in filed.tolist()]
+            left = {(a, b) for a, b in filed if b <= len(known) and not inside[a:b].all()}
             runs = set()
             if left:
                 before = np.concatenate([[0], np.cumsum(known)]).tolist()
@@ -187,18 +189,17 @@ def _compare_with_first(filed: DataFrame, texts: DataFrame, go_on: bool) -> Data
     """What ``_compare`` finds between every document and the first one under each of its keys."""
     # Dealt by key once: the firsts and the join read the same columns, so that Spark uses that shuffle for both.
     filed = filed.where("doc_id IS NOT NULL AND key IS NOT NULL").repartition("key")
-    first, last = (least(F.struct("doc_id", "place", "end"))["doc_id"] for least in (F.min, F.max))
+    first, last = (least(F.struct("doc_id", "run"))["doc_id"] for least in (F.min, F.max))
     shared = filed.groupBy("key").agg(first.alias("first"), last.alias("last")).where("first < last")
     pairs = filed.join(shared.drop("last").hint("merge"), "key").where("doc_id <> first").groupBy(F.col("doc_id").alias("own"), "first")
-    pairs = cut_lineage(pairs.agg(F.collect_list(F.struct("place", "end")).alias("runs")))
+    pairs = cut_lineage(pairs.agg(F.collect_list("run").alias("runs")))
     ids = cut_lineage(pairs.select(F.explode(F.array("own", "first")).alias("doc_id")).distinct())
     if ids.count() <= SENT_IDS:
         texts = texts.join(F.broadcast(ids), "doc_id", "left_semi")
     # Both joins take the texts under the same names, so that Spark shuffles them once and reads that twice.
     compared = pairs.join(texts.alias("t"), F.col("own") == F.col("t.doc_id")).select("own", "first", "runs", F.col("t.text").alias("own_text"))
     compared = compared.join(texts.alias("o"), F.col("first") == F.col("o.doc_id")).select(
-        F.col("own").alias("doc_id"), "first", F.col("runs.place").alias("starts"), F.col("runs.end").alias("ends"),
-        F.col("own_text").alias("text"), F.col("o.text").alias("first_text"),
+        F.col("own").alias("doc_id"), "first", "runs", F.col("own_text").alias("text"), F.col("o.text").alias("first_text")
     )
     schema = "doc_id long, start long, end long, n_words long, other_id long, stays boolean, key long"
     return cut_lineage(compared.mapInPandas(lambda batches: _compare(batches, go_on), schema))
@@ -215,13 +216,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     a ``doc_id`` count as one document.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
-    filed = texts.mapInArrow(_file, "doc_id long, key long, place int").withColumn("end", F.col("place") + 1)
+    filed = texts.mapInArrow(_file, "doc_id long, key long, run long")
     found = None
     while found is None or not filed.isEmpty():
         compared = _compare_with_first(filed, texts, go_on=found is None)
         passages = compared.where("n_words > 0").drop("key")
         found = passages if found is None else found.unionByName(passages)
-        filed = compared.where("n_words = 0").select("doc_id", "key", F.col("start").cast("int").alias("place"), F.col("end").cast("int"))
+        filed = compared.where("n_words = 0").select("doc_id", "key", (F.col("start") * RUN_LENGTHS + F.col("end") - F.col("start")).alias("run"))
     clusters = connected_components(found.where("NOT stays").select(F.col("doc_id").alias("a"), F.col("other_id").alias("b")))
     found = found.groupBy("doc_id", "start", "end", "n_words").agg(F.min("other_id").alias("other_id"), F.min("stays").alias("stays"))
     return found.join(clusters.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster_id")), "doc_id")
