@@ -99,19 +99,23 @@ class TableStore:
         for table in tables:
             self.spark.sql(f"CREATE OR REPLACE VIEW `{table}` AS SELECT * FROM {self.table_name(layer, table)}")
 
-    def forget(self, layer: str) -> None:
-        """Drop the names of all tables of a layer, and their plain names; other views of the same name stay.
+    def tables(self, layer: str) -> list[str]:
+        """Names of a layer's tables."""
+        self._ensure_layer(layer)
+        return [r["viewName"] for r in self.spark.sql(f"SHOW VIEWS IN `{self.name}_{layer}`").where("NOT isTemporary").collect()]
+
+    def forget(self, layer: str, tables: tuple[str, ...] | None = None) -> None:
+        """Drop the names of tables of a layer, by default all, and their plain names; other views of the same name stay.
 
         The files stay until they are removed.
         """
-        self._ensure_layer(layer)
-        for row in self.spark.sql(f"SHOW VIEWS IN `{self.name}_{layer}`").where("NOT isTemporary").collect():
-            table = row["viewName"]
+        for table in self.tables(layer) if tables is None else tables:
             if self.spark.catalog.tableExists(table):
                 about = {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED `{table}`").collect()}
                 if self.table_name(layer, table) in (about.get("View Text") or ""):
                     self.spark.sql(f"DROP VIEW `{table}`")
             self.spark.sql(f"DROP VIEW {self.table_name(layer, table)}")
+            self._current.pop((layer, table), None)
 
     # -- reading and writing -------------------------------------------------
     def read(self, layer: str, table: str) -> DataFrame:

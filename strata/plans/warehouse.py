@@ -259,13 +259,13 @@ def reset_warehouse(store: TableStore, drop_contents: bool = False) -> DataFrame
     ``layer, table_name, rows_before, rows_after`` per raw and cleansed table.
     """
     layers = [("raw", RAW_TABLES), ("cleansed", CLEANSED_TABLES)]
-    before = _table_rows(store, layers).withColumnRenamed("rows", "rows_before")
+    before = table_rows(store, layers).withColumnRenamed("rows", "rows_before")
     if drop_contents:
         for layer in ("star", "cleansed", "raw"):
             store.forget(layer)
     with store.together("raw"), store.together("cleansed"):
         _create_inputs(store)
-    return before.join(_table_rows(store, layers).withColumnRenamed("rows", "rows_after"), ["layer", "table_name"])
+    return before.join(table_rows(store, layers).withColumnRenamed("rows", "rows_after"), ["layer", "table_name"])
 
 
 def sales_mart(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -311,7 +311,7 @@ def run_stored_checks(
 RUN_SCHEMA = "layer string, table_name string, rows bigint"
 
 
-def _table_rows(store: TableStore, layers: list[tuple[str, tuple[str, ...]]]) -> DataFrame:
+def table_rows(store: TableStore, layers: list[tuple[str, tuple[str, ...]]]) -> DataFrame:
     rows = []
     for layer, tables in layers:
         for t in tables:
@@ -371,7 +371,7 @@ def refresh_by_delivery(store: TableStore, lines: DataFrame, remove_replaced: bo
             store.remove_replaced(layer)
     stored = [(layer, table, store.stored_rows(layer, table)) for layer, tables in layers for table in tables]
     stored = store.spark.createDataFrame(stored, "layer string, table_name string, stored_rows bigint")
-    return _table_rows(store, layers).join(stored, ["layer", "table_name"])
+    return table_rows(store, layers).join(stored, ["layer", "table_name"])
 
 
 def refresh_from_csv_files(
@@ -421,7 +421,7 @@ def build_warehouse_from_raw_tables(
     load_cleansed_layer(store, None, load_time, audit)
     publish_star_schema(store, mode, audit)
     run_stored_checks(store, mode, as_of)
-    return _table_rows(store, [("cleansed", CLEANSED_TABLES), ("star", STAR_TABLES)])
+    return table_rows(store, [("cleansed", CLEANSED_TABLES), ("star", STAR_TABLES)])
 
 
 def materialize_fact_by_order_year(store: TableStore, mode: str = "repaired") -> DataFrame:
