@@ -7,14 +7,14 @@ aggregations with map-side partial aggregation, so they run in one pass
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import has_edge_spaces, has_leading_space, match_key
-from strata.operators.joins import broadcast_if_small
+from strata.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small, estimated_bytes
 
 
 def _any(conds: Sequence[Column]) -> Column:
@@ -127,6 +127,28 @@ def inconsistent_amounts(df: DataFrame, amount: str, qty: str, price: str) -> Da
     )
 
 
+def with_missing_key(
+    fact: DataFrame, lookups: Sequence[tuple[Column, DataFrame, Column]], keep: Callable[[str, DataFrame], DataFrame]
+) -> DataFrame:
+    """Rows of ``fact`` of which some key is NULL or finds no row in its lookup.
+
+    ``lookups`` holds ``(fact_key, lookup, lookup_key)``. Every key value is
+    looked up once, so that rows whose keys are all found, nearly all as a
+    rule, aren't shuffled. ``keep(name, rows)`` stores the values without a
+    match. If they are too many to broadcast, all rows of ``fact`` are returned.
+    """
+    out, found = fact, []
+    for i, (key, lookup, lookup_key) in enumerate(lookups):
+        values = fact.select(key.alias("_value")).where("_value IS NOT NULL").distinct()
+        absent = keep(f"absent_keys_{i}", values.join(lookup.select(lookup_key.alias("_value")), "_value", "left_anti"))
+        if estimated_bytes(absent) > DEFAULT_BROADCAST_BYTES:
+            return fact
+        absent = absent.select(F.col("_value").alias(f"_absent{i}"))
+        out = out.join(F.broadcast(absent), key == F.col(f"_absent{i}"), "left")
+        found.append(key.isNull() | F.col(f"_absent{i}").isNotNull())
+    return out.filter(_any(found)).select(*fact.columns)
+
+
 def orphans(fact: DataFrame, lookups: Sequence[tuple[str, DataFrame, str, Sequence[str]]]) -> DataFrame:
     """Fact rows whose key finds no row in some lookup.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from strata.functions import match_key
 from strata.operators import quality as q
 from strata.plans.layers import Layers
+from strata.plans.storage import TableStore
 
 # Plausible raw due dates, as integers yyyymmdd.
 EARLIEST_INT_DATE = 19000101
@@ -28,6 +30,11 @@ def _as_of(as_of: dt.datetime | None):
     return F.localtimestamp() if as_of is None else F.lit(as_of).cast("timestamp_ntz")
 
 
+def _keep(df: DataFrame) -> Callable[[str, DataFrame], DataFrame]:
+    """Stores what a check finds out first in a scratch warehouse."""
+    return partial(TableStore(df.sparkSession).stored, "state")
+
+
 # ---- cleansed customers ------------------------------------------------------
 
 def check_customer_id_duplicates(customers: DataFrame) -> DataFrame:
@@ -161,9 +168,10 @@ def check_dimension_natural_key_duplicates(dim_customers: DataFrame, dim_product
 
 
 def check_fact_orphans(fact: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Fact rows whose surrogate customer or product key finds no dimension row."""
+    """Fact rows whose surrogate customer or product key finds no dimension row; ``fact`` is read three times."""
+    keys = [(F.col(k), d, F.col(k)) for k, d in (("customer_key", dim_customers), ("product_key", dim_products))]
     return q.orphans(
-        fact,
+        q.with_missing_key(fact, keys, _keep(fact)),
         [
             ("customer_key", dim_customers, "customer_key", ["customer_id"]),
             ("product_key", dim_products, "product_key", ["product_number"]),
@@ -386,7 +394,7 @@ def check_dimension_natural_key_duplicates_job(spark: SparkSession, tables_dir:
 def check_fact_orphans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows whose customer or product key finds no dimension row."""
     s = Layers(spark, tables_dir).star
-    return check_fact_orphans(s["fact_sales"], s["dim_customers"], s["dim_products"])
+    return check_fact_orphans(TableStore(spark).stored("star", "fact_sales", s["fact_sales"]), s["dim_customers"], s["dim_products"])
 
 
 def check_fact_orphans_as_written_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from strata.operators import quality
 from strata.plans import checks
+from strata.plans.storage import TableStore
 
 D = dt.date
 CUSTOMER = "cst_id long, cst_key string, cst_material_status string"
@@ -94,3 +97,24 @@ def test_fact_orphans(spark):
     assert sorted(ids, key=repr) == sorted(
         [("no customer", None, "P1"), ("no product", 11, None), ("neither", None, None)] + [("no key", None, "P1")] * 50, key=repr
     )
+
+
+FACT = "order_number string, product_key {key}, customer_key long"
+
+
+def test_only_lines_with_a_missing_key_are_joined(spark):
+    fact = spark.createDataFrame([("ok", 1, 1), ("ok", 2, 2), ("gone", 1, 9), ("gone", 1, 9), ("none", None, 1)], FACT.format(key="long"))
+    customers = spark.createDataFrame([(1, 11), (2, 12), (2, 12)], "customer_key long, customer_id long")
+    products = spark.createDataFrame([(1, "A"), (2, "B")], "product_key long, product_number string")
+    keys = [(F.col(k), d, F.col(k)) for k, d in (("customer_key", customers), ("product_key", products))]
+    store, stored = TableStore(spark), {}
+
+    def keep(name, rows):
+        stored[name] = sorted(r[0] for r in rows.collect())
+        return store.stored("state", name, rows)
+
+    left = quality.with_missing_key(fact, keys, keep)
+    assert sorted(r.order_number for r in left.collect()) == ["gone", "gone", "none"]
+    assert stored == {"absent_keys_0": [9], "absent_keys_1": []}
+    found = checks.check_fact_orphans(fact, customers, products).select("order_number", "customer_id", "product_number").collect()
+    assert sorted(map(tuple, found)) == [("gone", None, "A"), ("gone", None, "A"), ("none", 11, None)]
