@@ -186,7 +186,11 @@ def check_fact_orphans_as_written(
 
     Natural keys repeat in the dimensions, so a fact row pairs with every
     matching dimension row and is kept when either side is unmatched.
+    ``fact`` is read three times.
     """
+    product = match_key("product_key")
+    keys = [(F.col("customer_key"), dim_customers, F.col("customer_id")), (product, dim_products, match_key("product_number"))]
+    fact = q.with_missing_key(fact, keys, _keep(fact))
     k = dim_customers.select(F.col("customer_id").alias("_cid"), F.col("customer_key").alias("dim_customer_key"))
     p = dim_products.select(
         match_key("product_number").alias("_pkey"), F.col("product_key").alias("dim_product_key")
@@ -400,4 +404,4 @@ def check_fact_orphans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_fact_orphans_as_written_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orphan check of the as-written fact against natural dimension keys."""
     s = Layers(spark, tables_dir).star_as_written
-    return check_fact_orphans_as_written(s["fact_sales"], s["dim_customers"], s["dim_products"])
+    return check_fact_orphans_as_written(TableStore(spark).stored("star", "fact_sales", s["fact_sales"]), s["dim_customers"], s["dim_products"])

@@ -175,11 +175,15 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
 
 def fact_sales_as_written(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """The fact as the source view defines it: every product version joins,
-    and the keys are the natural product number and customer id."""
+    and the keys are the natural product number and customer id.
+
+    Customers are joined first, as the versions of a product repeat its lines.
+    """
     s = sales.withColumn("_skey", match_key("sls_prd_key"))
     p = products.select(match_key("product_number").alias("_pkey"), F.col("product_number").alias("product_key"))
     k = customers.select(F.col("customer_id").alias("_cid"), F.col("customer_id").alias("customer_key"))
-    joined = s.join(p, s["_skey"] == p["_pkey"], "left").join(k, s["sls_cust_id"] == k["_cid"], "left")
+    p = broadcast_if_small(p, PRODUCT_BROADCAST_BYTES)
+    joined = s.join(k, s["sls_cust_id"] == k["_cid"], "left").join(p, s["_skey"] == p["_pkey"], "left")
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

@@ -118,3 +118,13 @@ def test_only_lines_with_a_missing_key_are_joined(spark):
     assert stored == {"absent_keys_0": [9], "absent_keys_1": []}
     found = checks.check_fact_orphans(fact, customers, products).select("order_number", "customer_id", "product_number").collect()
     assert sorted(map(tuple, found)) == [("gone", None, "A"), ("gone", None, "A"), ("none", 11, None)]
+
+
+def test_lines_without_a_customer_pair_with_every_product_version(spark):
+    fact = spark.createDataFrame([("ok", "a ", 11), ("no customer", "A", 99), ("no product", "Z", 12), ("neither", None, None)], FACT.format(key="string"))
+    customers = spark.createDataFrame([(1, 11), (2, 12), (3, 12)], "customer_key long, customer_id long")
+    products = spark.createDataFrame([(1, "A"), (2, "a")], "product_key long, product_number string")
+    found = checks.check_fact_orphans_as_written(fact, customers, products)
+    pairs = found.select("order_number", "dim_customer_key", "dim_product_key").collect()
+    assert set(map(tuple, pairs)) == {("no customer", None, 1), ("no customer", None, 2), ("no product", 2, None), ("no product", 3, None), ("neither", None, None)}
+    assert len(pairs) == 5
