@@ -35,16 +35,21 @@ def duplicate_keys(
     return counted.filter(cond)
 
 
-def repeated_rows(df: DataFrame, count_name: str = "row_count") -> DataFrame:
+def repeated_rows(
+    df: DataFrame, count_name: str = "row_count", keep: Callable[[str, DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Distinct rows occurring more than once (NULL equal to NULL), with their counts.
 
     Two passes: a narrow count per row hash, then an exact count of the rows
     whose hash repeats. The list of repeating hashes is joined by shuffle
-    unless its estimate is small enough to broadcast.
+    unless its estimate is small enough to broadcast. ``keep(name, rows)``
+    stores the list and returns it as stored, so that its true size decides.
     """
     cols = df.columns
     hashed = df.withColumn("_hash", F.xxhash64(*[F.col(c) for c in cols]))
     repeating = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_hash")
+    if keep is not None:
+        repeating = keep("repeating_hashes", repeating)
     candidates = hashed.join(broadcast_if_small(repeating), "_hash", "left_semi")
     counted = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_name))
     return counted.filter(F.col(count_name) > 1)

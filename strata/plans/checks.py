@@ -97,7 +97,7 @@ def check_repeated_sales_lines(raw_sales: DataFrame) -> DataFrame:
     hash repeats are then grouped by their full values, which keeps the
     result exact when different rows share a hash.
     """
-    return q.repeated_rows(raw_sales)
+    return q.repeated_rows(raw_sales, keep=_keep(raw_sales))
 
 
 # ---- ERP tables ----------------------------------------------------------------

@@ -128,3 +128,15 @@ def test_lines_without_a_customer_pair_with_every_product_version(spark):
     pairs = found.select("order_number", "dim_customer_key", "dim_product_key").collect()
     assert set(map(tuple, pairs)) == {("no customer", None, 1), ("no customer", None, 2), ("no product", 2, None), ("no product", 3, None), ("neither", None, None)}
     assert len(pairs) == 5
+
+
+def test_repeated_lines_are_sought_by_a_stored_list(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), (None, 2), (None, 2), (None, 2), ("b", 1)], "line string, n int")
+    listed = []
+
+    def keep(name, hashes):
+        listed.extend(hashes.collect())
+        return hashes
+
+    assert set(map(tuple, quality.repeated_rows(rows, keep=keep).collect())) == {("a", 1, 2), (None, 2, 3)}
+    assert len(listed) == 2
