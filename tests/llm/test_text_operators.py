@@ -17,7 +17,7 @@ from strata.llm.mixing import document_sizes, mix_sources, mixing_rates
 from strata.llm.packing import WordEncoder, best_cuts, pack_documents
 from strata.llm.pii import BASE_KINDS, find_spans, luhn, mask, mod97
 from strata.llm.token_counts import TokenCounter
-from strata.llm.toxicity import ToxicityModel, drop_toxic
+from strata.llm.toxicity import ToxicityModel, drop_toxic, train
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, rate string"
 
@@ -221,3 +221,15 @@ def test_toxicity_is_learned_and_holds_on_new_texts(spark):
     clean = {i for i, (_, y) in enumerate(rows, 100) if not y}
     left = {r.doc_id for r in kept.collect()}
     assert len(clean - left) <= 6 and len(left & set(range(100, 900)) - clean) <= 6 and {1, 2, 3} <= left
+
+
+def test_toxicity_is_learned_from_every_labelled_document(spark):
+    rows = list(labelled(800))
+    # One more made-up insult, so rare that only training on all documents meets it.
+    rare = [(f"{t} quendrax", 1) for t, y in rows[:60] if not y]
+    docs = spark.createDataFrame([(i, t, "en") for i, (t, _) in enumerate(rows + rare)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(rows + rare)], "doc_id long, toxic int")
+    model, thresholds = train(docs, labels, docs_per_share=100)
+    scores = [model.score(t) >= thresholds["en"] for t, _ in rows]
+    assert np.mean([s == y for s, (_, y) in zip(scores, rows, strict=True)]) > 0.97
+    assert np.mean([model.score(f"{t} quendrax") >= thresholds["en"] for t, y in rows[400:] if not y]) > 0.9
