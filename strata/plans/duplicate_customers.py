@@ -49,6 +49,18 @@ def named_customers(customers: DataFrame, demographics: DataFrame) -> DataFrame:
     return names.join(keys.join(births, "key").select("cst_id", "bdate").distinct(), "cst_id", "left")
 
 
+def pattern_links(first: DataFrame) -> DataFrame:
+    """``a, b``: each customer of ``first`` with the smallest ids that share a pattern of its name, of its birth date and of no known one.
+
+    Patterns are by far the most rows, so they are shuffled and sorted once for both links.
+    """
+    filed = first.select("first", "bdate", F.explode(_patterns("name")).alias("pattern")).select("first", "bdate", "pattern.*")
+    pattern = Window.partitionBy("gap", "rest").orderBy("bdate").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    filed = filed.withColumn("no_birth", F.min(F.when(F.col("bdate").isNull(), F.col("first"))).over(pattern))
+    filed = filed.withColumn("same_birth", F.min("first").over(Window.partitionBy("gap", "rest", "bdate")))
+    return filed.select(F.col("first").alias("a"), F.explode(F.array("same_birth", "no_birth")).alias("b"))
+
+
 def find_duplicate_customers(store: TableStore, customers: DataFrame, demographics: DataFrame) -> DataFrame:
     """Customers linked by alike names, directly or through others, with their group's smallest id and size.
 
@@ -59,18 +71,7 @@ def find_duplicate_customers(store: TableStore, customers: DataFrame, demographi
     # All customers of one name and birth date belong together; their smallest id stands for them from here on.
     first = store.stored("state", "first_customers", members.groupBy("name", "bdate").agg(F.min("cst_id").alias("first")))
     same = members.alias("m").join(first.alias("f"), F.expr("m.name = f.name AND m.bdate <=> f.bdate"))
-    filed = first.select("first", "bdate", F.explode(_patterns("name")).alias("pattern")).select("first", "bdate", "pattern.*")
-    pattern = Window.partitionBy("gap", "rest")
-    filed = filed.select(
-        "first",
-        F.min("first").over(Window.partitionBy("gap", "rest", "bdate")).alias("same_birth"),
-        F.min(F.when(F.col("bdate").isNull(), F.col("first"))).over(pattern).alias("no_birth"),
-    )
-    links = (
-        same.select(F.col("cst_id").alias("a"), F.col("first").alias("b"))
-        .unionByName(filed.select(F.col("first").alias("a"), F.col("same_birth").alias("b")))
-        .unionByName(filed.select(F.col("first").alias("a"), F.col("no_birth").alias("b")))
-    )
+    links = same.select(F.col("cst_id").alias("a"), F.col("first").alias("b")).unionByName(pattern_links(first))
     groups = connected_components(links, partial(store.stored, "state", "customer_links"))
     sizes = groups.groupBy(F.col("component").alias("person_id")).agg(F.count(F.lit(1)).alias("group_size"))
     return groups.select(F.col("id").alias("cst_id"), F.col("component").alias("person_id")).join(sizes, "person_id").select(

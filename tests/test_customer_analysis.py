@@ -95,6 +95,13 @@ def test_alike_customers_equal_all_pairs(spark):
         assert sorted(tuple(r) for r in got.collect()) == groups_of_alike(chosen)
 
 
+def test_name_patterns_are_shuffled_once(spark):
+    first = spark.createDataFrame([("ann b", DAY, 1), ("ann b", None, 2), ("anna b", after(1), 3)], "name string, bdate date, first bigint")
+    links = duplicate_customers.pattern_links(first)
+    assert links._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert set(rows(links)) >= {(1, 2), (3, 2), (1, 1)}
+
+
 def test_monthly_sketches_grow_by_new_lines_only(spark):
     store = TableStore(spark)
     bought = {0: range(0, 30_000), 40: range(20_000, 60_000), 70: range(59_999, 60_010)}
