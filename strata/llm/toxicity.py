@@ -5,7 +5,8 @@ a known stem are recognised; the embeddings of a word's hashes are added up.
 Filters over one, two and three words slide along the whole text, and the
 strongest response of each decides. All labelled documents train the network:
 their words are counted together, then each task trains on a share of them, and
-what the tasks learned is averaged. Thresholds are calibrated by language.
+what the tasks learned is averaged. Thresholds are calibrated by language. Texts
+are shuffled once, to their labels, and stay in these shares for every step.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from __future__ import annotations
 import pickle
 import re
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,12 @@ CACHED_WORDS = 100_000
 STRETCH = 1 << 16  # words of a text that are convolved at once
 STEPS = 10_000  # thresholds are told apart by this fraction of 1
 
+TEXTS_AT_ONCE = 64  # whose new words are looked up together
+LONGEST_IN_STEP = 32  # bytes; longer words are hashed one by one
+
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS_IN_LINE = re.compile(r"(?:(?!\n)[\W\d_])+")
+_CRC = np.array([zlib.crc32(bytes([i ^ 0xFF])) ^ 0xFF000000 for i in range(256)], np.uint32)  # by the state's low byte
 
 
 def word_buckets(word: str) -> list[int]:
@@ -47,6 +53,47 @@ def word_buckets(word: str) -> list[int]:
     return [1 + zlib.crc32(p.encode()) % (BUCKETS - 1) for p in parts] + [0] * (len(PREFIXES) + 1 - len(parts))
 
 
+def buckets_of(words: list[str]) -> np.ndarray:
+    """``word_buckets`` of every word, a row each; all words are hashed together, byte by byte."""
+    out = np.zeros((len(words), len(PREFIXES) + 1), np.int32)
+    letters = np.frombuffer((_NOT_LETTERS_IN_LINE.sub("", "\n".join(words)) + "\n").encode(), np.uint8)
+    ends = np.flatnonzero(letters == ord("\n"))[: len(words)]
+    starts = np.concatenate([[0], ends + 1])[: len(words)]
+    lengths = ends - starts
+    for i in np.flatnonzero(lengths > LONGEST_IN_STEP):
+        out[i] = word_buckets(words[i])
+    rows = np.flatnonzero((lengths > 0) & (lengths <= LONGEST_IN_STEP))
+    rows = rows[np.argsort(-lengths[rows], kind="stable")]
+    starts, lengths = starts[rows], lengths[rows]
+    state, characters = np.full(len(rows), 0xFFFFFFFF, np.uint32), np.zeros(len(rows), np.int32)
+
+    def advance(state: np.ndarray, byte: np.ndarray | np.uint32) -> np.ndarray:
+        return _CRC[(state ^ byte) & np.uint32(0xFF)] ^ (state >> np.uint32(8))
+
+    def bucket(state: np.ndarray) -> np.ndarray:
+        return 1 + (~state % np.uint32(BUCKETS - 1)).astype(np.int32)
+
+    for done in range(1, int(lengths.max(initial=0)) + 1):
+        left = np.searchsorted(-lengths, -done, side="right")  # the longest words come first
+        state[:left] = advance(state[:left], letters[starts[:left] + done - 1])
+        ended = letters[starts[:left] + done] & 0xC0 != 0x80  # the next byte begins another character
+        characters[:left] += ended
+        for column, size in enumerate(PREFIXES, 1):
+            if size <= done:
+                at = np.flatnonzero(ended & (characters[:left] == size))
+                out[rows[at], column] = bucket(advance(state[at], np.uint32(ord("*"))))
+    out[rows, 0] = bucket(state)
+    return out
+
+
+def _summed(table: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """The embedding of each row of buckets."""
+    total = table.take(buckets[:, 0], axis=0)
+    for column in buckets.T[1:]:
+        total += table.take(column, axis=0)
+    return total
+
+
 class ToxicityModel:
     """Embeddings, filters and output weights; ``score`` gives 0 to 1."""
 
@@ -85,7 +132,8 @@ class ToxicityModel:
             most.append(response[at, np.arange(FILTERS)])
         return np.concatenate(most), np.concatenate(where)
 
-    def _look_up(self, words: list[str]) -> np.ndarray:
+    def _learn_words(self, words: list[str]) -> None:
+        """Keep the embeddings of ``words`` at hand; earlier ones go if there are too many."""
         rows = self._rows
         new = [w for w in dict.fromkeys(words) if w not in rows]
         if new:
@@ -95,9 +143,16 @@ class ToxicityModel:
             first = len(rows)
             while len(self._vectors) < first + len(new):
                 self._vectors = np.vstack([self._vectors, np.zeros_like(self._vectors)])
-            self._vectors[first : first + len(new)] = self.table[[word_buckets(w) for w in new]].sum(axis=1)
+            self._vectors[first : first + len(new)] = _summed(self.table, buckets_of(new))
             rows.update(zip(new, range(first, first + len(new)), strict=True))
-        return self._vectors[np.fromiter(map(rows.__getitem__, words), np.int64, len(words))]
+
+    def _look_up(self, words: list[str]) -> np.ndarray:
+        try:
+            at = np.fromiter(map(self._rows.__getitem__, words), np.int64, len(words))
+        except KeyError:
+            self._learn_words(words)
+            at = np.fromiter(map(self._rows.__getitem__, words), np.int64, len(words))
+        return self._vectors.take(at, axis=0)
 
     def score(self, text: str | None) -> float:
         """Toxicity of a whole text; one without words gets the score of no evidence."""
@@ -109,6 +164,15 @@ class ToxicityModel:
         logit = np.maximum(most + self.bias, 0) @ self.output + self.level[0]
         return float(1 / (1 + np.exp(-np.clip(logit, -30, 30))))
 
+    def scores(self, texts: list[str | None]) -> list[float]:
+        """``score`` of every text; the new words of neighbouring short texts are looked up together."""
+        out = []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            some = texts[at : at + TEXTS_AT_ONCE]
+            self._learn_words([w for t in some if t and len(t) < STRETCH for w in t.lower().split()])
+            out += map(self.score, some)
+        return out
+
     def fit(self, texts: list[str | None], labels: list[int]) -> ToxicityModel:
         """Train on labelled texts; without both labels present the model keeps its start."""
         y = np.array(labels, np.float32)
@@ -153,7 +217,7 @@ class ToxicityModel:
                 if resting[d]:
                     resting[d] = False
                     continue
-                vectors = self.table[of_word[docs[d]]].sum(axis=1)
+                vectors = _summed(self.table, of_word[docs[d]])
                 most, where = self._pooled(vectors)
                 response = np.maximum(most + self.bias, 0)
                 wrong = 1 / (1 + np.exp(-(response @ self.output + self.level[0]))) - y[d]
@@ -196,15 +260,14 @@ class ToxicityModel:
 def _encoded(texts: list[str | None]) -> tuple[list[np.ndarray], np.ndarray]:
     """Every text as numbers of its words, and the buckets of each word."""
     known: dict[str, int] = {}
-    flat, docs = array("i"), []
+    docs = []
     for text in texts:
         words = (text or "").lower().split()
         for word in words:
             if word not in known:
                 known[word] = len(known)
-                flat.extend(word_buckets(word))
         docs.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
-    return docs, np.array(flat, np.int32).reshape(-1, len(PREFIXES) + 1)
+    return docs, buckets_of(list(known))
 
 
 def _bucket_counts(docs: list[np.ndarray], of_word: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -235,56 +298,70 @@ def train(docs: DataFrame, labels: DataFrame, docs_per_share: int = DOCS_PER_SHA
     which a task counts by how much its documents pulled at that weight.
     """
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")).dropna()
-    labelled = docs.select("doc_id", "text", "lang").join(known, "doc_id")
     number = F.crc32(F.concat(F.lit("apart "), F.col("doc_id").cast("string")))
-    kept, used = labelled.where(number % 5 == 0), labelled.where(number % 5 != 0)
+    # Ids alone tell how many shares there are, before any text moves.
+    total, positive = docs.select("doc_id").join(known, "doc_id").where(number % 5 != 0).agg(F.count("toxic"), F.sum("toxic")).first()
     model = ToxicityModel()
+    if not 0 < (positive or 0) < total:
+        return model, {}
+    shares = -(-total // docs_per_share)
+    dealt = docs.select("doc_id", "text", "lang").repartition(shares, "doc_id")
+    labelled = dealt.join(known.repartition(shares, "doc_id"), "doc_id").persist(StorageLevel.DISK_ONLY)
+    try:
+        used = labelled.where(number % 5 != 0).select("doc_id", "text", "toxic", F.xxhash64("doc_id", F.lit(5)).alias("order"))
+        model.start_from_counts(*_counts_of_all(used), positive / total)
+        model.add(*_learned_by_shares(used, model))
+        return model, _thresholds(labelled.where(number % 5 == 0), model)
+    finally:
+        labelled.unpersist()
+
+
+def _counts_of_all(used: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """``_bucket_counts`` of all documents together."""
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, toxic = np.zeros(BUCKETS, np.float32), np.zeros(BUCKETS, np.float32)
         for batch in batches:
             own = _bucket_counts(*_encoded(batch["text"].tolist()), batch["toxic"].to_numpy(np.float32))
             seen, toxic = seen + own[0], toxic + own[1]
-            # Bucket -1 counts the documents themselves.
-            yield pd.DataFrame({"bucket": [-1], "seen": [len(batch)], "toxic": [batch["toxic"].sum()]})
         found = np.flatnonzero(seen)
         yield pd.DataFrame({"bucket": found, "seen": seen[found], "toxic": toxic[found]})
 
     counted = used.select("text", "toxic").mapInPandas(counts, "bucket int, seen double, toxic double")
-    counted = counted.groupBy("bucket").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic")).toPandas().set_index("bucket")
-    total, positive = counted.loc[-1] if -1 in counted.index else (0, 0)
-    if not 0 < positive < total:
-        return model, {}
-    counted = counted.drop(index=-1)
+    counted = counted.groupBy("bucket").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic")).toPandas()
     seen, toxic = np.zeros(BUCKETS, np.float32), np.zeros(BUCKETS, np.float32)
-    seen[counted.index], toxic[counted.index] = counted["seen"], counted["toxic"]
-    model.start_from_counts(seen, toxic, positive / total)
+    seen[counted["bucket"]], toxic[counted["bucket"]] = counted["seen"], counted["toxic"]
+    return seen, toxic
 
-    def share_learned(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["order", "doc_id"])
-        own = pickle.loads(start)
-        change, pulled = own.learned(rows["text"].tolist(), rows["toxic"].tolist())
-        moved = np.flatnonzero(pulled.any(axis=1))
-        return pd.DataFrame(np.column_stack([moved, (change * pulled)[moved], pulled[moved]]), columns=columns)
 
+def _learned_by_shares(used: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of weights and their mean change, after each partition of ``used`` has trained from ``model``."""
     start = pickle.dumps(model)
     columns = ["row", *[f"{kind}_{i}" for kind in ("change", "pulled") for i in range(DIMENSIONS)]]
-    shares = -(-int(total) // docs_per_share)
-    order = F.xxhash64("doc_id", F.lit(5))
-    dealt = used.select("doc_id", "text", "toxic", order.alias("order"), F.pmod(order, F.lit(shares)).alias("share"))
-    learned = dealt.groupBy("share").applyInPandas(share_learned, ", ".join(f"{c} double" for c in columns))
+
+    def share_learned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [batch for batch in batches if len(batch)]
+        if parts:
+            rows = pd.concat(parts).sort_values(["order", "doc_id"])
+            change, pulled = pickle.loads(start).learned(rows["text"].tolist(), rows["toxic"].tolist())
+            moved = np.flatnonzero(pulled.any(axis=1))
+            yield pd.DataFrame(np.column_stack([moved, (change * pulled)[moved], pulled[moved]]), columns=columns)
+
+    learned = used.mapInPandas(share_learned, ", ".join(f"{c} double" for c in columns))
     learned = learned.groupBy("row").agg(*[F.sum(c).alias(c) for c in columns[1:]]).toPandas().sort_values("row")
     change, pulled = np.split(learned[columns[1:]].to_numpy(), 2, axis=1)
-    model.add(learned["row"].to_numpy(np.int64), (change / np.maximum(pulled, 1e-30)).astype(np.float32))
+    return learned["row"].to_numpy(np.int64), (change / np.maximum(pulled, 1e-30)).astype(np.float32)
+
 
+def _thresholds(kept: DataFrame, model: ToxicityModel) -> dict[str, float]:
+    """The best threshold of each language with at least ten toxic texts."""
     score = F.round(toxicity(F.col("text"), model) * STEPS) / STEPS
     scores = kept.select("lang", score.alias("score"), "toxic").groupBy("lang", "score").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("docs"))
-    thresholds = {
+    return {
         str(lang): best_threshold(part["score"].to_numpy(), part["toxic"].to_numpy(), part["docs"].to_numpy())
         for lang, part in scores.toPandas().groupby("lang")
         if part["toxic"].sum() >= 10
     }
-    return model, thresholds
 
 
 def best_threshold(scores: np.ndarray, toxic: np.ndarray, docs: np.ndarray) -> float:
@@ -305,7 +382,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([model.score(t) for t in texts], dtype="float64")
+            yield pd.Series(model.scores(texts.tolist()), dtype="float64")
 
     scores.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
     return F.pandas_udf(scores, "double")(text)

@@ -17,7 +17,7 @@ from strata.llm.mixing import document_sizes, mix_sources, mixing_rates
 from strata.llm.packing import WordEncoder, best_cuts, pack_documents
 from strata.llm.pii import BASE_KINDS, find_spans, luhn, mask, mod97
 from strata.llm.token_counts import TokenCounter
-from strata.llm.toxicity import ToxicityModel, drop_toxic, train
+from strata.llm.toxicity import ToxicityModel, buckets_of, drop_toxic, train, word_buckets
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, rate string"
 
@@ -233,3 +233,30 @@ def test_toxicity_is_learned_from_every_labelled_document(spark):
     scores = [model.score(t) >= thresholds["en"] for t, _ in rows]
     assert np.mean([s == y for s, (_, y) in zip(scores, rows, strict=True)]) > 0.97
     assert np.mean([model.score(f"{t} quendrax") >= thresholds["en"] for t, y in rows[400:] if not y]) > 0.9
+
+
+def test_toxicity_training_shuffles_texts_once(spark, monkeypatch):
+    rows = list(labelled(400))
+    docs = spark.createDataFrame([(i, t, "en") for i, (t, _) in enumerate(rows)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(rows)], "doc_id long, toxic int")
+    steps = []
+
+    def noted(df):
+        steps.append(df._jdf.queryExecution().executedPlan().toString())
+        return to_pandas(df)
+
+    to_pandas = type(docs).toPandas
+    monkeypatch.setattr(type(docs), "toPandas", noted)
+    train(docs, labels, docs_per_share=100)
+    assert len(steps) == 3
+    for plan in steps:  # what lies below the stored table has run once, for all steps
+        above = plan.split("InMemoryRelation")[0]
+        assert "InMemoryTableScan" in above
+        assert not [line for line in above.splitlines() if "Exchange" in line and "text" in line]
+        assert "SortMergeJoin" not in above and "BroadcastHashJoin" not in above
+
+
+def test_words_hashed_together_get_the_buckets_of_each():
+    words = ["", "a", "word", "--", "don't", "éclair", "Straße", "12", "ab_cdefgh", "日本語テキスト", "µµµµm", "x" * 32, "y" * 50]
+    assert buckets_of(words).tolist() == [word_buckets(w) for w in words]
+    assert buckets_of([]).shape == (0, 5)
