@@ -11,13 +11,15 @@ length is a power of two needs no padding, so such lengths are tried too.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
 from array import array
 from collections import deque
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,9 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import read_table
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 SEQUENCE_TOKENS = 1024
 SEPARATOR_ID = 0
 SENTENCE_PENALTY = 2  # in tokens of padding
@@ -58,20 +63,22 @@ class WordEncoder:
     """Token ids of whole texts, as the ``tokenizers`` library gives them for a byte-level BPE file.
 
     Most words of a text have occurred before. They are kept with their ids;
-    only the new ones go through the merges, all of a text at once.
+    only the new ones go through the merges, all of a text at once. The library's
+    own tokenizer takes much memory in every worker, so it is loaded only for texts
+    that spell out an added token.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.plain = Tokenizer.from_str(tokenizer_json)
-        byte_of, vocabulary = _byte_of(), self.plain.get_vocab(with_added_tokens=False)
-        added = {t.content for t in self.plain.get_added_tokens_decoder().values()}
+        self.tokenizer_json = tokenizer_json
+        settings = json.loads(tokenizer_json)
+        byte_of, vocabulary = _byte_of(), settings["model"]["vocab"]
+        added = {t["content"]: t["id"] for t in settings["added_tokens"]}
         ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in added}
         core = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.encode_ordinary = core.encode_ordinary
-        self.width = np.zeros(max(self.plain.get_vocab().values()) + 1, np.int64)
+        self.width = np.zeros(max([*vocabulary.values(), *added.values()]) + 1, np.int64)
         self.ends_sentence = np.zeros(len(self.width), bool)
         for token, i in ranks.items():
             self.width[i] = len(token)
@@ -79,6 +86,12 @@ class WordEncoder:
         self.added = re.compile("|".join(map(re.escape, added))) if added else None
         self.words = {"": b""}  # a text that starts with a space has an empty first part
 
+    @cached_property
+    def plain(self) -> Tokenizer:
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.tokenizer_json)
+
     def _learn(self, new: list[str]) -> None:
         if len(self.words) + len(new) > CACHED_WORDS:
             self.words = {"": b""}

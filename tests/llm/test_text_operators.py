@@ -260,3 +260,12 @@ def test_words_hashed_together_get_the_buckets_of_each():
     words = ["", "a", "word", "--", "don't", "éclair", "Straße", "12", "ab_cdefgh", "日本語テキスト", "µµµµm", "x" * 32, "y" * 50]
     assert buckets_of(words).tolist() == [word_buckets(w) for w in words]
     assert buckets_of([]).shape == (0, 5)
+
+
+def test_plain_tokenizer_is_loaded_only_for_added_tokens(tokenizer_path):
+    with open(tokenizer_path, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    encoder.encode("Two  plain words.")
+    assert "plain" not in vars(encoder)
+    encoder.encode("A text that ends <|endoftext|> early")
+    assert "plain" in vars(encoder)
