@@ -36,7 +36,8 @@ def land_extract_files(
 
     Spark reads a file in blocks, each by one task and in order. A first pass
     counts the lines of every block; a line's number is its place in its
-    block plus the lines of the blocks before it.
+    block plus the lines of the blocks before it. The counts, one row per
+    block, are sent to every task, so the lines aren't shuffled.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     files = spark.read.option("recursiveFileLookup", True).text(paths, lineSep="\n", pathGlobFilter=pattern)
@@ -54,7 +55,7 @@ def land_extract_files(
     blocks = lines.groupBy("path", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
     up_to_here = F.sum("lines").over(Window.partitionBy("path").orderBy("block"))
     blocks = blocks.select("path", "block", (up_to_here - F.col("lines") - F.col("first") + 1).alias("shift"))
-    return lines.join(blocks, ["path", "block"]).select(
+    return lines.join(F.broadcast(blocks), ["path", "block"]).select(
         _file_name(F.col("path"), extract, delivery_date or dt.date.today()).alias("file_name"),
         "delivered_at",
         (F.col("at") + F.col("shift")).alias("line_no"),

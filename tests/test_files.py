@@ -117,3 +117,17 @@ def test_files_with_any_name_load_by_path(spark):
         land_extract_files(spark, f"{root}/in", "*.parquet", "erp_loc_a101")
     with pytest.raises(Exception, match="lies in no folder"):
         land_extract_files(spark, f"{root}/in").collect()
+
+
+def test_lines_of_files_are_numbered_without_a_shuffle(spark):
+    root = tempfile.mkdtemp(prefix="strata-csv-")
+    _write(root, "erp_loc_a101/2025-01-20/a.csv", "cid,cntry\nKC-1,Freedonia\n")  # made-up lines
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were very many lines
+    try:
+        lines = land_extract_files(spark, root)
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(r.line_no for r in lines.collect()) == [1, 2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
