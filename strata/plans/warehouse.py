@@ -23,7 +23,7 @@ from strata.plans.cleansed import CLEANERS, CLEANSED_TABLES
 from strata.plans.layers import Layers
 from strata.plans.star import MODES, STAR_TABLES, build_star
 from strata.plans.storage import TableStore
-from strata.sources.extracts import chosen_files, delivery_date_of, parse_all, typed_rows
+from strata.sources.extracts import chosen_files, delivered_files, parse_all, typed_rows
 from strata.sources.files import land_extract_files
 from strata.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from strata.plans.extracts import read_lines
@@ -362,9 +362,9 @@ def refresh_by_delivery(store: TableStore, lines: DataFrame, remove_replaced: bo
     lines stay. Returns ``layer, table_name``, the ``rows`` that the table's name leads
     to, and the ``stored_rows`` in all files kept for it.
     """
-    day = delivery_date_of(F.col("file_name"))
-    for row in sorted(lines.select(day.alias("day")).where("day IS NOT NULL").distinct().collect()):
-        refresh_warehouse(store, lines.where(day == F.lit(row["day"])), max_errors=float("inf"))
+    days = delivered_files(lines).select("delivery_date").where("delivery_date IS NOT NULL").distinct()
+    for row in sorted(days.collect()):
+        refresh_warehouse(store, lines, row["delivery_date"], max_errors=float("inf"))
     layers = [("raw", RAW_TABLES), ("cleansed", CLEANSED_TABLES), ("star", STAR_TABLES)]
     if remove_replaced:
         for layer, _ in layers:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from strata.sources.extracts import accepted_rows, delivery_manifest, parse_extract, rejected_lines, split_rejects
+from strata.sources.extracts import accepted_rows, chosen_files, delivery_manifest, parse_extract, rejected_lines, split_rejects
 
 T = dt.datetime
 
@@ -71,3 +71,13 @@ def test_manifest_flags(spark):
     assert late.arrived_late and not late.is_repeat and late.data_lines == 1 and late.rejected_lines == 0
     again = out[(a2, T(2025, 1, 20, 1))]
     assert again.is_repeat and not again.arrived_late and again.rejected_lines == 1
+
+
+def test_delivery_dates_are_read_from_files_not_from_every_line(spark):
+    # Made-up lines of two deliveries.
+    names = ["erp_loc_a101/2025-01-06/a.csv", "erp_loc_a101/2025-01-20/a.csv", "erp_loc_a101/2025-01-20/b.csv"]
+    rows = [(name, dt.datetime(2025, 1, 21), n, "KC-1,Freedonia") for name in names for n in (1, 2)]
+    files = chosen_files(lines(spark, rows), ["erp_loc_a101"], dt.date(2025, 1, 20))
+    assert sorted(r.file_name for r in files.collect()) == names[1:]
+    before_grouping = files._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")[-1]
+    assert "2025-01-20" not in before_grouping and "Filter" not in before_grouping
