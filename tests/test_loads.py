@@ -161,3 +161,9 @@ def test_create_tables_gives_every_table_its_layout(spark, sf0001):
     build_warehouse_from_raw_tables(store, read_raw_tables(spark, sf0001))
     for (layer, t), layout in layouts.items():
         assert store.read(layer, t).schema.simpleString() == layout
+
+
+def test_stored_tables_are_compressed_with_zstd(spark):
+    stored = TableStore(spark).stored("state", "numbers", spark.range(10))
+    assert stored.count() == 10
+    assert all(name.endswith(".zstd.parquet") for name in stored.inputFiles())
