@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import match_key, month_start
 from strata.operators.intervals import previous_value
-from strata.operators.joins import broadcast_if_small
+from strata.operators.joins import broadcast_if_small, looked_up_by_hash
 from strata.operators.neighbors import with_next_value
 from strata.plans.cleansed import UNKNOWN
 from strata.plans.layers import Layers
@@ -292,7 +292,8 @@ def sales_with_product_version_at_order(sales: DataFrame, products: DataFrame) -
 
     An equi-join on the product number (ignoring case and trailing spaces)
     with the validity interval as a join condition; a line matching several
-    versions appears once per version.
+    versions appears once per version. Versions are looked up by hash, so the
+    lines of a best-seller aren't sorted in one task.
     """
     s = sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", match_key("sls_prd_key").alias("_skey"))
     p = products.select(
@@ -304,7 +305,7 @@ def sales_with_product_version_at_order(sales: DataFrame, products: DataFrame) -
         & (F.col("prd_start_dt") <= d)
         & (F.col("prd_end_dt").isNull() | (d <= F.col("prd_end_dt")))
     )
-    return s.join(p, valid, "left").select(
+    return s.join(looked_up_by_hash(p), valid, "left").select(
         "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "prd_id", "prd_cost", "cat_id"
     )
 

@@ -60,3 +60,24 @@ def test_dense_keys_range_partition_full_rows(spark, sf0001):
 def test_filters_reach_the_scan(spark, sf0001):
     plan = physical(parse_extract(extracts.read_lines(spark, sf0001), "crm_sales_details"))
     assert "StringStartsWith(file_name,crm_sales_details/)" in plan
+
+
+@pytest.fixture
+def nothing_broadcast(spark):
+    """Joins as on tables too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_lines_of_a_common_product_are_not_sorted_to_find_their_version(spark, nothing_broadcast):
+    lines = spark.sql("SELECT concat('O', id) sls_ord_num, 'hot ' sls_prd_key, DATE'2024-02-01' sls_order_dt, 5 sls_sales FROM range(500)")
+    lines = lines.unionByName(spark.sql("SELECT 'N' sls_ord_num, CAST(NULL AS string) sls_prd_key, DATE'2024-02-01' sls_order_dt, 5 sls_sales"))
+    products = spark.sql(
+        "SELECT * FROM VALUES (1, 'HOT', 7, 'C', DATE'2024-01-01', DATE'2024-01-31'), (2, 'HOT', 8, 'C', DATE'2024-02-01', NULL)"
+        " AS t(prd_id, prd_key, prd_cost, cat_id, prd_start_dt, prd_end_dt)"
+    )
+    found = reports.sales_with_product_version_at_order(lines, products)
+    assert "ShuffledHashJoin" in physical(found) and "SortMergeJoin" not in physical(found)
+    assert {(r["prd_id"], r["count"]) for r in found.groupBy("prd_id").count().collect()} == {(2, 500), (None, 1)}
