@@ -112,7 +112,7 @@ def sales_by_customer_segment(fact: DataFrame, dim_customers: DataFrame) -> Data
         "gender",
         (F.floor(F.year("birthdate") / 10) * 10).cast("int").alias("birth_decade"),
     )
-    dim = broadcast_if_small(dim, DIMENSION_BROADCAST_BYTES)
+    dim = looked_up_by_hash(dim, DIMENSION_BROADCAST_BYTES)
     joined = per_order.join(dim, per_order["customer_key"] == dim["_dim_key"], "left")
     return joined.groupBy("marital_status", "gender", "birth_decade").agg(
         F.count_distinct("customer_key").cast("long").alias("customers"),

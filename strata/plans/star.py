@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import match_key
 from strata.operators.columns import fill_defaults, resolve_attribute
-from strata.operators.joins import broadcast_if_small
+from strata.operators.joins import broadcast_if_small, looked_up_by_hash
 from strata.operators.keys import surrogate_key
 from strata.plans.cleansed import UNKNOWN, cleanse_all
 from strata.plans.storage import TableStore
@@ -155,13 +155,13 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     and the customer's key.
 
     Unmatched keys are NULL and the line stays. Repeated customer rows in
-    the dimension (repeated ERP ids) repeat the line. The product lookup is
-    broadcast after a size check; the customer join is a shuffle join whose
-    hot keys adaptive execution splits.
+    the dimension (repeated ERP ids) repeat the line. Both keys are looked up
+    by hash, so the lines of a customer who buys very much aren't sorted in
+    one task; adaptive execution may split them.
     """
-    lookup = broadcast_if_small(latest_product_keys(products), PRODUCT_BROADCAST_BYTES)
+    lookup = looked_up_by_hash(latest_product_keys(products), PRODUCT_BROADCAST_BYTES)
     s = sales.withColumn("_skey", match_key("sls_prd_key"))
-    k = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
+    k = looked_up_by_hash(customers.select(F.col("customer_id").alias("_cid"), "customer_key"))
     joined = s.join(lookup, s["_skey"] == lookup["_pkey"], "left").join(
         k, s["sls_cust_id"] == k["_cid"], "left"
     )

@@ -81,3 +81,16 @@ def test_lines_of_a_common_product_are_not_sorted_to_find_their_version(spark, n
     found = reports.sales_with_product_version_at_order(lines, products)
     assert "ShuffledHashJoin" in physical(found) and "SortMergeJoin" not in physical(found)
     assert {(r["prd_id"], r["count"]) for r in found.groupBy("prd_id").count().collect()} == {(2, 500), (None, 1)}
+
+
+def test_lines_of_a_common_customer_are_not_sorted_to_find_their_key(spark, nothing_broadcast):
+    lines = spark.sql(
+        "SELECT concat('O', id) sls_ord_num, 'P' sls_prd_key, CASE WHEN id < 500 THEN 1L WHEN id = 501 THEN 9L END sls_cust_id,"
+        " DATE'2024-02-01' sls_order_dt, DATE'2024-02-02' sls_ship_dt, DATE'2024-02-03' sls_due_dt, 5 sls_sales, 1 sls_quantity, 5 sls_price FROM range(502)"
+    )
+    products = spark.sql("SELECT 'p' product_number, DATE'2024-01-01' product_start_date, 1L product_id, 3L product_key")
+    customers = spark.sql("SELECT * FROM VALUES (1L, 7L), (2L, 8L) AS t(customer_id, customer_key)")
+    fact = star.fact_sales(lines, products, customers)
+    assert "ShuffledHashJoin" in physical(fact) and "SortMergeJoin" not in physical(fact)
+    counts = fact.groupBy("customer_key", "product_key").count().collect()
+    assert {tuple(r) for r in counts} == {(7, 3, 500), (None, 3, 2)}
