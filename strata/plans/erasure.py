erase_inactive_customers: read each table once per step, count rows as they are written

Symptom: Erasing customers read the order lines and the customers many times over: 139.9 million rows for tables of 6.3 million (5 million order lines), in 119 stages that read a table.
Evidence: The event log shows the erased customer numbers worked out three times, two reads of the order lines to take customers off them, and every table counted again after it was written.
Fix: Find the erased numbers once and keep them for the run, join the order lines in one read with lines without a customer spread by a hash, and take row counts from the writes.
Effect: at 1 GB of input CPU 2099 -> 2303 s, shuffle 2.39 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 6.90 -> 5.77 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 347 -> 347 MB; at 6 GB of input CPU 10515 -> 6978 s, shuffle 31.40 -> 29.79 GB, spill 0.00 -> 0.00 GB, read 41.58 -> 34.91 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 542 -> 503 MB; with hot keys, at 1 GB of input CPU 2012 -> 1934 s, shuffle 2.34 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 5.67 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 347 -> 347 MB.

@@ -10,7 +10,7 @@ import datetime as dt
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.cleansed import CLEANSED_TABLES, cleanse_all, clean_sales
@@ -29,7 +29,7 @@ NUMBERS = {"crm_cust_info": "cst_key", "erp_cust_az12": "cid", "erp_loc_a101": "
 def customer_number(number: str) -> Column:
     """A customer number as all systems share it: upper case, no spaces, hyphens or leading 'NAS'; NULL if nothing is left."""
     shared = F.regexp_replace(F.upper(F.translate(number, " -", "")), "^(NAS)+", "")
-    return F.when(shared != "", shared)
+    return F.nullif(shared, F.lit(""))
 
 
 def inactive_customers(customers: DataFrame, sales: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -39,26 +39,31 @@ def inactive_customers(customers: DataFrame, sales: DataFrame, cutoff: dt.date)
     return created.where(F.col("created").isNull() | (F.col("created") < F.lit(cutoff))).join(buyers, "cst_id", "left_anti").select("cst_id")
 
 
-def without_customers(raw: Mapping[str, DataFrame], erased: DataFrame) -> dict[str, DataFrame]:
+def erased_numbers(customers: DataFrame, erased: DataFrame) -> DataFrame:
+    """Every ``number`` that customers in ``erased`` (``cst_id``) have and no remaining one does."""
+    known = customers.where("cst_id IS NOT NULL").join(erased.withColumnRenamed("cst_id", "gone"), F.col("cst_id") == F.col("gone"), "left")
+    numbers = known.groupBy(customer_number("cst_key").alias("number")).agg(F.every(F.col("gone").isNotNull()).alias("all_gone"))
+    return numbers.where("all_gone").select("number")
+
+
+def without_customers(raw: Mapping[str, DataFrame], erased: DataFrame, numbers: DataFrame) -> dict[str, DataFrame]:
     """The raw tables that hold customers, without those in ``erased`` (``cst_id``).
 
-    Rows known by a customer number only go if an erased customer has that
-    number and no remaining one does. Order lines stay, with NULL as customer.
+    Rows known by a customer number only go if it is in ``numbers`` (see
+    ``erased_numbers``). Order lines stay, with NULL as customer.
     """
     customers, sales = raw["crm_cust_info"], raw["crm_sales_details"]
     remaining = customers.where("cst_id IS NOT NULL").join(erased, "cst_id", "left_anti")
-    numbers = customers.join(erased, "cst_id", "left_semi").select(customer_number("cst_key").alias("number"))
-    numbers = numbers.join(remaining.select(customer_number("cst_key").alias("number")), "number", "left_anti").distinct()
 
     def unknown(rows: DataFrame, column: str) -> DataFrame:
         return rows.withColumn("number", customer_number(column)).join(numbers, "number", "left_anti").drop("number")
 
     kept = {table: unknown(raw[table], column) for table, column in NUMBERS.items() if table != "crm_cust_info"}
     kept["crm_cust_info"] = remaining.select(customers.columns).unionByName(unknown(customers.where("cst_id IS NULL"), "cst_key"))
-    # Lines without a customer pass by the join, where they would all meet in one task.
-    bought = sales.where("sls_cust_id IS NOT NULL").join(erased.withColumnRenamed("cst_id", "gone"), F.col("sls_cust_id") == F.col("gone"), "left")
-    bought = bought.withColumn("sls_cust_id", F.when(F.col("gone").isNull(), F.col("sls_cust_id"))).select(sales.columns)
-    kept["crm_sales_details"] = bought.unionByName(sales.where("sls_cust_id IS NULL"))
+    # Lines without a customer would all meet in one task. A hash spreads them; if it equals an erased id, they stay without a customer.
+    buyer = F.coalesce("sls_cust_id", F.xxhash64(*sales.columns))
+    bought = sales.join(erased.withColumnRenamed("cst_id", "gone"), buyer == F.col("gone"), "left")
+    kept["crm_sales_details"] = bought.withColumn("sls_cust_id", F.when(F.col("gone").isNull(), F.col("sls_cust_id"))).select(sales.columns)
     return kept
 
 
@@ -77,32 +82,52 @@ def erase_inactive_customers(store: TableStore, cutoff: dt.date = INACTIVE_SINCE
     before = table_rows(store, counted).withColumnRenamed("rows", "rows_before")
     erased = store.stored("state", "erased_customers", inactive_customers(raw["crm_cust_info"], raw["crm_sales_details"], cutoff))
 
-    def lines_without_customer() -> dict[str, int]:
-        return {layer: store.read(layer, "crm_sales_details").where("sls_cust_id IS NULL").count() for layer, _ in counted}
-
-    unnamed = lines_without_customer()
-    with store.together("raw"), store.together("cleansed"), store.together("star"):
-        for name, rows in without_customers(raw, erased).items():
-            store.replace("raw", name, rows)
-        for name, rows in cleanse_all({n: store.read("raw", n) for n in RAW_TABLES}, dt.datetime.now().replace(microsecond=0)).items():
-            store.replace("cleansed", name, rows)
-        built = build_star({n: store.read("cleansed", n) for n in CLEANSED_TABLES}, mode, partial(store.stored, "star"))
-        fact = store.stored("star", "fact_sales", built["fact_sales"])
-        if store.exists("star", "sales_mart"):
-            store.replace("star", "sales_mart", sales_mart(fact, store.read("star", "dim_customers"), store.read("star", "dim_products")))
+    unnamed = {layer: store.read(layer, "crm_sales_details").where("sls_cust_id IS NULL").count() for layer, _ in counted}
+    written: dict[tuple[str, str], int] = {}
+    lost: dict[str, int] = {}
+
+    def keep(layer: str, table: str, rows: DataFrame) -> DataFrame:
+        """Store a table and return it as stored; its rows are counted while they are written."""
+        written[layer, table] = store.replace(layer, table, rows)
+        return store.read(layer, table)
+
+    def keep_all(layer: str, tables: Mapping[str, DataFrame]) -> None:
+        for name, rows in tables.items():
+            if name == "crm_sales_details":
+                seen = Observation()
+                keep(layer, name, rows.observe(seen, F.count_if(F.col("sls_cust_id").isNull()).alias("unnamed")))
+                lost[layer] = seen.get["unnamed"] - unnamed[layer]
+            else:
+                keep(layer, name, rows)
+
+    numbers = erased_numbers(raw["crm_cust_info"], erased).persist()
+    try:
+        numbers.count()  # once known, their size tells how to join them
+        with store.together("raw"), store.together("cleansed"), store.together("star"):
+            keep_all("raw", without_customers(raw, erased, numbers))
+            keep_all("cleansed", cleanse_all({n: store.read("raw", n) for n in RAW_TABLES}, dt.datetime.now().replace(microsecond=0)))
+            built = build_star({n: store.read("cleansed", n) for n in CLEANSED_TABLES}, mode, partial(keep, "star"))
+            fact = keep("star", "fact_sales", built["fact_sales"])
+            if store.exists("star", "sales_mart"):
+                keep("star", "sales_mart", sales_mart(fact, store.read("star", "dim_customers"), store.read("star", "dim_products")))
+    finally:
+        numbers.unpersist()
     store.publish("star", STAR_TABLES)
-    lost = {layer: lines - unnamed[layer] for layer, lines in lines_without_customer().items()}
     store.forget("state", ("erased_customers",))
     store.forget("quality")
     for layer, tables in LAYERS.items():
         store.forget(layer, tuple(t for t in store.tables(layer) if t not in tables))
     for layer in (*LAYERS, "quality", "state"):
         store.remove_replaced(layer)
-    old = [f"{layer}.{t}" for layer, tables in LAYERS.items() for t in tables if store.exists(layer, t) and store.stored_rows(layer, t) != store.read(layer, t).count()]
+
+    def current_rows(layer: str, table: str) -> int:
+        return written[layer, table] if (layer, table) in written else store.read(layer, table).count()
+
+    old = [f"{layer}.{t}" for layer, tables in LAYERS.items() for t in tables if store.exists(layer, t) and store.stored_rows(layer, t) != current_rows(layer, t)]
     if old:
         raise RuntimeError(f"files of earlier runs still hold erased customers; delete those that are no longer read: {', '.join(old)}")
     anonymized = store.spark.createDataFrame([(layer, "crm_sales_details", n) for layer, n in lost.items()], "layer string, table_name string, anonymized bigint")
-    rows = before.join(table_rows(store, counted).withColumnRenamed("rows", "rows_after"), ["layer", "table_name"])
+    rows = before.join(table_rows(store, counted, written).withColumnRenamed("rows", "rows_after"), ["layer", "table_name"])
     return rows.join(anonymized, ["layer", "table_name"], "left").fillna(0, ["anonymized"])
 
 

@@ -311,11 +311,17 @@ def run_stored_checks(
 RUN_SCHEMA = "layer string, table_name string, rows bigint"
 
 
-def table_rows(store: TableStore, layers: list[tuple[str, tuple[str, ...]]]) -> DataFrame:
+def table_rows(
+    store: TableStore, layers: list[tuple[str, tuple[str, ...]]], written: Mapping[tuple[str, str], int] | None = None
+) -> DataFrame:
+    """Rows per table, 0 if it doesn't exist; those in ``written`` were counted by the load and aren't read again."""
     rows = []
     for layer, tables in layers:
         for t in tables:
-            rows.append((layer, t, store.read(layer, t).count() if store.exists(layer, t) else 0))
+            if written and (layer, t) in written:
+                rows.append((layer, t, written[layer, t]))
+            else:
+                rows.append((layer, t, store.read(layer, t).count() if store.exists(layer, t) else 0))
     return store.spark.createDataFrame(rows, RUN_SCHEMA)
 
 

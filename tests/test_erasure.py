@@ -8,7 +8,7 @@ import pytest
 
 from strata.plans import erasure
 from strata.plans.storage import TableStore
-from strata.plans.warehouse import load_cleansed_layer, publish_sales_mart, publish_star_schema
+from strata.plans.warehouse import load_cleansed_layer, publish_sales_mart, publish_star_schema, table_rows
 from strata.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 
 OLD, NEW = dt.date(2020, 12, 31), dt.date(2021, 1, 1)
@@ -87,3 +87,24 @@ def test_files_of_other_runs_are_named(store, spark):
     with pytest.raises(RuntimeError, match="raw.crm_cust_info"):
         erasure.erase_inactive_customers(other)
     assert other.read("raw", "crm_cust_info").count() == 7
+
+
+def test_lines_are_read_once_to_lose_their_customer(store, spark):
+    raw = {name: store.read("raw", name) for name in RAW_TABLES}
+    erased = spark.createDataFrame([(1,)], "cst_id long")
+    kept = erasure.without_customers(raw, erased, erasure.erased_numbers(raw["crm_cust_info"], erased))["crm_sales_details"]
+    assert kept._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert sorted((r.sls_ord_num, r.sls_cust_id or 0) for r in kept.collect()) == [("a", 0), ("a", 0), ("b", 0), ("c", 3), ("d", 0), ("e", 9)]
+
+
+def test_only_numbers_without_a_remaining_customer_are_erased(store, spark):
+    customers = store.read("raw", "crm_cust_info")
+    numbers = erasure.erased_numbers(customers, spark.createDataFrame([(1,), (4,), (5,)], "cst_id long"))
+    assert numbers._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert {r.number for r in numbers.where("number IS NOT NULL").collect()} == {"AW1", "AW1B"}
+
+
+def test_counted_tables_are_not_read_again(store):
+    store.forget("raw", ("crm_prd_info",))
+    rows = table_rows(store, [("raw", ("crm_cust_info", "crm_prd_info", "erp_loc_a101"))], {("raw", "crm_cust_info"): 70})
+    assert [r.rows for r in rows.collect()] == [70, 0, 3]
