product_pair_cooccurrence: shuffle order lines once, into baskets

Symptom: Counting product pairs wrote 457 MB to shuffles and read 539 MB on a sales table of 58 MB.
Evidence: The plan removed repeated lines twice, each time with a shuffle of all lines, and then shuffled them twice more for a self-join by order.
Fix: Gather each order's distinct products once and pair every product with the later ones. Rare products are left out first by their line counts, broadcast only if they are few.
Effect: at 1 GB of input CPU 1079 -> 561 s, shuffle 6.23 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.63 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 705 -> 369 MB; at 6 GB of input CPU 5549 -> 3174 s, shuffle 41.42 -> 19.56 GB, spill 0.36 -> 0.61 GB, read 2.50 -> 3.75 GB, longest task 36 -> 61 s, peak JVM execution memory of a task 975 -> 1042 MB; with hot keys, at 1 GB of input CPU 1069 -> 547 s, shuffle 5.58 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.61 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 806 -> 336 MB.

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from strata.functions import match_key, month_start
 from strata.operators.intervals import previous_value
-from strata.operators.joins import broadcast_if_small, looked_up_by_hash
+from strata.operators.joins import broadcast_if_few_rows, broadcast_if_small, estimated_bytes, looked_up_by_hash
 from strata.operators.neighbors import with_next_value
 from strata.plans.cleansed import UNKNOWN
 from strata.plans.layers import Layers
 
 DIMENSION_BROADCAST_BYTES = 64 * 1024 * 1024
+PRODUCT_KEY_BYTES = 128  # room for one product number in a broadcast table
 
 
 def _long_sum(c: Column | str) -> Column:
@@ -247,22 +248,21 @@ def new_customers_by_month(sales: DataFrame) -> DataFrame:
 def product_pair_cooccurrence(sales: DataFrame, min_orders: int = 2) -> DataFrame:
     """Orders containing both products, for every pair seen in ``min_orders`` orders.
 
-    Order baskets are reduced to distinct (order, product) first. A product
-    found in fewer than ``min_orders`` orders cannot be in a reported pair,
-    so such products are removed before the pairs of each basket are
-    formed by a self-join on the order number.
+    A product on fewer than ``min_orders`` order lines cannot be in a reported
+    pair, so such products are left out first. The other lines are shuffled
+    once, to the basket of their order: its distinct products in order, each
+    of which forms a pair with every later one.
     """
-    basket = (
-        sales.select(F.col("sls_ord_num").alias("order"), match_key("sls_prd_key").alias("product"))
-        .filter(F.col("product").isNotNull())
-        .distinct()
-    )
-    frequent = basket.groupBy("product").agg(_count().alias("_orders")).filter(F.col("_orders") >= min_orders)
-    frequent = broadcast_if_small(frequent.select("product"), DIMENSION_BROADCAST_BYTES)
-    kept = basket.join(frequent, "product", "left_semi")
-    a = kept.select(F.col("order"), F.col("product").alias("product_a"))
-    b = kept.select(F.col("order").alias("_order_b"), F.col("product").alias("product_b"))
-    pairs = a.join(b, (a["order"] == b["_order_b"]) & (a["product_a"] < b["product_b"]))
+    lines = sales.select(F.col("sls_ord_num").alias("order"), match_key("sls_prd_key").alias("product"))
+    lines = lines.filter(F.col("order").isNotNull() & F.col("product").isNotNull())
+    frequent = lines.groupBy("product").agg(_count().alias("_lines")).filter(F.col("_lines") >= min_orders).select("product")
+    if estimated_bytes(frequent) > DIMENSION_BROADCAST_BYTES:  # the estimate follows the lines, but products are far fewer
+        frequent = broadcast_if_few_rows(frequent, DIMENSION_BROADCAST_BYTES // PRODUCT_KEY_BYTES)
+    kept = lines.join(broadcast_if_small(frequent, DIMENSION_BROADCAST_BYTES), "product", "left_semi")
+    baskets = kept.groupBy("order").agg(F.sort_array(F.collect_set("product")).alias("products"))
+    first = baskets.select("products", F.posexplode("products").alias("_position", "product_a"))
+    later = F.slice("products", F.col("_position") + 2, F.size("products"))
+    pairs = first.select("product_a", F.explode(later).alias("product_b"))
     return (
         pairs.groupBy("product_a", "product_b")
         .agg(_count().alias("orders"))

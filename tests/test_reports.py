@@ -88,3 +88,32 @@ def test_reports_of_empty_tables_are_empty(spark):
     assert reports.product_version_gaps(products).isEmpty()
     assert reports.customer_retention_by_first_month(sales).isEmpty()
     assert reports.gross_margin_by_category_year(sales, products, spark.createDataFrame([], "id string, cat string")).isEmpty()
+
+
+PAIR_SALES = [
+    ("1", "P-b"), ("1", "p-A "), ("1", "P-B "), ("1", "P-C"),  # P-B twice
+    ("2", "P-A"), ("2", "P-B"), ("2", None), ("2", "P-D"), ("2", ""),
+    ("3", "P-A"), ("3", "P-C"), ("3", "P-E"), ("3", "P-E"), ("3", ""),  # P-E on two lines of one order
+    (None, "P-A"), (None, "P-D"), (None, "P-D"), (None, "P-E"),  # no order
+    ("4", "P-A"), ("5", None),
+]
+
+
+def test_product_pairs_count_orders_not_lines(spark):
+    sales = spark.createDataFrame(PAIR_SALES, "sls_ord_num string, sls_prd_key string")
+    twice = {("P-A", "P-B", 2), ("P-A", "P-C", 2), ("", "P-A", 2)}
+    assert rows(reports.product_pair_cooccurrence(sales)) == twice
+    assert rows(reports.product_pair_cooccurrence(sales.unionByName(sales))) == twice
+    assert len(rows(reports.product_pair_cooccurrence(sales, 1))) == 3 + 6 + 6 - 3
+    assert rows(reports.product_pair_cooccurrence(sales.limit(0))) == set()
+
+
+def test_product_pairs_shuffle_order_lines_once(spark, monkeypatch):
+    sales = spark.createDataFrame(PAIR_SALES, "sls_ord_num string, sls_prd_key string")
+    monkeypatch.setattr(reports, "DIMENSION_BROADCAST_BYTES", 10 * reports.PRODUCT_KEY_BYTES)  # room for ten products
+    monkeypatch.setattr("strata.operators.joins.estimated_bytes", lambda df: 1 << 40)
+    monkeypatch.setattr(reports, "estimated_bytes", lambda df: 1 << 40)
+    pairs = reports.product_pair_cooccurrence(sales)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(order") == 1 and "SortMergeJoin" not in plan
+    assert len(rows(pairs)) == 3
