op4_exact_top_k: sort only the candidates of the queries that a tile is for

Symptom: Exact search over 51,282 vectors took 89 task seconds, 68 of them in the Python search, where the products of all vectors take about 2.
Evidence: A profile of one block shows 12.6 of 13.9 CPU seconds in sorting: every tile offered to a few queries sorted the best candidates of all queries again.
Fix: Keep the best candidates of each query in a row of its own and sort only the rows that a tile can change.
Effect: at 0.6 GB of input CPU 279 -> 220 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 26 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 11387 -> 1496 s, shuffle 2.87 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 414 -> 41 s, peak JVM execution memory of a task 573 -> 573 MB; with hot keys, at 0.6 GB of input CPU 231 -> 177 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 20 -> 4 s, peak JVM execution memory of a task 88 -> 73 MB.

@@ -70,31 +70,50 @@ def stacked(vectors: pd.Series, width: int) -> np.ndarray:
 
 
 class Best:
-    """The ``k`` best candidates of each query so far: highest score first, then smallest id."""
+    """The ``k`` best candidates of each query so far: highest score first, then smallest id.
+
+    Each query has a row of its own, so an offer sorts only the candidates of
+    the queries that it is for.
+    """
 
     def __init__(self, queries: int, k: int) -> None:
         self.k = k
-        self.query = np.empty(0, np.int64)
-        self.id = np.empty(0, np.int64)
-        self.score = np.empty(0)
+        self.ids = np.zeros((queries, k), np.int64)
+        self.scores = np.zeros((queries, k))
+        self.filled = np.zeros((queries, k), bool)
         self.least = np.full(queries, -np.inf)  # a candidate below this score can't enter
 
+    @property
+    def query(self) -> np.ndarray:
+        """The query of each candidate in ``id`` and ``score``, in rising order."""
+        return np.nonzero(self.filled)[0]
+
+    @property
+    def id(self) -> np.ndarray:
+        return self.ids[self.filled]
+
+    @property
+    def score(self) -> np.ndarray:
+        return self.scores[self.filled]
+
     def add(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        """Offer a matrix of scores: a row per query number, a column per candidate id."""
+        """Offer a matrix of scores: a row per query number, each number once, and a column per candidate id."""
         k = self.k
         if scores.shape[1] > 4 * k:  # the k-th best of a row alone already bounds what can enter
             bound = np.maximum(self.least[queries], np.partition(scores, -k, axis=1)[:, -k])
         else:
             bound = self.least[queries]
         row, column = np.nonzero(scores >= bound[:, None])
-        query = np.concatenate([self.query, queries[row]])
-        id_ = np.concatenate([self.id, ids[column]])
-        score = np.concatenate([self.score, scores[row, column]])
+        held = self.filled[queries]
+        query = np.concatenate([queries[np.nonzero(held)[0]], queries[row]])
+        id_ = np.concatenate([self.ids[queries][held], ids[column]])
+        score = np.concatenate([self.scores[queries][held], scores[row, column]])
         order = np.lexsort((id_, -score, query))
         query, id_, score = query[order], id_[order], score[order]
         first = np.flatnonzero(np.diff(query, prepend=-1))
         place = np.arange(len(query)) - np.repeat(first, np.diff(first, append=len(query)))
-        last = place == k - 1
-        self.least[query[last]] = score[last]
         kept = place < k
-        self.query, self.id, self.score = query[kept], id_[kept], score[kept]
+        query, place = query[kept], place[kept]
+        self.ids[query, place], self.scores[query, place], self.filled[query, place] = id_[kept], score[kept], True
+        last = place == k - 1
+        self.least[query[last]] = self.scores[query[last], k - 1]

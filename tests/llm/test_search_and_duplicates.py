@@ -16,7 +16,7 @@ from strata.llm.graph import connected_components
 from strata.llm.near_search import approximate_top_k
 from strata.llm.repeated_passages import HASHES, WINDOW, longer_runs, paragraph_keys, repeated_passages
 from strata.llm.shingles import MinHash, word_hashes
-from strata.llm.vectors import finite_vectors
+from strata.llm.vectors import Best, finite_vectors
 
 
 def vectors(spark, rows):
@@ -41,6 +41,30 @@ def rows():
     return [*rows, (800, None), (801, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (805, [float("nan")] * 6), (806, [float("inf")] * 6)]
 
 
+def test_best_candidates_offered_in_parts():
+    scores = np.random.default_rng(5).integers(0, 6, (9, 40)).astype(float)  # many ties
+    ids = np.random.default_rng(6).permutation(40)
+    best = Best(9, 4)
+    for start in range(0, 40, 8):
+        for asking in (np.arange(0, 9, 2), np.arange(1, 9, 2)):
+            best.add(asking, ids[start : start + 8], scores[asking, start : start + 8])
+    wanted = [(q, i, -s) for q in range(9) for s, i in sorted(zip(-scores[q], ids, strict=True))[:4]]
+    assert list(zip(best.query, best.id, best.score, strict=True)) == wanted
+    assert (best.least == [s for _, _, s in wanted[3::4]]).all()
+    few = Best(3, 4)
+    few.add(np.array([2]), np.array([7, 5]), np.array([[-np.inf, np.nan]]))
+    assert (few.query.tolist(), few.id.tolist(), few.least.tolist()) == ([2], [7], [-np.inf] * 3)
+
+
+def test_an_offer_sorts_only_the_candidates_of_its_queries(monkeypatch):
+    best, sorted_, lexsort = Best(1000, 4), [], np.lexsort
+    best.add(np.arange(1000), np.arange(4), np.ones((1000, 4)))
+    monkeypatch.setattr(np, "lexsort", lambda keys: sorted_.append(len(keys[0])) or lexsort(keys))
+    best.add(np.array([3]), np.array([9, 8]), np.array([[2.0, 0.0]]))
+    assert sorted_ == [5]
+    assert best.id[best.query == 3].tolist() == [9, 0, 1, 2]
+
+
 def test_exact_search(spark, rows):
     assert sorted(map(tuple, exact_top_k(vectors(spark, rows), 7).collect())) == sorted(brute(rows, 7))
     assert exact_top_k(vectors(spark, []), 7).count() == 0
